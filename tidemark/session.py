@@ -8,6 +8,7 @@ written to a machine-local temporary folder.
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,13 +35,22 @@ def build_session(app_name: str = "tidemark", master: str | None = None, **conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when the session names none."""
+    """The cluster's shared checkpoint folder.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a local-mode session with neither gets a new private folder, since
+    its driver and executors share one machine; a cluster session raises.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return posixpath.dirname(current.rstrip("/"))
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="tidemark-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor shares"
     )
@@ -48,8 +58,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``checkpoint()`` usable: adopt ``spark.checkpoint.dir`` if the context has none."""
+    folder = shared_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+        spark.sparkContext.setCheckpointDir(folder)
 
 
 def work_path(spark: SparkSession, name: str) -> str:
