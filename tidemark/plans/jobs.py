@@ -40,6 +40,7 @@ from tidemark.plans.defaults import (
 )
 from tidemark.schemas import COORD, KEY, SCOPE, STORE_KEY, Scope
 from tidemark.session import work_path
+from tidemark.sources.kafka import offsets_spec
 from tidemark.sources.tables import Tables
 
 
@@ -203,14 +204,7 @@ def start_offsets_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
     j = _config_live(t).join(stored, STORE_KEY, "left").select(
         "config_id", *KEY, clamp_start("stored_offset", "earliest_offset", "latest_offset").alias("s")
     )
-    per_topic = j.groupBy("config_id", "topic").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("partition_id", "s")))).alias("parts")
-    )
-    by_topic = F.array_sort(
-        F.collect_list(F.struct("topic", "parts")),
-        lambda a, b: F.when(a["topic"] < b["topic"], -1).when(a["topic"] > b["topic"], 1).otherwise(0),
-    )
-    return per_topic.groupBy("config_id").agg(F.to_json(F.map_from_entries(by_topic)).alias("spec"))
+    return offsets_spec(j, "s", ["config_id"])
 
 
 def export_offset_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
