@@ -71,14 +71,15 @@ class CommitStore:
             self._last_id = int(v) if v is not None else 0
         return self._last_id
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, row_count: int | None = None) -> DataFrame:
         """Appends one commit per row of ``rows`` (scope, key and ``next_offset``)
         and returns the appended commits.
 
         ``rows`` holds at most one row per key and should be materialized; it is
         moved to one task (a shuffle, so its producer keeps its parallelism),
         numbered in key order above the current greatest ``commit_id``, and
-        written as a single file.
+        written as a single file.  ``row_count``, when the caller knows it,
+        saves reading the new high-water mark back.
         """
         if self.path is None:
             raise ValueError("this store is read-only: it has no path to append to")
@@ -100,11 +101,15 @@ class CommitStore:
             .parquet(self.path)
             .where(F.col("commit_id") > F.lit(base_id))
         )
-        top = appended.agg(F.max("commit_id")).first()[0]
-        self._last_id = int(top) if top is not None else base_id
+        if row_count is None:
+            top = appended.agg(F.max("commit_id")).first()[0]
+            self._last_id = int(top) if top is not None else base_id
+        else:
+            self._last_id = base_id + row_count
         return appended
 
-    def append_positions(self, scope: Scope, positions: DataFrame, offset_col: str = "next_offset") -> DataFrame:
+    def append_positions(self, scope: Scope, positions: DataFrame, offset_col: str = "next_offset",
+                         row_count: int | None = None) -> DataFrame:
         """Commits ``topic, partition_id, <offset_col>`` rows as positions of ``scope``."""
         rows = positions.select(
             F.lit(scope.namespace).alias("namespace"),
@@ -113,7 +118,7 @@ class CommitStore:
             *KEY,
             F.col(offset_col).alias("next_offset"),
         )
-        return self.append(rows)
+        return self.append(rows, row_count)
 
     def compact(self, path: str) -> "CommitStore":
         """Writes the deciding commit of every key to a new store at ``path``.

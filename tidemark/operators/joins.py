@@ -11,20 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import ensure_checkpoint_dir
+from tidemark.session import work_path
 
 # A position row is ~100 bytes, so this keeps a broadcast well under 100 MB.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def snapshot(df: DataFrame) -> DataFrame:
+def snapshot(df: DataFrame, name: str = "snapshot") -> DataFrame:
     """Materialize a small derived table once, cutting its lineage.
 
-    Uses a reliable checkpoint in the shared folder, so the result survives
-    executor loss and later appends to its inputs cannot change it.
+    The table is written as Parquet under the shared folder and read back, so
+    it survives executor loss, later appends to its inputs cannot change it,
+    and it is computed by exactly one job (an eager ``checkpoint()`` computes
+    its input twice: once to count, once to write).
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

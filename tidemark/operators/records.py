@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import printed_line, utf8_text
-from tidemark.operators.joins import DEFAULT_BROADCAST_ROWS
+from tidemark.operators.joins import DEFAULT_BROADCAST_ROWS, snapshot
 from tidemark.schemas import COORD, KEY
 
 
@@ -31,10 +31,41 @@ def select_topics(log: DataFrame, topics: Sequence[str]) -> DataFrame:
 
 
 def dedupe_records(log: DataFrame) -> DataFrame:
-    """One row per log coordinate; copies from overlapping exports are identical."""
+    """One row per log coordinate, by a full shuffle on the coordinate.
+
+    Use for bounded inputs (a micro-batch, a range read); whole logs go through
+    :func:`dedupe_log`, which shuffles only the copies.
+    """
     return log.dropDuplicates(COORD)
 
 
+def duplicated_coordinates(log: DataFrame) -> DataFrame:
+    """Coordinates held by more than one row, from the three key columns only
+    (a narrow aggregate with map-side combine)."""
+    return log.groupBy(*COORD).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+
+
+def dedupe_log(log: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """One row per log coordinate, shuffling payloads only for coordinates with copies.
+
+    Copies are identical rows, usually few.  Their coordinates are found from
+    the key columns alone and, when at most ``max_broadcast_rows``, broadcast:
+    rows without copies pass through unshuffled, and only rows with copies are
+    collapsed by a shuffle.  A larger set of copies falls back to one shuffle
+    of the whole log on the coordinate.
+    """
+    dups = snapshot(duplicated_coordinates(log.select(*COORD)).select(*COORD), "duplicates")
+    n = dups.limit(max_broadcast_rows + 1).count()
+    if n == 0:
+        return log
+    if n > max_broadcast_rows:
+        return log.dropDuplicates(COORD)
+    marked = log.join(F.broadcast(dups.withColumn("_copied", F.lit(True))), COORD, "left")
+    single = marked.where(F.col("_copied").isNull()).drop("_copied")
+    copied = marked.where(F.col("_copied")).drop("_copied").dropDuplicates(COORD)
+    return single.unionByName(copied)
+
+
 def decode_records(log: DataFrame) -> DataFrame:
     """Key and value bytes as UTF-8 text, malformed subparts replaced by U+FFFD."""
     return log.select(

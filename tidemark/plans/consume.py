@@ -20,7 +20,7 @@ from tidemark.operators.commits import CommitStore
 from tidemark.operators.joins import snapshot
 from tidemark.operators.positions import resolve_starts
 from tidemark.operators.ranges import batch_ranges
-from tidemark.operators.records import dedupe_records, read_ranges, record_lines, select_topics, write_lines
+from tidemark.operators.records import dedupe_log, read_ranges, record_lines, select_topics, write_lines
 from tidemark.schemas import COORD, KEY, Scope
 
 
@@ -53,7 +53,7 @@ def plan_ranges(log: DataFrame, starts: DataFrame) -> DataFrame:
 
 def read_batch(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """The batch's records, one per coordinate."""
-    return dedupe_records(read_ranges(log, ranges))
+    return dedupe_log(read_ranges(log, ranges))
 
 
 @dataclass

@@ -253,19 +253,19 @@ def select_topics(spark: SparkSession, tables_dir: str, topic_list: str = EXAMPL
 def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record's key and value as text."""
     log = Tables(spark, tables_dir).log.select(*COORD, "record_key", "record_value")
-    return rec.decode_records(rec.dedupe_records(log))
+    return rec.decode_records(rec.dedupe_log(log))
 
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record as ``(topic, message)``, duplicates at different offsets kept."""
     log = Tables(spark, tables_dir).log.select(*COORD, "record_value")
-    return rec.topic_messages(rec.dedupe_records(log))
+    return rec.topic_messages(rec.dedupe_log(log))
 
 
 def emit_records(spark: SparkSession, tables_dir: str, topic: str = EMIT_TOPIC, out: str | None = None) -> DataFrame:
     """Prints one topic's records as ``(topic,message)`` lines to ``<out>/lines``."""
     log = Tables(spark, tables_dir).log.select(*COORD, "record_value")
-    lines = rec.record_lines(rec.dedupe_records(rec.select_topics(log, [topic])))
+    lines = rec.record_lines(rec.dedupe_log(rec.select_topics(log, [topic])))
     target = posixpath.join(_out(spark, out, "emit_records"), "lines")
     rec.write_lines(lines, target)
     return lines.select("partition_id", "log_offset", "line")
@@ -280,7 +280,7 @@ def dedupe_log_records(spark: SparkSession, tables_dir: str, out: str | None = N
     """Writes the log with one row per coordinate and returns the written table."""
     t = Tables(spark, tables_dir)
     target = posixpath.join(_out(spark, out, "dedupe_log_records"), "log_records")
-    rec.dedupe_records(t.log).write.mode("errorifexists").parquet(target)
+    rec.dedupe_log(t.log).write.mode("errorifexists").parquet(target)
     return spark.read.schema(t.log.schema).parquet(target)
 
 
@@ -301,7 +301,7 @@ def segment_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_from_offsets(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """Records of caller-chosen ``[from_offset, until_offset)`` ranges, bytes unchanged."""
-    return rec.dedupe_records(
+    return rec.dedupe_log(
         rec.read_ranges(log.select(*COORD, "record_key", "record_value"), snapshot(ranges))
     ).select(*COORD, "record_key", "record_value")
 
@@ -310,7 +310,7 @@ def replay_from_positions(log: DataFrame, positions: DataFrame) -> DataFrame:
     """Records from caller-chosen positions (``next_offset``) to the end, decoded."""
     read = rec.read_ranges(log.select(*COORD, "record_value"), snapshot(positions),
                            from_col="next_offset", until_col=None)
-    return rec.dedupe_records(read).select(*COORD, utf8_text("record_value").alias("message"))
+    return rec.dedupe_log(read).select(*COORD, utf8_text("record_value").alias("message"))
 
 
 # --- Batches and commits ----------------------------------------------------
@@ -454,12 +454,9 @@ def reset_and_consume(spark: SparkSession, tables_dir: str, out: str | None = No
         .select("config_id", *KEY, _policy_start().alias("from_offset"))
     )
     side = bounded_broadcast(starts)
-    records = (
-        t.log.select(*COORD, "record_value")
-        .join(side, KEY)
-        .where(F.col("log_offset") >= F.col("from_offset"))
-        .dropDuplicates(["config_id", *COORD])
-    )
+    topics = sorted(r[0] for r in starts.select("topic").distinct().collect())
+    log = rec.dedupe_log(t.log.select(*COORD, "record_value").where(F.col("topic").isin(topics)))
+    records = log.join(side, KEY).where(F.col("log_offset") >= F.col("from_offset"))
     target = posixpath.join(_out(spark, out, "reset_and_consume"), "lines")
     rec.write_lines(rec.record_lines(records), target)
     # Counts from the offsets alone: a narrow scan instead of caching payloads.

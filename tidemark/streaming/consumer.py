@@ -134,15 +134,15 @@ class ResumableConsumer:
         that many committed batches; ``fail_in_batch`` raises between that batch's
         output and its commit.
         """
-        run_id = uuid.uuid4().hex[:12]
+        run_id = "r" + uuid.uuid4().hex[:12]
         starts = starts if starts is not None else self.resolve()
-        self.store.append_positions(self.scope, starts, offset_col="start_offset")
-        positions = starts.select(*KEY, F.col("start_offset").alias("position"))
         n_starts = starts.count()
+        self.store.append_positions(self.scope, starts, offset_col="start_offset", row_count=n_starts)
+        positions = starts.select(*KEY, F.col("start_offset").alias("position"))
         side = starts.select(*KEY, "start_offset")
         side = F.broadcast(side) if n_starts <= self.max_broadcast_rows else side
 
-        state = {"positions": positions, "batches": 0}
+        state = {"positions": positions, "batches": 0, "partitions": n_starts}
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             if stop_after_batches is not None and state["batches"] >= stop_after_batches:
@@ -194,17 +194,20 @@ class ResumableConsumer:
                 (F.max("log_offset") + F.lit(1)).alias("_end"),
                 F.count_distinct("log_offset").alias("_n"),
             )
-            ranges = snapshot(
-                positions.join(agg, KEY, "left").select(
-                    *KEY,
-                    F.col("position").alias("from_offset"),
-                    F.coalesce("_end", "position").alias("until_offset"),
-                    F.coalesce("_n", F.lit(0)).cast("long").alias("record_count"),
-                    (F.col("_low") < F.col("position")).alias("_behind"),
-                )
+            # The batch's ranges are written once, as its entry in the batch log,
+            # and read back as a snapshot for the guard, the commit and the next batch.
+            entry = posixpath.join(self.batch_log, f"run_id={run_id}", f"batch_id={batch_id}")
+            table = positions.join(agg, KEY, "left").select(
+                *KEY,
+                F.col("position").alias("from_offset"),
+                F.coalesce("_end", "position").alias("until_offset"),
+                F.coalesce("_n", F.lit(0)).cast("long").alias("record_count"),
+                F.coalesce(F.col("_low") < F.col("position"), F.lit(False)).alias("behind"),
             )
+            table.write.mode("overwrite").parquet(entry)
+            ranges = self.spark.read.schema(table.schema).parquet(entry)
             total, behind = ranges.agg(
-                F.coalesce(F.sum("record_count"), F.lit(0)), F.count_if(F.col("_behind"))
+                F.coalesce(F.sum("record_count"), F.lit(0)), F.count_if(F.col("behind"))
             ).first()
             if behind:
                 raise OutOfOrderRecord(
@@ -214,20 +217,13 @@ class ResumableConsumer:
                 self.sink(records.dropDuplicates(COORD), run_id, batch_id)
             if fail_in_batch is not None and state["batches"] == fail_in_batch:
                 raise InjectedFailure(f"injected failure in batch {batch_id} after its output")
-            self.store.append_positions(self.scope, ranges, offset_col="until_offset")
-            ranges.select(
-                F.lit(run_id).alias("run_id"),
-                F.lit(batch_id).cast("long").alias("batch_id"),
-                *KEY,
-                "from_offset",
-                "until_offset",
-                "record_count",
-            ).write.mode("append").parquet(self.batch_log)
+            self.store.append_positions(self.scope, ranges, offset_col="until_offset",
+                                        row_count=state["partitions"])
             state["positions"] = ranges.select(*KEY, F.col("until_offset").alias("position"))
             state["batches"] += 1
         finally:
             records.unpersist()
 
     def batch_ranges(self) -> DataFrame:
-        """Every committed batch's ranges, as logged before its commit."""
+        """Every batch's ranges as logged before its commit, with ``run_id`` and ``batch_id``."""
         return self.spark.read.parquet(self.batch_log)
