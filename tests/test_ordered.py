@@ -42,3 +42,19 @@ def test_count_below_matches_brute_force(spark):
         for t, p, x in points:
             want = sum(1 for tt, pp, o in rows if tt == t and pp == p and o < x)
             assert got[(t, p, x)] == want
+
+
+def test_commit_lag_history_blocks_agree(spark, data_dir):
+    import os
+
+    from tests.compare import assert_same, duck
+    from tidemark.operators.audits import commit_lag_history
+    from tidemark.plans import sql as reference
+    from tidemark.sources.tables import Tables
+
+    folder = os.path.join(data_dir, "sf0.01")
+    t = Tables(spark, folder)
+    con = duck(folder)
+    for block in (60, 3600, 10**9):
+        assert_same(commit_lag_history(t.commits, t.partition_meta, block_seconds=block), con,
+                    reference.load("commit_lag_history"))

@@ -132,41 +132,63 @@ def count_in_ranges(
     )
 
 
-def commit_lag_history(commits: DataFrame, partition_meta: DataFrame) -> DataFrame:
+def commit_lag_history(
+    commits: DataFrame, partition_meta: DataFrame, block_seconds: int = 3600
+) -> DataFrame:
     """For each filled commit, the newest broker poll at or before ``committed_at``
     on its partition, and ``lag = log_end_offset - next_offset``.
 
-    An as-of join: polls and commits are unioned and ordered by time within the
-    partition, and the latest poll so far is carried forward with
-    ``last(..., ignorenulls)``.  Polls are few per partition (one per interval),
-    commits many; both are the small side of the system.
+    An as-of join without a window over a whole partition: time is cut into
+    ``block_seconds`` blocks; within a block, polls and commits are ordered
+    together and the latest poll is carried forward; each block starts from
+    the last poll of the partition's latest earlier block, found on a small
+    per-block summary.  A hot partition's commits spread over its blocks.
     """
-    polls = partition_meta.select(*KEY, "snapshot_at", "log_end_offset").distinct()
-    c = commits.where(F.col("next_offset").isNotNull()).select(
-        "commit_id", *KEY, "next_offset", F.col("committed_at").alias("_t")
+    def blk(c: str):
+        return F.floor(F.unix_micros(F.col(c)) / F.lit(block_seconds * 1_000_000))
+
+    polls = partition_meta.select(*KEY, "snapshot_at", "log_end_offset").distinct().withColumn("_b", blk("snapshot_at"))
+    c = (
+        commits.where(F.col("next_offset").isNotNull())
+        .select("commit_id", *KEY, "next_offset", F.col("committed_at").alias("_t"))
+        .withColumn("_b", blk("_t"))
+    )
+    # Last poll of every block that has polls, and every block that has commits.
+    poll_last = polls.groupBy(*KEY, "_b").agg(
+        F.max("snapshot_at").alias("snapshot_at"),
+        F.max_by("log_end_offset", "snapshot_at").alias("log_end_offset"),
+    )
+    blocks = poll_last.unionByName(
+        c.select(*KEY, "_b").distinct().select(
+            *KEY, "_b", F.lit(None).cast("timestamp").alias("snapshot_at"), F.lit(None).cast("long").alias("log_end_offset")
+        )
     )
-    events = c.select(
-        *KEY,
-        "_t",
-        F.lit(1).alias("_kind"),
-        "commit_id",
-        "next_offset",
-        F.lit(None).cast("timestamp").alias("snapshot_at"),
-        F.lit(None).cast("long").alias("log_end_offset"),
-    ).unionByName(
-        polls.select(
+    wb = Window.partitionBy(*KEY).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried_in = (
+        blocks.groupBy(*KEY, "_b")
+        .agg(F.max("snapshot_at").alias("snapshot_at"), F.max_by("log_end_offset", "snapshot_at").alias("log_end_offset"))
+        .select(
             *KEY,
-            F.col("snapshot_at").alias("_t"),
-            F.lit(0).alias("_kind"),
-            F.lit(None).cast("long").alias("commit_id"),
-            F.lit(None).cast("long").alias("next_offset"),
-            "snapshot_at",
-            "log_end_offset",
+            "_b",
+            F.last("snapshot_at", ignorenulls=True).over(wb).alias("snapshot_at"),
+            F.last("log_end_offset", ignorenulls=True).over(wb).alias("log_end_offset"),
         )
+        .where(F.col("snapshot_at").isNotNull())
+    )
+
+    def rows(df, kind, t, commit_id, next_offset, snap, end):
+        return df.select(*KEY, "_b", t.alias("_t"), F.lit(kind).alias("_kind"), commit_id.alias("commit_id"),
+                         next_offset.alias("next_offset"), snap.alias("snapshot_at"), end.alias("log_end_offset"))
+
+    none_l, none_t = F.lit(None).cast("long"), F.lit(None).cast("timestamp")
+    events = (
+        rows(carried_in, 0, F.col("snapshot_at"), none_l, none_l, F.col("snapshot_at"), F.col("log_end_offset"))
+        .unionByName(rows(polls, 1, F.col("snapshot_at"), none_l, none_l, F.col("snapshot_at"), F.col("log_end_offset")))
+        .unionByName(rows(c, 2, F.col("_t"), F.col("commit_id"), F.col("next_offset"), none_t, none_l))
     )
-    # Polls sort ahead of commits at the same instant: "at or before".
+    # The carried-in poll, then polls, sort ahead of commits at the same instant: "at or before".
     w = (
-        Window.partitionBy(*KEY)
+        Window.partitionBy(*KEY, "_b")
         .orderBy("_t", "_kind")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -177,7 +199,7 @@ def commit_lag_history(commits: DataFrame, partition_meta: DataFrame) -> DataFra
         F.last("snapshot_at", ignorenulls=True).over(w).alias("snapshot_at"),
         F.last("log_end_offset", ignorenulls=True).over(w).alias("log_end_offset"),
     )
-    return carried.where((F.col("_kind") == 1) & F.col("snapshot_at").isNotNull()).select(
+    return carried.where((F.col("_kind") == 2) & F.col("snapshot_at").isNotNull()).select(
         "commit_id",
         "snapshot_at",
         "log_end_offset",
