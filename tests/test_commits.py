@@ -82,3 +82,20 @@ def test_report_shows_every_status(spark):
     assert rep == {0: ("valid", 20, 10), 1: ("expired", 6, 3), 2: ("ahead", 4, 0), 3: ("missing", 4, 1), 9: ("orphan", None, None)}
     starts = resolve_starts(log_bounds(log), stored)
     assert starts.count() == 4
+
+
+def test_consumer_refuses_invalid_configs(spark, data_dir):
+    import pytest
+
+    from tidemark.plans.configs import validate_consumer_configs
+    from tidemark.plans.jobs import InvalidConfig, config_settings
+    from tidemark.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_dir, "sf0.01"))
+    checked = {r.config_id: r for r in validate_consumer_configs(t.configs, t.log, t.partition_meta).collect()}
+    for cid, r in checked.items():
+        if r.valid:
+            config_settings(t, cid, validate=True)
+        else:
+            with pytest.raises(InvalidConfig, match=r.reason):
+                config_settings(t, cid, validate=True)

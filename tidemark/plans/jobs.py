@@ -54,12 +54,32 @@ def _store(spark: SparkSession, t: Tables, out: str) -> CommitStore:
     return CommitStore(spark, posixpath.join(out, "commits"), base=t.commits)
 
 
-def config_settings(t: Tables, config_id: int) -> tuple[Scope, list[str], str | None]:
-    """Scope, parsed topics and raw reset policy of one config (a one-row lookup)."""
+class InvalidConfig(ValueError):
+    """A consumer config that must not start: no usable topic list, or unknown topics."""
+
+
+def config_settings(t: Tables, config_id: int, validate: bool = False) -> tuple[Scope, list[str], str | None]:
+    """Scope, parsed topics and raw reset policy of one config (a one-row lookup).
+
+    With ``validate``, refuses a config whose topic list is empty or names a
+    topic with no partition in the log or the brokers' polls, as
+    :func:`tidemark.plans.configs.validate_consumer_configs` would set it apart.
+    """
     row = t.configs.where(F.col("config_id") == F.lit(config_id)).first()
     if row is None:
         raise LookupError(f"no consumer config {config_id}")
-    return Scope(row.namespace, row.root_path, row.group_id), parse_topics(row.topics), row.reset_policy
+    try:
+        topics = parse_topics(row.topics)
+    except ValueError as e:
+        raise InvalidConfig(f"config {config_id}: no_topics") from e
+    if validate:
+        named = F.col("topic").isin(topics)
+        known = t.log.select("topic").where(named).union(t.partition_meta.select("topic").where(named)).distinct()
+        found = {r[0] for r in known.collect()}
+        unknown = [n for n in topics if n not in found]
+        if unknown:
+            raise InvalidConfig(f"config {config_id}: unknown_topic {unknown}")
+    return Scope(row.namespace, row.root_path, row.group_id), topics, row.reset_policy
 
 
 # --- Bounds and partitions -------------------------------------------------
@@ -348,7 +368,7 @@ def consume_catch_up(spark: SparkSession, tables_dir: str, config_id: int = CATC
                      out: str | None = None) -> DataFrame:
     """A bounded run of one configured app from its resolved starts to the current end."""
     t = Tables(spark, tables_dir)
-    scope, topics, _ = config_settings(t, config_id)
+    scope, topics, _ = config_settings(t, config_id, validate=True)
     target = _out(spark, out, "consume_catch_up")
     run = consume.consume_batch(t.log, _store(spark, t, target), scope, topics, posixpath.join(target, "lines"))
     return consume.ranges_columns(run.ranges)

@@ -51,7 +51,7 @@ def resume_consume(spark: SparkSession, tables_dir: str, config_id: int = STREAM
     printing every record and committing after each batch; returns the printed
     ``(topic, message)`` pairs."""
     t = Tables(spark, tables_dir)
-    scope, topics, _ = config_settings(t, config_id)
+    scope, topics, _ = config_settings(t, config_id, validate=True)
     out = out or work_path(spark, "resume_consume")
     c = _consumer(spark, t, scope, topics, out, source)
     _checked(c.run(), "finished")
@@ -62,7 +62,7 @@ def consumed_positions_after_run(spark: SparkSession, tables_dir: str, config_id
                                  source: str | None = None, out: str | None = None) -> DataFrame:
     """The group's saved positions after streaming the source to its end."""
     t = Tables(spark, tables_dir)
-    scope, topics, _ = config_settings(t, config_id)
+    scope, topics, _ = config_settings(t, config_id, validate=True)
     out = out or work_path(spark, "consumed_positions_after_run")
     c = _consumer(spark, t, scope, topics, out, source)
     _checked(c.run(), "finished")
@@ -79,7 +79,7 @@ def resume_after_stop(spark: SparkSession, tables_dir: str, config_id: int = STR
     """Stops a run cleanly after a committed batch, restarts from the commit table,
     and counts how often each record was printed over both runs."""
     t = Tables(spark, tables_dir)
-    scope, topics, _ = config_settings(t, config_id)
+    scope, topics, _ = config_settings(t, config_id, validate=True)
     out = out or work_path(spark, "resume_after_stop")
     c = _consumer(spark, t, scope, topics, out, source)
     _checked(c.run(stop_after_batches=stop_after_batches), "stopped", "finished")
@@ -92,7 +92,7 @@ def resume_after_failure(spark: SparkSession, tables_dir: str, config_id: int =
     """Fails one batch between its output and its commit, restarts from the commit
     table, and counts how often each record was printed over both runs."""
     t = Tables(spark, tables_dir)
-    scope, topics, _ = config_settings(t, config_id)
+    scope, topics, _ = config_settings(t, config_id, validate=True)
     out = out or work_path(spark, "resume_after_failure")
     c = _consumer(spark, t, scope, topics, out, source)
     _checked(c.run(fail_in_batch=fail_in_batch), "failed", "finished")
