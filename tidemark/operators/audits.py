@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import is_wellformed_utf8
+from tidemark.operators.joins import snapshot
 from tidemark.operators.ordered import DEFAULT_BLOCK, count_below, with_previous
 from tidemark.schemas import COORD, KEY, SCOPE, STORE_KEY
 
@@ -110,13 +111,15 @@ def count_in_ranges(
     Uses prefix counts (``below(until) - below(from)``), so the cost is one pass
     over the partitions' distinct offsets whatever the number of ranges.
     """
-    r = ranges.select(*id_cols, *KEY, "from_offset", "until_offset")
+    # Ranges and ranks are small next to the log; materializing each once keeps
+    # the later joins from re-deriving them in every branch.
+    r = snapshot(ranges.select(*id_cols, *KEY, "from_offset", "until_offset"), "ranges")
     points = r.select(*KEY, F.col("from_offset").alias("point")).unionByName(
         r.select(*KEY, F.col("until_offset").alias("point"))
     )
     live = r.select(*KEY).distinct()
     offsets = distinct_coordinates(log.join(live, KEY, "left_semi"))
-    ranks = count_below(offsets, points, block_size=block_size)
+    ranks = snapshot(count_below(offsets, points, block_size=block_size), "ranks")
     lo = ranks.select(*KEY, F.col("point").alias("from_offset"), F.col("below").alias("_lo"))
     hi = ranks.select(*KEY, F.col("point").alias("until_offset"), F.col("below").alias("_hi"))
     return (

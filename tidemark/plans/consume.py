@@ -20,7 +20,7 @@ from tidemark.operators.commits import CommitStore
 from tidemark.operators.joins import snapshot
 from tidemark.operators.positions import resolve_starts
 from tidemark.operators.ranges import batch_ranges
-from tidemark.operators.records import dedupe_log, read_ranges, record_lines, select_topics, write_lines
+from tidemark.operators.records import dedupe_log, dedupe_records, read_ranges, record_lines, select_topics, write_lines
 from tidemark.schemas import COORD, KEY, Scope
 
 
@@ -51,9 +51,20 @@ def plan_ranges(log: DataFrame, starts: DataFrame) -> DataFrame:
     return snapshot(batch_ranges(starts, offsets))
 
 
-def read_batch(log: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The batch's records, one per coordinate."""
-    return dedupe_log(read_ranges(log, ranges))
+# Up to this many records a batch is deduplicated by one plain shuffle.
+SMALL_BATCH_RECORDS = 5_000_000
+
+
+def read_batch(log: DataFrame, ranges: DataFrame, records: int | None = None) -> DataFrame:
+    """The batch's records, one per coordinate.
+
+    ``records`` (the ranges' total, when known) picks the cheaper dedupe: a
+    plain shuffle for a small batch, copies-only for a large backlog.
+    """
+    read = read_ranges(log, ranges)
+    if records is not None and records <= SMALL_BATCH_RECORDS:
+        return dedupe_records(read)
+    return dedupe_log(read)
 
 
 @dataclass
@@ -73,10 +84,10 @@ def consume_batch(log: DataFrame, store: CommitStore, scope: Scope, topics: Sequ
     """
     starts = resolve(log, store, scope, topics, bounds)
     ranges = plan_ranges(log, starts)
-    total = ranges.agg(F.coalesce(F.sum("record_count"), F.lit(0))).first()[0]
+    total, n = ranges.agg(F.coalesce(F.sum("record_count"), F.lit(0)), F.count(F.lit(1))).first()
     if total > 0:
-        write_lines(record_lines(read_batch(log, ranges)), lines_path)
-    commits = store.append_positions(scope, ranges, offset_col="until_offset")
+        write_lines(record_lines(read_batch(log, ranges, total)), lines_path)
+    commits = store.append_positions(scope, ranges, offset_col="until_offset", row_count=n)
     return BatchRun(starts, ranges, int(total), commits)
 
 
