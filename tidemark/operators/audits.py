@@ -57,6 +57,34 @@ def segment_ranges(log: DataFrame) -> DataFrame:
     )
 
 
+def segment_overlaps(log: DataFrame) -> DataFrame:
+    """Segments whose offset range starts before the previous segment of the same
+    partition ends (by ``first_offset``): overlapping exports, which repeat
+    records and break offset-ordered reading of segment files.
+
+    Works on the per-segment summary, one row per segment, so the window per
+    partition holds segments, not records.
+    """
+    seg = log.groupBy(*KEY, "segment_base").agg(
+        F.min("log_offset").alias("first_offset"), (F.max("log_offset") + 1).alias("until_offset")
+    )
+    w = Window.partitionBy(*KEY).orderBy("first_offset", "segment_base")
+    prev = seg.select(
+        "*",
+        F.lag("segment_base").over(w).alias("previous_segment_base"),
+        F.max("until_offset").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("covered_until"),
+    )
+    return prev.where(F.col("first_offset") < F.col("covered_until")).select(
+        *KEY,
+        "segment_base",
+        "first_offset",
+        "until_offset",
+        "previous_segment_base",
+        "covered_until",
+        (F.least("covered_until", "until_offset") - F.col("first_offset")).alias("overlap"),
+    )
+
+
 def decode_failures(log: DataFrame) -> DataFrame:
     """Per partition, records whose value or key bytes are not well-formed UTF-8."""
     flagged = (

@@ -31,6 +31,19 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def topic_lag_summary(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per scope and topic: stored keys on live partitions, total and largest lag."""
+    return (
+        consumer_lag(log, commits)
+        .groupBy(*SCOPE, "topic")
+        .agg(
+            F.count(F.lit(1)).alias("partitions"),
+            F.sum("lag").cast("long").alias("total_lag"),
+            F.max("lag").alias("max_lag"),
+        )
+    )
+
+
 def retention_loss(log: DataFrame, commits: DataFrame) -> DataFrame:
     """Stored positions below the earliest retained offset, and offsets a resume skips."""
     s = scoped_stored_on_live(commits, log_bounds(log))

@@ -291,6 +291,11 @@ def emit_records(spark: SparkSession, tables_dir: str, topic: str = EMIT_TOPIC,
     return lines.select("partition_id", "log_offset", "line")
 
 
+def segment_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segments overlapping an earlier segment of the same partition."""
+    return audits.segment_overlaps(Tables(spark, tables_dir).log)
+
+
 def decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition, records whose key or value is not well-formed UTF-8."""
     return audits.decode_failures(Tables(spark, tables_dir).log)
@@ -526,6 +531,12 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lag_ops.consumer_lag(t.log, t.commits)
 
 
+def topic_lag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scope and topic: stored keys on live partitions, total and largest lag."""
+    t = Tables(spark, tables_dir)
+    return lag_ops.topic_lag_summary(t.log, t.commits)
+
+
 def retention_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored positions overtaken by retention."""
     t = Tables(spark, tables_dir)
