@@ -134,3 +134,14 @@ def test_text_sink_prints_lines(spark):
     c.run()
     lines = sorted(r.value for r in spark.read.text(posixpath.join(work, "text", "*", "*")).collect())
     assert lines == ["(t,)", "(t,a,b)", "(t,null)"]
+
+
+def test_processing_time_batches_until_caught_up(spark):
+    work = work_path(spark, "consumer-clock")
+    source = _segments(spark, posixpath.join(work, "log"), _three_segments()[:2])
+    store = CommitStore(spark, posixpath.join(work, "commits"))
+    c = ResumableConsumer(spark, source, store, G, ["t"], LinesTableSink(posixpath.join(work, "lines")), work,
+                          batch_seconds=1)
+    report = c.run(available_now=False)
+    assert report.outcome == "finished" and report.batches == 2
+    assert sorted(_deliveries(spark, work)) == [("t", 0, o) for o in (10, 11, 12, 15)] + [("t", 1, 5), ("t", 1, 6)]

@@ -82,6 +82,14 @@ def config_settings(t: Tables, config_id: int, validate: bool = False) -> tuple[
     return Scope(row.namespace, row.root_path, row.group_id), topics, row.reset_policy
 
 
+def config_batch_seconds(t: Tables, config_id: int) -> int:
+    """The micro-batch interval a config asks for."""
+    row = t.configs.where(F.col("config_id") == F.lit(config_id)).select("batch_seconds").first()
+    if row is None:
+        raise LookupError(f"no consumer config {config_id}")
+    return int(row[0])
+
+
 # --- Bounds and partitions -------------------------------------------------
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.commits import CommitStore
 from tidemark.plans.defaults import CLICK_ETL, CLICK_ETL_TOPICS, STREAMING_CONFIG_ID
-from tidemark.plans.jobs import config_settings
+from tidemark.plans.jobs import config_batch_seconds, config_settings
 from tidemark.schemas import COORD, KEY, Scope
 from tidemark.session import work_path
 from tidemark.sources.tables import Tables
@@ -46,15 +46,18 @@ def _checked(report: RunReport, *expected: str) -> RunReport:
 
 
 def resume_consume(spark: SparkSession, tables_dir: str, config_id: int = STREAMING_CONFIG_ID,
-                   source: str | None = None, out: str | None = None) -> DataFrame:
-    """Streams one configured app from its resolved starts to the end of the source,
-    printing every record and committing after each batch; returns the printed
-    ``(topic, message)`` pairs."""
+                   source: str | None = None, out: str | None = None, bounded: bool = False) -> DataFrame:
+    """Streams one configured app from its resolved starts to the end of the source
+    in processing-time micro-batches of the config's ``batch_seconds``, printing
+    every record and committing after each batch; returns the printed
+    ``(topic, message)`` pairs.  ``bounded`` runs the same batches back to back
+    (``availableNow``) instead of on the clock."""
     t = Tables(spark, tables_dir)
     scope, topics, _ = config_settings(t, config_id, validate=True)
+    seconds = config_batch_seconds(t, config_id)
     out = out or work_path(spark, "resume_consume")
-    c = _consumer(spark, t, scope, topics, out, source)
-    _checked(c.run(), "finished")
+    c = _consumer(spark, t, scope, topics, out, source, batch_seconds=seconds)
+    _checked(c.run(available_now=bounded), "finished")
     return spark.read.parquet(posixpath.join(out, "lines")).select("topic", "message")
 
 

@@ -122,6 +122,7 @@ class ResumableConsumer:
         starts: DataFrame | None = None,
         *,
         available_now: bool = True,
+        until_caught_up: bool = True,
         stop_after_batches: int | None = None,
         fail_in_batch: int | None = None,
         timeout_seconds: float | None = None,
@@ -129,7 +130,8 @@ class ResumableConsumer:
         """One run: resolve (unless ``starts`` is given), commit the starts, stream.
 
         ``available_now`` processes what the source holds at start in rate-limited
-        batches and stops; otherwise batches fire every ``batch_seconds`` until
+        batches and stops; otherwise batches fire every ``batch_seconds``, until
+        the stream has caught up with its source (``until_caught_up``) or for
         ``timeout_seconds``.  ``stop_after_batches`` ends the run cleanly after
         that many committed batches; ``fail_in_batch`` raises between that batch's
         output and its commit.
@@ -170,6 +172,8 @@ class ResumableConsumer:
         try:
             if available_now:
                 query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
+            elif until_caught_up:
+                query.processAllAvailable()
             else:
                 query.awaitTermination(timeout_seconds or self.batch_seconds)
         except StreamingQueryException as e:
