@@ -99,3 +99,19 @@ def test_consumer_refuses_invalid_configs(spark, data_dir):
         else:
             with pytest.raises(InvalidConfig, match=r.reason):
                 config_settings(t, cid, validate=True)
+
+
+def test_resolving_is_idempotent_and_scope_isolated(spark):
+    from tidemark.plans.consume import resolve
+
+    log = log_df(spark, [("t", 0, o) for o in range(10, 30)] + [("t", 1, o) for o in range(6, 9)] + [("t", 2, 40)])
+    store = CommitStore(spark, work_path(spark, "idempotent"), base=_history(spark))
+    first = {(r.partition_id): r.start_offset for r in resolve(log, store, G1, ["t"]).collect()}
+    assert first == {0: 20, 1: 6, 2: 40}
+    store.append_positions(G1, resolve(log, store, G1, ["t"]), offset_col="start_offset")
+    again = {(r.partition_id): r.start_offset for r in resolve(log, store, G1, ["t"]).collect()}
+    assert again == first
+    other = spark.createDataFrame([("t", 0, 12), ("t", 2, 0)], "topic string, partition_id int, next_offset long")
+    store.append_positions(Scope("app", "/offsets", "g2"), other)
+    store.append_positions(Scope("app", "/other", "g1"), other)
+    assert {(r.partition_id): r.start_offset for r in resolve(log, store, G1, ["t"]).collect()} == first
