@@ -58,3 +58,16 @@ def test_commit_lag_history_blocks_agree(spark, data_dir):
     for block in (60, 3600, 10**9):
         assert_same(commit_lag_history(t.commits, t.partition_meta, block_seconds=block), con,
                     reference.load("commit_lag_history"))
+
+
+def test_running_max_before_matches_window(spark):
+    from tidemark.operators.ordered import running_max_before
+
+    rnd = random.Random(5)
+    rows = [(t, p, o, None if rnd.random() < 0.1 else rnd.randint(0, 1000)) for t, p, o in _offsets(4)]
+    df = spark.createDataFrame(rows, "topic string, partition_id int, log_offset long, v long")
+    w = Window.partitionBy("topic", "partition_id").orderBy("log_offset").rowsBetween(Window.unboundedPreceding, -1)
+    want = sorted(df.select("*", F.max("v").over(w).alias("max_before")).collect())
+    for block in (1, 9, 1 << 20):
+        got = running_max_before(df, ["topic", "partition_id"], "log_offset", "v", block_size=block)
+        assert sorted(got.select(*df.columns, "max_before").collect()) == want

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import is_wellformed_utf8
 from tidemark.operators.joins import snapshot
-from tidemark.operators.ordered import DEFAULT_BLOCK, count_below, with_previous
+from tidemark.operators.ordered import DEFAULT_BLOCK, count_below, running_max_before, with_previous
 from tidemark.schemas import COORD, KEY, SCOPE, STORE_KEY
 
 
@@ -85,6 +85,22 @@ def segment_overlaps(log: DataFrame) -> DataFrame:
     )
 
 
+def late_records(log: DataFrame, lateness_seconds: int = 3600, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Records whose producer time lies more than ``lateness_seconds`` behind the
+    latest producer time of earlier offsets in the same partition: the records an
+    event-time window with that watermark delay would drop as late.
+
+    ``late_by_seconds`` is how far behind that high-water mark the record is.
+    Records with a null ``record_ts`` are never late.  Copies count once.
+    """
+    recs = log.select(*COORD, "record_ts").dropDuplicates(COORD)
+    marked = running_max_before(recs, KEY, "log_offset", "record_ts", "high_water_ts", block_size=block_size)
+    behind = F.unix_micros("high_water_ts") - F.unix_micros("record_ts")
+    return marked.where(behind > F.lit(lateness_seconds * 1_000_000)).select(
+        *COORD, "record_ts", "high_water_ts", (behind / F.lit(1_000_000)).alias("late_by_seconds")
+    )
+
+
 def decode_failures(log: DataFrame) -> DataFrame:
     """Per partition, records whose value or key bytes are not well-formed UTF-8."""
     flagged = (

@@ -116,3 +116,32 @@ def count_below(
         within.join(before, [*keys, _BLK])
         .select(*keys, F.col("_v").alias(point_col), (F.col("_before") + F.col("_within")).cast("long").alias("below"))
     )
+
+
+def running_max_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    value_col: str,
+    out_col: str = "max_before",
+    block_size: int = DEFAULT_BLOCK,
+) -> DataFrame:
+    """Adds ``out_col``: the greatest non-null ``value_col`` over the rows of the
+    same keys that come strictly earlier in ``order_col`` order (null if none).
+
+    ``order_col`` must be integral and unique within a key.  The window runs per
+    ``(key, block)``; each block starts from the greatest value of all earlier
+    blocks, taken from a small per-block summary.
+    """
+    keys = list(keys)
+    d = df.withColumn(_BLK, F.floor(F.col(order_col) / F.lit(block_size)))
+    per_block = d.groupBy(*keys, _BLK).agg(F.max(value_col).alias("_bmax"))
+    wb = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select(*keys, _BLK, F.max("_bmax").over(wb).alias("_carry"))
+    wi = Window.partitionBy(*keys, _BLK).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    within = d.withColumn("_within", F.max(value_col).over(wi))
+    return (
+        within.join(carry, [*keys, _BLK])
+        .withColumn(out_col, F.greatest("_within", "_carry"))
+        .drop(_BLK, "_within", "_carry")
+    )

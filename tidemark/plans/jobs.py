@@ -304,6 +304,11 @@ def segment_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.segment_overlaps(Tables(spark, tables_dir).log)
 
 
+def late_records(spark: SparkSession, tables_dir: str, lateness_seconds: int = 3600) -> DataFrame:
+    """Records more than ``lateness_seconds`` behind their partition's producer-time high-water mark."""
+    return audits.late_records(Tables(spark, tables_dir).log, lateness_seconds)
+
+
 def decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition, records whose key or value is not well-formed UTF-8."""
     return audits.decode_failures(Tables(spark, tables_dir).log)
