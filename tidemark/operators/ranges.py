@@ -19,12 +19,15 @@ def batch_ranges(positions: DataFrame, batch: DataFrame, position_col: str = "st
 
     ``positions``: one row per partition the consumer owns, with its position;
     ``batch``: the batch's records (copies allowed), all at or past the position.
+    ``rows`` counts rows including copies, so a reader can skip deduplication
+    when it equals ``record_count``.
     Counting distinct offsets shuffles on the full coordinate, so a hot
     partition is spread over every task.
     """
     agg = batch.groupBy(*KEY).agg(
         (F.max("log_offset") + F.lit(1)).alias("_end"),
         F.count_distinct("log_offset").alias("_n"),
+        F.count(F.lit(1)).alias("_rows"),
     )
     p = positions.select(*KEY, F.col(position_col).alias("from_offset"))
     return p.join(agg, KEY, "left").select(
@@ -32,6 +35,7 @@ def batch_ranges(positions: DataFrame, batch: DataFrame, position_col: str = "st
         "from_offset",
         F.coalesce("_end", "from_offset").alias("until_offset"),
         F.coalesce("_n", F.lit(0)).cast("long").alias("record_count"),
+        F.coalesce("_rows", F.lit(0)).cast("long").alias("rows"),
     )
 
 

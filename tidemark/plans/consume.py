@@ -55,13 +55,17 @@ def plan_ranges(log: DataFrame, starts: DataFrame) -> DataFrame:
 SMALL_BATCH_RECORDS = 5_000_000
 
 
-def read_batch(log: DataFrame, ranges: DataFrame, records: int | None = None) -> DataFrame:
+def read_batch(log: DataFrame, ranges: DataFrame, records: int | None = None,
+               rows: int | None = None) -> DataFrame:
     """The batch's records, one per coordinate.
 
-    ``records`` (the ranges' total, when known) picks the cheaper dedupe: a
-    plain shuffle for a small batch, copies-only for a large backlog.
+    ``records`` and ``rows`` (the ranges' distinct and total counts, when known)
+    pick the cheapest dedupe: none when there are no copies, a plain shuffle for
+    a small batch, copies-only for a large backlog.
     """
     read = read_ranges(log, ranges)
+    if records is not None and rows == records:
+        return read
     if records is not None and records <= SMALL_BATCH_RECORDS:
         return dedupe_records(read)
     return dedupe_log(read)
@@ -84,9 +88,11 @@ def consume_batch(log: DataFrame, store: CommitStore, scope: Scope, topics: Sequ
     """
     starts = resolve(log, store, scope, topics, bounds)
     ranges = plan_ranges(log, starts)
-    total, n = ranges.agg(F.coalesce(F.sum("record_count"), F.lit(0)), F.count(F.lit(1))).first()
+    total, rows, n = ranges.agg(
+        F.coalesce(F.sum("record_count"), F.lit(0)), F.coalesce(F.sum("rows"), F.lit(0)), F.count(F.lit(1))
+    ).first()
     if total > 0:
-        write_lines(record_lines(read_batch(log, ranges, total)), lines_path)
+        write_lines(record_lines(read_batch(log, ranges, total, rows)), lines_path)
     commits = store.append_positions(scope, ranges, offset_col="until_offset", row_count=n)
     return BatchRun(starts, ranges, int(total), commits)
 

@@ -197,6 +197,7 @@ class ResumableConsumer:
                 F.min("log_offset").alias("_low"),
                 (F.max("log_offset") + F.lit(1)).alias("_end"),
                 F.count_distinct("log_offset").alias("_n"),
+                F.count(F.lit(1)).alias("_rows"),
             )
             # The batch's ranges are written once, as its entry in the batch log,
             # and read back as a snapshot for the guard, the commit and the next batch.
@@ -206,19 +207,23 @@ class ResumableConsumer:
                 F.col("position").alias("from_offset"),
                 F.coalesce("_end", "position").alias("until_offset"),
                 F.coalesce("_n", F.lit(0)).cast("long").alias("record_count"),
+                F.coalesce("_rows", F.lit(0)).cast("long").alias("rows"),
                 F.coalesce(F.col("_low") < F.col("position"), F.lit(False)).alias("behind"),
             )
             table.write.mode("overwrite").parquet(entry)
             ranges = self.spark.read.schema(table.schema).parquet(entry)
-            total, behind = ranges.agg(
-                F.coalesce(F.sum("record_count"), F.lit(0)), F.count_if(F.col("behind"))
+            total, rows, behind = ranges.agg(
+                F.coalesce(F.sum("record_count"), F.lit(0)),
+                F.coalesce(F.sum("rows"), F.lit(0)),
+                F.count_if(F.col("behind")),
             ).first()
             if behind:
                 raise OutOfOrderRecord(
                     f"batch {batch_id} holds records below the running position of {behind} partitions"
                 )
             if total > 0:
-                self.sink(records.dropDuplicates(COORD), run_id, batch_id)
+                # Export copies need a shuffle to collapse; a batch without them has none.
+                self.sink(records if rows == total else records.dropDuplicates(COORD), run_id, batch_id)
             if fail_in_batch is not None and state["batches"] == fail_in_batch:
                 raise InjectedFailure(f"injected failure in batch {batch_id} after its output")
             self.store.append_positions(self.scope, ranges, offset_col="until_offset",
