@@ -145,3 +145,20 @@ def test_processing_time_batches_until_caught_up(spark):
     report = c.run(available_now=False)
     assert report.outcome == "finished" and report.batches == 2
     assert sorted(_deliveries(spark, work)) == [("t", 0, o) for o in (10, 11, 12, 15)] + [("t", 1, 5), ("t", 1, 6)]
+
+
+def test_stream_factory_source_with_broker_bounds(spark):
+    # Any streaming DataFrame in the log schema can feed the consumer; here a file stream.
+    from tidemark.sources.stream import read_log_stream
+
+    work = work_path(spark, "consumer-factory")
+    source = _segments(spark, posixpath.join(work, "log"), _three_segments())
+    bounds = spark.createDataFrame([("t", 0, 10, 18), ("t", 1, 5, 7), ("t", 3, 0, 0)],
+                                   "topic string, partition_id int, earliest_offset long, latest_offset long")
+    store = CommitStore(spark, posixpath.join(work, "commits"))
+    c = ResumableConsumer(spark, lambda starts: read_log_stream(spark, source, 1), store, G, ["t"],
+                          LinesTableSink(posixpath.join(work, "lines")), work, bounds=bounds)
+    assert c.run().outcome == "finished"
+    assert len(_deliveries(spark, work)) == 8
+    pos = {r.partition_id: r.next_offset for r in store.positions(G).collect()}
+    assert pos == {0: 18, 1: 7, 3: 0}

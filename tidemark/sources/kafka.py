@@ -79,3 +79,15 @@ def from_kafka(df: DataFrame) -> DataFrame:
 def read_kafka_ranges(spark: SparkSession, brokers: str, ranges: DataFrame) -> DataFrame:
     """A bounded Kafka read of ``ranges`` in the log schema (needs the connector)."""
     return from_kafka(spark.read.format("kafka").options(**batch_options(brokers, ranges)).load())
+
+
+def read_kafka_stream(spark: SparkSession, brokers: str):
+    """A stream factory for :class:`tidemark.streaming.consumer.ResumableConsumer`:
+    given the resolved starts, the Kafka stream of exactly those partitions from
+    those offsets, in the log schema (needs the connector)."""
+
+    def factory(starts: DataFrame) -> DataFrame:
+        opts = stream_options(brokers, starts)
+        return from_kafka(spark.readStream.format("kafka").options(**opts).load())
+
+    return factory

@@ -60,9 +60,13 @@ class RunReport:
 
 
 class ResumableConsumer:
-    """At-least-once consumer of a file-based log for one scope and subscription.
+    """At-least-once consumer of a log for one scope and subscription.
 
-    ``source`` is the folder (or file) of log segments read as a stream;
+    ``source`` is the folder (or file) of log segments read as a stream, or a
+    function that takes the resolved starts and returns a streaming DataFrame in
+    the log schema (for example :func:`tidemark.sources.kafka.read_kafka_stream`);
+    such a source needs ``bounds`` (the brokers' bounds), since it cannot be
+    scanned in batch;
     ``store`` holds the commits; ``sink`` receives each batch's records;
     ``work`` is a folder in shared storage for stream checkpoints and the
     per-batch range log.
@@ -71,7 +75,7 @@ class ResumableConsumer:
     def __init__(
         self,
         spark: SparkSession,
-        source: str,
+        source: str | Callable[[DataFrame], DataFrame],
         store: CommitStore,
         scope: Scope,
         topics: Sequence[str],
@@ -107,6 +111,8 @@ class ResumableConsumer:
         """Start positions as a snapshot; raises when a subscribed topic has no live partition."""
         b = self.bounds
         if b is None:
+            if callable(self.source):
+                raise ValueError("a stream-factory source needs explicit bounds")
             b = log_bounds(self.read_log().select(*COORD).where(F.col("topic").isin(self.topics)))
         starts = snapshot(resolve_starts(b, self.store.positions(self.scope, self.topics)))
         found = {r[0] for r in starts.select("topic").distinct().collect()}
@@ -138,7 +144,7 @@ class ResumableConsumer:
         """
         run_id = "r" + uuid.uuid4().hex[:12]
         starts = starts if starts is not None else self.resolve()
-        n_starts = starts.count()
+        n_starts, low = starts.agg(F.count(F.lit(1)), F.min("start_offset")).first()
         self.store.append_positions(self.scope, starts, offset_col="start_offset", row_count=n_starts)
         positions = starts.select(*KEY, F.col("start_offset").alias("position"))
         side = starts.select(*KEY, "start_offset")
@@ -151,10 +157,17 @@ class ResumableConsumer:
                 raise _StopAfterCommit(f"stopped after {state['batches']} batches")
             self._process(batch, run_id, batch_id, state, fail_in_batch)
 
+        if callable(self.source):
+            raw = self.source(starts)
+        else:
+            raw = read_log_stream(self.spark, self.source, self.max_files_per_trigger)
+        # Literal bounds reach the Parquet scan of every batch; the join keeps each
+        # partition's own start.
+        raw = raw.where(F.col("topic").isin(self.topics))
+        if low is not None:
+            raw = raw.where(F.col("log_offset") >= F.lit(low))
         stream = (
-            read_log_stream(self.spark, self.source, self.max_files_per_trigger)
-            .where(F.col("topic").isin(self.topics))
-            .join(side, KEY)
+            raw.join(side, KEY)
             .where(F.col("log_offset") >= F.col("start_offset"))
             .drop("start_offset")
         )
