@@ -1,7 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
-
 from tests.helpers import commits_df, log_df
 from tidemark.operators.commits import CommitStore, PositionsTable, merge_positions, positions_of, split_unfilled
 from tidemark.operators.positions import offset_report, resolve_starts, scope_positions, stored_positions, winning_commits

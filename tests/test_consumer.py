@@ -1,6 +1,5 @@
 """The streaming consumer on segment files the tests write one after another."""
 
-import os
 import posixpath
 
 import pytest

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.functions import clamp_start, clamp_status, parse_topics, printed_line, reset_policy, topic_set, utf8_text
 

@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from tidemark.operators.bounds import log_bounds
 from tidemark.operators.joins import snapshot

@@ -38,7 +38,7 @@ from tidemark.plans.defaults import (
     TELEMETRY_REPLAY_GROUP,
     TELEMETRY_SINK,
 )
-from tidemark.schemas import COORD, KEY, SCOPE, STORE_KEY, Scope
+from tidemark.schemas import COORD, KEY, STORE_KEY, Scope
 from tidemark.session import work_path
 from tidemark.sources.kafka import offsets_spec
 from tidemark.sources.tables import Tables

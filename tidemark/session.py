@@ -56,13 +56,6 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``checkpoint()`` usable: adopt ``spark.checkpoint.dir`` if the context has none."""
-    folder = shared_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-
-
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder for one run of a job."""
     return posixpath.join(shared_dir(spark), "tidemark-work", f"{name}-{uuid.uuid4().hex[:12]}")
