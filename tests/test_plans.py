@@ -46,3 +46,22 @@ def test_no_python_in_any_job_plan(spark, data_dir):
                  "backlog_record_counts", "commit_interval_records", "start_offsets_spec"]:
         p = plan(getattr(jobs, name)(spark, folder))
         assert "Python" not in p and "ArrowEval" not in p, name
+
+
+def test_ordered_windows_over_records_are_blocked(spark, data_dir):
+    """Every window is either per (key, block) over records or per key over the
+    small per-block summary, ordered by block: a hot partition never lands in a
+    single window group."""
+    import re
+
+    from tidemark.plans import jobs
+
+    folder = os.path.join(data_dir, "sf0.01")
+    for name in ["offset_gaps", "commit_rewinds", "late_records", "backlog_record_counts", "commit_lag_history"]:
+        lines = plan(getattr(jobs, name)(spark, folder)).splitlines()
+        windows = [lines[i + 2] for i, line in enumerate(lines) if re.match(r"\(\d+\) Window", line)]
+        assert windows, name
+        for args in windows:
+            part, order = re.search(r"\], \[([^\]]*)\], \[([^\]]*)\]$", args).groups()
+            names = {c.split("#")[0].strip() for c in (part + "," + order).split(",") if c.strip()}
+            assert names & {"_block", "_b"}, (name, args[-200:])
