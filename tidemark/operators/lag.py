@@ -96,8 +96,9 @@ def backlog_record_counts(log: DataFrame, commits: DataFrame, block_size: int =
     ``records = total(partition) - below(start)`` from prefix counts over the
     partition's distinct offsets.
     """
-    starts = scoped_stored_on_live(commits, log_bounds(log))
     offsets = distinct_coordinates(log)
+    # Bounds from the same distinct offsets: the plan scans the log once.
+    starts = scoped_stored_on_live(commits, log_bounds(offsets))
     totals = offsets.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_total"))
     ranks = count_below(
         offsets, starts.select(*KEY, F.col("start_offset").alias("point")), block_size=block_size
