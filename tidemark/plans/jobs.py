@@ -40,7 +40,7 @@ from tidemark.plans.defaults import (
 )
 from tidemark.schemas import COORD, KEY, STORE_KEY, Scope
 from tidemark.session import work_path
-from tidemark.sources.kafka import offsets_spec
+from tidemark.sources.kafka import assign_specs, offsets_spec
 from tidemark.sources.tables import Tables
 
 
@@ -235,6 +235,22 @@ def start_offsets_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offsets_spec(j, "s", ["config_id"])
 
 
+def kafka_start_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per config with live subscribed partitions, the options a Kafka source needs
+    to resume it: brokers, ``assign`` and ``startingOffsets`` (resolved starts)."""
+    t = Tables(spark, tables_dir)
+    stored = stored_positions(t.commits).select(*STORE_KEY, F.col("next_offset").alias("stored_offset"))
+    starts = _config_live(t).join(stored, STORE_KEY, "left").select(
+        "config_id", *KEY, clamp_start("stored_offset", "earliest_offset", "latest_offset").alias("s")
+    )
+    return (
+        t.configs.select("config_id", "brokers")
+        .join(assign_specs(starts, ["config_id"]), "config_id")
+        .join(offsets_spec(starts, "s", ["config_id"]).withColumnRenamed("spec", "starting_offsets"), "config_id")
+        .select("config_id", "brokers", "assign", "starting_offsets")
+    )
+
+
 def export_offset_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current positions as offset-store nodes: ``<root>/<group>/<topic>/<partition>`` -> decimal text."""
     s = stored_positions(Tables(spark, tables_dir).commits)

@@ -126,6 +126,22 @@ def stream_batch_ranges(spark: SparkSession, tables_dir: str, scope: Scope = CLI
     return c.batch_ranges().select("batch_id", *KEY, "from_offset", "until_offset", "record_count")
 
 
+def stream_lag_per_batch(spark: SparkSession, tables_dir: str, scope: Scope = CLICK_ETL,
+                         topics: Sequence[str] = CLICK_ETL_TOPICS, source: str | None = None,
+                         out: str | None = None) -> DataFrame:
+    """Per micro-batch and partition, the lag left after the batch's commit: how far
+    its committed position trails the log end known when the run started."""
+    t = Tables(spark, tables_dir)
+    out = out or work_path(spark, "stream_lag_per_batch")
+    c = _consumer(spark, t, scope, topics, out, source)
+    starts = c.resolve()
+    _checked(c.run(starts), "finished")
+    return c.batch_ranges().join(starts.select(*KEY, "latest_offset"), KEY).select(
+        "batch_id", *KEY, "until_offset", "latest_offset",
+        (F.col("latest_offset") - F.col("until_offset")).alias("lag"),
+    )
+
+
 def micro_batches(spark: SparkSession, tables_dir: str, source: str | None = None, out: str | None = None,
                   batch_seconds: int = 5, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Runs a per-batch action on 5-second processing-time batches of the log stream

@@ -29,6 +29,17 @@ def offsets_spec(positions: DataFrame, offset_col: str, group_cols: Sequence[str
     return per_topic.groupBy(*g).agg(F.to_json(F.map_from_entries(by_topic)).alias("spec"))
 
 
+def assign_specs(positions: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """``{"topic":[partitions]}`` JSON per group, topics by code point, partitions numerically."""
+    g = list(group_cols)
+    per_topic = positions.groupBy(*g, "topic").agg(F.array_sort(F.collect_set("partition_id")).alias("_p"))
+    by_topic = F.array_sort(
+        F.collect_list(F.struct("topic", "_p")),
+        lambda a, b: F.when(a["topic"] < b["topic"], -1).when(a["topic"] > b["topic"], 1).otherwise(0),
+    )
+    return per_topic.groupBy(*g).agg(F.to_json(F.map_from_entries(by_topic)).alias("assign"))
+
+
 def assign_spec(positions: DataFrame) -> str:
     """``{"topic":[partitions]}`` for the ``assign`` option (one small row)."""
     per_topic = positions.groupBy("topic").agg(F.array_sort(F.collect_set("partition_id")).alias("_p"))
