@@ -222,6 +222,7 @@ class ResumableConsumer:
                 F.coalesce("_n", F.lit(0)).cast("long").alias("record_count"),
                 F.coalesce("_rows", F.lit(0)).cast("long").alias("rows"),
                 F.coalesce(F.col("_low") < F.col("position"), F.lit(False)).alias("behind"),
+                F.current_timestamp().alias("logged_at"),
             )
             table.write.mode("overwrite").parquet(entry)
             ranges = self.spark.read.schema(table.schema).parquet(entry)
@@ -247,5 +248,7 @@ class ResumableConsumer:
             records.unpersist()
 
     def batch_ranges(self) -> DataFrame:
-        """Every batch's ranges as logged before its commit, with ``run_id`` and ``batch_id``."""
+        """Every batch's ranges as logged before its commit, with ``run_id``,
+        ``batch_id``, distinct ``record_count``, ``rows`` (copies included) and
+        ``logged_at``, the time the batch's ranges were fixed."""
         return self.spark.read.parquet(self.batch_log)
