@@ -72,6 +72,20 @@ def consumed_positions_after_run(spark: SparkSession, tables_dir: str, config_id
     return c.store.positions(scope).select(*KEY, "next_offset")
 
 
+def run_summary(spark: SparkSession, out: str, run_ids: Sequence[str]) -> DataFrame:
+    """Per run (numbered 1, 2, ... in ``run_ids`` order) and partition: records
+    printed and the first and last offset, from the lines table under ``out``."""
+    lines = spark.read.parquet(posixpath.join(out, "lines"))
+    run_no = F.lit(None).cast("int")
+    for i, rid in reversed(list(enumerate(run_ids, start=1))):
+        run_no = F.when(F.col("run_id") == F.lit(rid), F.lit(i)).otherwise(run_no)
+    return lines.groupBy(run_no.alias("run"), *KEY).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("log_offset").alias("first_offset"),
+        F.max("log_offset").alias("last_offset"),
+    )
+
+
 def _deliveries(spark: SparkSession, out: str) -> DataFrame:
     lines = spark.read.parquet(posixpath.join(out, "lines"))
     return lines.groupBy(*COORD).agg(F.count(F.lit(1)).cast("int").alias("deliveries"))
