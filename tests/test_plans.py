@@ -65,3 +65,19 @@ def test_ordered_windows_over_records_are_blocked(spark, data_dir):
             part, order = re.search(r"\], \[([^\]]*)\], \[([^\]]*)\]$", args).groups()
             names = {c.split("#")[0].strip() for c in (part + "," + order).split(",") if c.strip()}
             assert names & {"_block", "_b"}, (name, args[-200:])
+
+
+def test_topic_partitioned_log_prunes_directories(spark):
+    from tests.helpers import log_df
+    from tidemark.operators.records import select_topics
+    from tidemark.session import work_path
+    from tidemark.sources.tables import read_log
+
+    folder = work_path(spark, "partitioned-log")
+    log_df(spark, [("a", 0, 1), ("b", 0, 2), ("c", 1, 3)]).write.partitionBy("topic").parquet(folder)
+    log = read_log(spark, folder)
+    df = select_topics(log, ["a", "c"])
+    p = plan(df)
+    assert "IN (a,c)" in p.split("PartitionFilters:")[1].split("\n")[0]
+    assert sorted((r.topic, r.log_offset) for r in df.collect()) == [("a", 1), ("c", 3)]
+    assert log.columns[:3] == ["topic", "partition_id", "log_offset"]

@@ -19,8 +19,12 @@ from tidemark.schemas import (
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The message log: one row per exported record (copies possible)."""
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    """The message log: one row per exported record (copies possible).
+
+    A log stored partitioned by ``topic`` (``topic=<name>/`` folders) reads the
+    same, and topic filters then prune whole folders.
+    """
+    return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_SCHEMA.fieldNames())
 
 
 def read_commits(spark: SparkSession, path: str) -> DataFrame:
