@@ -20,7 +20,9 @@ between output and commit repeats that batch (at-least-once).
 
 from __future__ import annotations
 
+import logging
 import posixpath
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -38,6 +40,8 @@ from tidemark.sources.stream import read_log_stream
 
 Sink = Callable[[DataFrame, str, int], None]
 
+log = logging.getLogger(__name__)
+
 
 class OutOfOrderRecord(RuntimeError):
     """A record arrived below its partition's running position (segments out of order)."""
@@ -144,6 +148,7 @@ class ResumableConsumer:
         """
         run_id = "r" + uuid.uuid4().hex[:12]
         starts = starts if starts is not None else self.resolve()
+        log.info("run %s of %s on %s: resolved starts, committing them", run_id, self.scope, self.topics)
         n_starts, low = starts.agg(F.count(F.lit(1)), F.min("start_offset")).first()
         self.store.append_positions(self.scope, starts, offset_col="start_offset", row_count=n_starts)
         positions = starts.select(*KEY, F.col("start_offset").alias("position"))
@@ -204,6 +209,7 @@ class ResumableConsumer:
     def _process(self, batch: DataFrame, run_id: str, batch_id: int, state: dict,
                  fail_in_batch: int | None) -> None:
         positions = state["positions"]
+        began = time.perf_counter()
         records = batch.persist()
         try:
             agg = records.groupBy(*KEY).agg(
@@ -240,10 +246,15 @@ class ResumableConsumer:
                 self.sink(records if rows == total else records.dropDuplicates(COORD), run_id, batch_id)
             if fail_in_batch is not None and state["batches"] == fail_in_batch:
                 raise InjectedFailure(f"injected failure in batch {batch_id} after its output")
+            log.info(
+                "run %s batch %d: %d records (%d rows) over %d partitions; committing ranges from %s",
+                run_id, batch_id, total, rows, state["partitions"], entry,
+            )
             self.store.append_positions(self.scope, ranges, offset_col="until_offset",
                                         row_count=state["partitions"])
             state["positions"] = ranges.select(*KEY, F.col("until_offset").alias("position"))
             state["batches"] += 1
+            log.info("run %s batch %d committed in %.2f s", run_id, batch_id, time.perf_counter() - began)
         finally:
             records.unpersist()
 
