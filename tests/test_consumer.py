@@ -152,7 +152,7 @@ def test_stream_factory_source_with_broker_bounds(spark):
 
     work = work_path(spark, "consumer-factory")
     source = _segments(spark, posixpath.join(work, "log"), _three_segments())
-    bounds = spark.createDataFrame([("t", 0, 10, 18), ("t", 1, 5, 7), ("t", 3, 0, 0)],
+    bounds = spark.createDataFrame([("t", 0, 10, 18), ("t", 1, 5, 7), ("t", 3, 0, 0), ("other", 0, 0, 9)],
                                    "topic string, partition_id int, earliest_offset long, latest_offset long")
     store = CommitStore(spark, posixpath.join(work, "commits"))
     c = ResumableConsumer(spark, lambda starts: read_log_stream(spark, source, 1), store, G, ["t"],

@@ -118,6 +118,8 @@ class ResumableConsumer:
             if callable(self.source):
                 raise ValueError("a stream-factory source needs explicit bounds")
             b = log_bounds(self.read_log().select(*COORD).where(F.col("topic").isin(self.topics)))
+        else:
+            b = b.where(F.col("topic").isin(self.topics))
         starts = snapshot(resolve_starts(b, self.store.positions(self.scope, self.topics)))
         found = {r[0] for r in starts.select("topic").distinct().collect()}
         missing = [t for t in self.topics if t not in found]
