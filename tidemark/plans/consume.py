@@ -36,7 +36,10 @@ def resolve(log: DataFrame, store: CommitStore, scope: Scope, topics: Sequence[s
     Raises when a subscribed topic has no live partition: the consumer cannot
     assign it, so it must not start.
     """
-    b = bounds if bounds is not None else subscribed_bounds(log, topics)
+    if bounds is None:
+        b = subscribed_bounds(log, topics)
+    else:
+        b = bounds.where(F.col("topic").isin(list(topics)))
     starts = snapshot(resolve_starts(b, store.positions(scope, topics)))
     found = {r[0] for r in starts.select("topic").distinct().collect()}
     missing = [t for t in topics if t not in found]
