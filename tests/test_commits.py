@@ -113,3 +113,35 @@ def test_resolving_is_idempotent_and_scope_isolated(spark):
     store.append_positions(Scope("app", "/offsets", "g2"), other)
     store.append_positions(Scope("app", "/other", "g1"), other)
     assert {(r.partition_id): r.start_offset for r in resolve(log, store, G1, ["t"]).collect()} == first
+
+
+def test_bounded_batch_with_broker_bounds_commits_empty_partitions(spark):
+    from tidemark.plans.consume import consume_batch
+
+    log = log_df(spark, [("t", 0, o) for o in range(10, 14)] + [("t", 0, 12)] + [("t", 1, 7)])
+    bounds = spark.createDataFrame([("t", 0, 10, 14), ("t", 1, 7, 8), ("t", 2, 5, 5), ("u", 0, 0, 3)],
+                                   "topic string, partition_id int, earliest_offset long, latest_offset long")
+    work = work_path(spark, "bounded-broker")
+    store = CommitStore(spark, os.path.join(work, "commits"), base=_history(spark))
+    run = consume_batch(log, store, G1, ["t"], os.path.join(work, "lines"), bounds=bounds)
+    got = {r.partition_id: (r.from_offset, r.until_offset, r.record_count) for r in run.ranges.collect()}
+    # Saved 20 on t/0 is past the end 14 (pulled back); t/1 saved 5 is expired; t/2 is empty.
+    assert got == {0: (14, 14, 0), 1: (7, 8, 1), 2: (5, 5, 0)}
+    assert run.record_count == 1
+    lines = [r.value for r in spark.read.text(os.path.join(work, "lines")).collect()]
+    assert lines == ["(t,v7)"]
+    pos = {r.partition_id: r.next_offset for r in store.positions(G1, ["t"]).collect()}
+    assert pos == {0: 14, 1: 8, 2: 5, 9: 7}
+
+
+def test_second_catch_up_reads_nothing(spark, data_dir):
+    from tidemark.plans import jobs
+
+    folder = os.path.join(data_dir, "sf0.01")
+    out = work_path(spark, "catch-up-twice")
+    first = {(r.topic, r.partition_id): r for r in jobs.consume_catch_up(spark, folder, out=out).collect()}
+    second = {(r.topic, r.partition_id): r for r in jobs.consume_catch_up(spark, folder, out=out).collect()}
+    assert sum(r.record_count for r in first.values()) > 0
+    assert set(second) == set(first)
+    for k, r in second.items():
+        assert r.record_count == 0 and r.from_offset == r.until_offset == first[k].until_offset

@@ -95,7 +95,7 @@ def consume_batch(log: DataFrame, store: CommitStore, scope: Scope, topics: Sequ
         F.coalesce(F.sum("record_count"), F.lit(0)), F.coalesce(F.sum("rows"), F.lit(0)), F.count(F.lit(1))
     ).first()
     if total > 0:
-        write_lines(record_lines(read_batch(log, ranges, total, rows)), lines_path)
+        write_lines(record_lines(read_batch(log, ranges, total, rows)), lines_path, mode="append")
     commits = store.append_positions(scope, ranges, offset_col="until_offset", row_count=n)
     return BatchRun(starts, ranges, int(total), commits)
 
