@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.audits import distinct_coordinates
+from tidemark.operators.joins import DEFAULT_BROADCAST_ROWS, snapshot
 from tidemark.operators.bounds import log_bounds
 from tidemark.operators.ordered import DEFAULT_BLOCK, count_below
 from tidemark.operators.positions import scoped_stored_on_live, stored_positions
@@ -115,28 +116,51 @@ def backlog_record_counts(log: DataFrame, commits: DataFrame, block_size: int =
 
 
 def approx_backlog_records(
-    log: DataFrame, commits: DataFrame, segment_counts: DataFrame | None = None
+    log: DataFrame, commits: DataFrame, segment_counts: DataFrame | None = None,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Approximate unread records per scope, for dashboards over very large logs.
-
-    Counts rows (not distinct records) at or past each start from a per-segment
-    summary, so the log is aggregated once per partition and segment and each
-    scope costs only a join with that summary.  A segment that straddles a start
-    is counted in proportion to the offsets past the start.  Export copies are
-    discounted per segment with the segment's copy ratio.
+    """Unread records per scope, for lag dashboards over very large logs.
+
+    Built on a per-segment summary (``segment_counts``, the shape of
+    :func:`tidemark.operators.audits.segment_ranges`; pass a maintained one so
+    the log is not summarized again): segments wholly at or past a key's start
+    contribute their record counts, and only the one segment that straddles
+    the start is read, for its records at or past the start.  Segments are
+    immutable, so a kept summary makes the estimate cost one pass over the
+    straddling segments.  With a summary of the current log it is exact.
     """
     from tidemark.operators.audits import segment_ranges
 
     seg = segment_counts if segment_counts is not None else segment_ranges(log)
     starts = scoped_stored_on_live(commits, log_bounds(log)).select(*SCOPE, *KEY, "start_offset")
-    j = starts.join(seg, KEY)
-    span = (F.col("until_offset") - F.col("first_offset")).cast("double")
-    past = (F.col("until_offset") - F.greatest(F.col("start_offset"), F.col("first_offset"))).cast("double")
-    share = (
-        F.when(F.col("start_offset") <= F.col("first_offset"), F.lit(1.0))
-        .when(F.col("start_offset") >= F.col("until_offset"), F.lit(0.0))
-        .otherwise(past / span)
+    j = starts.join(seg.select(*KEY, "segment_base", "first_offset", "until_offset", "record_count"), KEY)
+    whole = (
+        j.where(F.col("first_offset") >= F.col("start_offset"))
+        .groupBy(*SCOPE)
+        .agg(F.sum("record_count").alias("_whole"))
+    )
+    straddle = snapshot(
+        j.where((F.col("first_offset") < F.col("start_offset")) & (F.col("start_offset") < F.col("until_offset")))
+        .select(*SCOPE, *KEY, "segment_base", "start_offset"),
+        "straddling-segments",
+    )
+    n = straddle.limit(max_broadcast_rows + 1).count()
+    side = F.broadcast(straddle) if n <= max_broadcast_rows else straddle
+    partial = (
+        log.select(*KEY, "segment_base", "log_offset")
+        .join(side, [*KEY, "segment_base"])
+        .where(F.col("log_offset") >= F.col("start_offset"))
+        .select(*SCOPE, *KEY, "log_offset")
+        .distinct()
+        .groupBy(*SCOPE)
+        .agg(F.count(F.lit(1)).alias("_part"))
     )
-    return j.groupBy(*SCOPE).agg(
-        F.sum(F.col("record_count") * share).alias("backlog_estimate")
+    scopes = starts.select(*SCOPE).distinct()
+    return (
+        scopes.join(whole, SCOPE, "left")
+        .join(partial, SCOPE, "left")
+        .select(
+            *SCOPE,
+            (F.coalesce("_whole", F.lit(0)) + F.coalesce("_part", F.lit(0))).cast("double").alias("backlog_estimate"),
+        )
     )

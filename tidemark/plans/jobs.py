@@ -597,6 +597,7 @@ def backlog_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_backlog_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate unread records per scope, from per-segment summaries."""
+    """Unread records per scope from per-segment summaries plus the segments that
+    straddle each start."""
     t = Tables(spark, tables_dir)
     return lag_ops.approx_backlog_records(t.log, t.commits)
