@@ -212,53 +212,51 @@ class ResumableConsumer:
                  fail_in_batch: int | None) -> None:
         positions = state["positions"]
         began = time.perf_counter()
-        records = batch.persist()
-        try:
-            agg = records.groupBy(*KEY).agg(
-                F.min("log_offset").alias("_low"),
-                (F.max("log_offset") + F.lit(1)).alias("_end"),
-                F.count_distinct("log_offset").alias("_n"),
-                F.count(F.lit(1)).alias("_rows"),
-            )
-            # The batch's ranges are written once, as its entry in the batch log,
-            # and read back as a snapshot for the guard, the commit and the next batch.
-            entry = posixpath.join(self.batch_log, f"run_id={run_id}", f"batch_id={batch_id}")
-            table = positions.join(agg, KEY, "left").select(
-                *KEY,
-                F.col("position").alias("from_offset"),
-                F.coalesce("_end", "position").alias("until_offset"),
-                F.coalesce("_n", F.lit(0)).cast("long").alias("record_count"),
-                F.coalesce("_rows", F.lit(0)).cast("long").alias("rows"),
-                F.coalesce(F.col("_low") < F.col("position"), F.lit(False)).alias("behind"),
-                F.current_timestamp().alias("logged_at"),
-            )
-            table.write.mode("overwrite").parquet(entry)
-            ranges = self.spark.read.schema(table.schema).parquet(entry)
-            total, rows, behind = ranges.agg(
-                F.coalesce(F.sum("record_count"), F.lit(0)),
-                F.coalesce(F.sum("rows"), F.lit(0)),
-                F.count_if(F.col("behind")),
-            ).first()
-            if behind:
-                raise OutOfOrderRecord(
-                    f"batch {batch_id} holds records below the running position of {behind} partitions"
-                )
-            if total > 0:
-                # Export copies need a shuffle to collapse; a batch without them has none.
-                self.sink(records if rows == total else records.dropDuplicates(COORD), run_id, batch_id)
-            if fail_in_batch is not None and state["batches"] == fail_in_batch:
-                raise InjectedFailure(f"injected failure in batch {batch_id} after its output")
-            log.info(
-                "run %s batch %d: %d records (%d rows) over %d partitions; committing ranges from %s",
-                run_id, batch_id, total, rows, state["partitions"], entry,
+        # Two passes over the batch's input instead of caching it: the ranges need
+        # only the key columns, and only the output pass reads payloads.
+        agg = batch.select(*COORD).groupBy(*KEY).agg(
+            F.min("log_offset").alias("_low"),
+            (F.max("log_offset") + F.lit(1)).alias("_end"),
+            F.count_distinct("log_offset").alias("_n"),
+            F.count(F.lit(1)).alias("_rows"),
+        )
+        # The batch's ranges are written once, as its entry in the batch log,
+        # and read back as a snapshot for the guard, the commit and the next batch.
+        entry = posixpath.join(self.batch_log, f"run_id={run_id}", f"batch_id={batch_id}")
+        table = positions.join(agg, KEY, "left").select(
+            *KEY,
+            F.col("position").alias("from_offset"),
+            F.coalesce("_end", "position").alias("until_offset"),
+            F.coalesce("_n", F.lit(0)).cast("long").alias("record_count"),
+            F.coalesce("_rows", F.lit(0)).cast("long").alias("rows"),
+            F.coalesce(F.col("_low") < F.col("position"), F.lit(False)).alias("behind"),
+            F.current_timestamp().alias("logged_at"),
+        )
+        table.write.mode("overwrite").parquet(entry)
+        ranges = self.spark.read.schema(table.schema).parquet(entry)
+        total, rows, behind = ranges.agg(
+            F.coalesce(F.sum("record_count"), F.lit(0)),
+            F.coalesce(F.sum("rows"), F.lit(0)),
+            F.count_if(F.col("behind")),
+        ).first()
+        if behind:
+            raise OutOfOrderRecord(
+                f"batch {batch_id} holds records below the running position of {behind} partitions"
             )
-            self.store.append_positions(self.scope, ranges, offset_col="until_offset",
-                                        row_count=state["partitions"])
-            state["positions"] = ranges.select(*KEY, F.col("until_offset").alias("position"))
-            state["batches"] += 1
-            log.info("run %s batch %d committed in %.2f s", run_id, batch_id, time.perf_counter() - began)
-        finally:
-            records.unpersist()
+        if total > 0:
+            # Export copies need a shuffle to collapse; a batch without them has none.
+            self.sink(batch if rows == total else batch.dropDuplicates(COORD), run_id, batch_id)
+        if fail_in_batch is not None and state["batches"] == fail_in_batch:
+            raise InjectedFailure(f"injected failure in batch {batch_id} after its output")
+        log.info(
+            "run %s batch %d: %d records (%d rows) over %d partitions; committing ranges from %s",
+            run_id, batch_id, total, rows, state["partitions"], entry,
+        )
+        self.store.append_positions(self.scope, ranges, offset_col="until_offset",
+                                    row_count=state["partitions"])
+        state["positions"] = ranges.select(*KEY, F.col("until_offset").alias("position"))
+        state["batches"] += 1
+        log.info("run %s batch %d committed in %.2f s", run_id, batch_id, time.perf_counter() - began)
 
     def batch_ranges(self) -> DataFrame:
         """Every batch's ranges as logged before its commit, with ``run_id``,
