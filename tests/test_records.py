@@ -93,3 +93,15 @@ def test_approx_backlog_within_one_percent(spark, folder):
             assert approx[k] == 0
         else:
             assert abs(approx[k] - v) <= 0.01 * v, (k, approx[k], v)
+
+
+def test_emit_records_writes_its_text_folder(spark, folder, records):
+    import posixpath
+
+    from tidemark.session import work_path
+
+    out = work_path(spark, "emit")
+    lines = [r.line for r in jobs.emit_records(spark, folder, out=out).collect()]
+    written = [r.value for r in spark.read.text(posixpath.join(out, "lines")).collect()]
+    # A message with line breaks prints over several physical lines.
+    assert sorted(written) == sorted(part for line in lines for part in line.split("\n"))
