@@ -3,8 +3,10 @@
 Every commit is a new row; nothing is rewritten, so a crash can lose at
 most the commit being written, never an earlier one.  A batch of commits
 is written as one file by one task, with ``commit_id`` values above every
-existing one, which makes "newest commit wins" well defined.  This assumes
-one writer per scope, as a consumer group has.
+existing one, which makes "newest commit wins" well defined.  Ids are drawn
+from the store's current maximum, so a store takes one writer at a time;
+consumers that commit concurrently keep separate stores (one per namespace or
+group), as each group's single consumer does.
 """
 
 from __future__ import annotations
