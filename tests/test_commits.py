@@ -145,3 +145,15 @@ def test_second_catch_up_reads_nothing(spark, data_dir):
     assert set(second) == set(first)
     for k, r in second.items():
         assert r.record_count == 0 and r.from_offset == r.until_offset == first[k].until_offset
+
+
+def test_commits_append_to_a_compacted_store(spark):
+    h = _history(spark)
+    compacted = CommitStore(spark, None, base=h).compact(work_path(spark, "compacted"))
+    top = compacted.last_commit_id()
+    assert top == 7
+    rows = spark.createDataFrame([("t", 0, 3)], "topic string, partition_id int, next_offset long")
+    added = compacted.append_positions(G1, rows).collect()
+    assert [r.commit_id for r in added] == [top + 1]
+    got = {(r.topic, r.partition_id): r.next_offset for r in compacted.positions(G1).collect()}
+    assert got == {("t", 0): 3, ("t", 1): 5, ("t", 9): 7}
