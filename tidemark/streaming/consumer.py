@@ -90,6 +90,7 @@ class ResumableConsumer:
         max_files_per_trigger: int | None = 1,
         bounds: DataFrame | None = None,
         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+        cache_batches: bool = False,
     ):
         if not topics:
             raise ValueError("the topic list is empty")
@@ -104,6 +105,7 @@ class ResumableConsumer:
         self.max_files_per_trigger = max_files_per_trigger
         self.bounds = bounds
         self.max_broadcast_rows = max_broadcast_rows
+        self.cache_batches = cache_batches
         self.batch_log = posixpath.join(work, "batch_ranges")
 
     # -- start positions ---------------------------------------------------
@@ -212,8 +214,18 @@ class ResumableConsumer:
                  fail_in_batch: int | None) -> None:
         positions = state["positions"]
         began = time.perf_counter()
-        # Two passes over the batch's input instead of caching it: the ranges need
-        # only the key columns, and only the output pass reads payloads.
+        # By default two passes over the batch's input instead of caching it: the
+        # ranges need only the key columns, and only the output pass reads payloads.
+        if self.cache_batches:
+            batch = batch.persist()
+        try:
+            self._process_batch(batch, run_id, batch_id, state, fail_in_batch, positions, began)
+        finally:
+            if self.cache_batches:
+                batch.unpersist()
+
+    def _process_batch(self, batch: DataFrame, run_id: str, batch_id: int, state: dict,
+                       fail_in_batch: int | None, positions: DataFrame, began: float) -> None:
         agg = batch.select(*COORD).groupBy(*KEY).agg(
             F.min("log_offset").alias("_low"),
             (F.max("log_offset") + F.lit(1)).alias("_end"),
