@@ -105,3 +105,17 @@ def test_emit_records_writes_its_text_folder(spark, folder, records):
     written = [r.value for r in spark.read.text(posixpath.join(out, "lines")).collect()]
     # A message with line breaks prints over several physical lines.
     assert sorted(written) == sorted(part for line in lines for part in line.split("\n"))
+
+
+def test_backlog_estimate_from_a_kept_summary(spark, folder):
+    import posixpath
+
+    from tidemark.session import work_path
+
+    out = work_path(spark, "kept-summary")
+    jobs.keep_segment_summary(spark, folder, out=out)
+    kept = {(r.namespace, r.root_path, r.group_id): r.backlog_estimate
+            for r in jobs.approx_backlog_records(spark, folder, posixpath.join(out, "segments")).collect()}
+    fresh = {(r.namespace, r.root_path, r.group_id): r.backlog_estimate
+             for r in jobs.approx_backlog_records(spark, folder).collect()}
+    assert kept == fresh and kept

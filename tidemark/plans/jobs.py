@@ -596,8 +596,18 @@ def backlog_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lag_ops.backlog_record_counts(t.log, t.commits)
 
 
-def approx_backlog_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keep_segment_summary(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Writes the per-segment summary (:func:`segment_ranges`) as a table to keep
+    beside the log, and returns it.  Segments are immutable, so a kept summary
+    only needs the new segments' rows appended."""
+    target = posixpath.join(_out(spark, out, "segment_summary"), "segments")
+    audits.segment_ranges(Tables(spark, tables_dir).log).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def approx_backlog_records(spark: SparkSession, tables_dir: str, segment_summary: str | None = None) -> DataFrame:
     """Unread records per scope from per-segment summaries plus the segments that
-    straddle each start."""
+    straddle each start; ``segment_summary`` is the path of a kept summary."""
     t = Tables(spark, tables_dir)
-    return lag_ops.approx_backlog_records(t.log, t.commits)
+    kept = spark.read.parquet(segment_summary) if segment_summary else None
+    return lag_ops.approx_backlog_records(t.log, t.commits, kept)
