@@ -5,12 +5,14 @@ Each applies one operator to its whole table and returns a digest of the result.
 
 from __future__ import annotations
 
+import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, mixing, quality, urls
+from tidemark.llm import decontaminate, language, licenses, mixing, neardup, quality, repeats, tokens, urls
+from tidemark.session import work_path
 
 # Which urls may be used: (verdict, host, path), the longest fitting one decides.
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
@@ -43,3 +45,39 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url may be used, by rule or by its host's trust."""
     return urls.judge_urls(read(spark, folder, "pages"), URL_RULES)
+
+
+def encode_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as token files and read back each one's place, length and checksum.
+
+    ``tokenizer``: folder of ``byte_bpe_50k.json``, by default the one in ``TOKENIZER_DIR``.
+    """
+    path = work_path(spark, "tokens")
+    tokens.write_tokens(read(spark, folder, "documents"), path, read_tokenizer(tokenizer))
+    return tokens.read_digests(spark, path)
+
+
+def read_tokenizer(folder: str | None = None) -> str:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses each document names or contains, and where."""
+    return licenses.scan(read(spark, folder, "documents"))
+
+
+def cut_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that also stand elsewhere."""
+    rows = repeats.remove_repeats(read(spark, folder, "documents"))
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def group_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of every document."""
+    return neardup.find_duplicates(read(spark, folder, "documents")).select("doc_id", "group", "kept")
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that contain a benchmark item, with the items."""
+    return decontaminate.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark")).select("doc_id", "item_id", "run", "slots")

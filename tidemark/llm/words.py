@@ -110,7 +110,7 @@ def window_hashes(word_hash: np.ndarray, k: int) -> np.ndarray:
     n = len(word_hash) - k + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    block, size, power = word_hash, 1, _A
+    block, size, power = word_hash, 1, np.array([_A])  # an array, as those wrap around silently
     out, done = np.zeros(n, np.uint64), 0
     while True:
         if k & size:
