@@ -28,7 +28,6 @@ BLOCK = (WINDOW + 1) // 2
 GROUP_BYTES = 24 << 20
 
 _SENT = "bucket int, seen binary, asked binary, owner binary, at binary"
-_HITS = "key long, at binary"
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -43,72 +42,84 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)
 
 
-def _send(seen: np.ndarray, asked: np.ndarray, owner: np.ndarray, at: np.ndarray, buckets: int, wide: bool) -> Iterator[pa.RecordBatch]:
+def _send(runs: np.ndarray, asked: np.ndarray, owner: np.ndarray, at: np.ndarray, buckets: int, wide: bool) -> Iterator[pa.RecordBatch]:
     """One piece's part in the comparison, by bucket.
 
-    ``seen``: hashes of all its runs; ``asked``: those for which the owner wants to know if
-    they occur elsewhere.  What repeats within the piece is answered here.
+    ``runs``: hashes of all its runs; ``asked``: those of which the ``owner`` wants to know
+    whether they occur elsewhere.  What repeats within the piece is answered here.  ``wide``:
+    whole hashes are compared and all runs are asked for, so only repeated ones are sent twice.
     """
     kind = np.uint64 if wide else np.uint32
-    cut = lambda h: (h % np.uint64(buckets)).astype(np.int32), lambda h: h if wide else (h >> np.uint64(32)).astype(kind)
-    seen = np.sort(seen)
-    new = np.concatenate([[True], seen[1:] != seen[:-1]]) if len(seen) else np.zeros(0, bool)
-    distinct = seen[new]
-    often = distinct[np.diff(np.append(np.flatnonzero(new), len(seen))) > 1]
-    here = np.isin(asked, often, kind="sort") if len(often) else np.zeros(len(asked), bool)
+    runs = np.sort(runs)
+    new = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]])) if len(runs) else np.zeros(0, int)
+    distinct = runs[new]
+    often = distinct[np.diff(np.append(new, len(runs))) > 1]
+    here = _among(asked, often)
     rows = []
     if here.any():
         rows.append((int(owner[0] % buckets), b"", b"", owner[here].tobytes(), at[here].tobytes()))
-    asked, owner, at = asked[~here], owner[~here], at[~here]
-    sides = []
-    for values in (distinct, asked):
-        bucket, value = cut[0](values), cut[1](values)
-        order = np.lexsort((value, bucket))
-        sides.append((order, value[order], np.searchsorted(bucket[order], np.arange(buckets + 1))))
-    (_, seen_value, seen_at), (order, ask_value, ask_at) = sides
-    owner, at = owner[order], at[order]
+
+    def dealt(hashes: np.ndarray, by_value: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        bucket, value = (hashes % np.uint64(buckets)).astype(np.int32), hashes if wide else (hashes >> np.uint64(32)).astype(kind)
+        order = np.lexsort((value, bucket)) if by_value else np.argsort(bucket, kind="stable")
+        return order, value[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
+
+    _, seen, seen_at = dealt(often if wide else distinct, True)
+    order, asked, ask_at = dealt(asked[~here], False)
+    owner, at = owner[~here][order], at[~here][order]
     for b in range(buckets):
         s, a = slice(*seen_at[b : b + 2]), slice(*ask_at[b : b + 2])
-        if s.start < s.stop:
-            rows.append((b, _pack(seen_value[s]), _pack(ask_value[a]), owner[a].tobytes(), at[a].tobytes()))
-    kinds = [pa.int32(), *[pa.binary()] * 4]
+        if s.start < s.stop or a.start < a.stop:
+            rows.append((b, _pack(seen[s]), asked[a].tobytes(), owner[a].tobytes(), at[a].tobytes()))
     if rows:
+        kinds = [pa.int32(), *[pa.binary()] * 4]
         yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["bucket", "seen", "asked", "owner", "at"])
 
 
-def _by_owner(owner: np.ndarray, at: np.ndarray) -> pa.Table:
-    order = np.argsort(owner, kind="stable")
-    owner, at = owner[order], at[order]
-    first = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])) if len(owner) else np.zeros(0, int)
-    places = [x.tobytes() for x in np.split(at, first[1:])] if len(first) else []
-    return pa.table([pa.array(owner[first], pa.int64()), pa.array(places, pa.binary())], ["key", "at"])
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in sorted ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _joined(group: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(group.column(column).to_pylist()), kind)
 
 
-def _compare(sent: DataFrame, wide: bool) -> DataFrame:
-    """``key`` and all its places ``at`` (packed 32-bit) whose hash occurs elsewhere."""
+def _compare(sent: DataFrame, buckets: int, wide: bool) -> DataFrame:
+    """``key`` and all its places ``at`` (packed, 32-bit) whose hash occurs elsewhere."""
     kind = np.uint64 if wide else np.uint32
 
     def answer(group: pa.Table) -> pa.Table:
-        rows = list(zip(*(group.column(c).to_pylist() for c in ("seen", "asked", "owner", "at"))))
-        seen = np.sort(np.concatenate([_unpack(r[0], kind) for r in rows]))
-        twice = seen[1:][seen[1:] == seen[:-1]]
-        owners, places = [], []
-        for known, asked, owner, at in rows:
-            owner, at = np.frombuffer(owner, np.int64), np.frombuffer(at, np.uint32)
-            if known:
-                hit = np.isin(_unpack(asked, kind), twice, kind="sort")
-                owner, at = owner[hit], at[hit]
-            owners.append(owner)
-            places.append(at)
-        return _by_owner(np.concatenate(owners), np.concatenate(places))
-
-    hits = sent.groupBy("bucket").applyInArrow(answer, _HITS)
-    return hits.groupBy("key").agg(F.collect_list("at").alias("at"))
+        # Rows without hashes hold places that are settled already.
+        settled = np.array([not (a or s) for a, s in zip(group.column("asked").to_pylist(), group.column("seen").to_pylist())])
+        done, group = group.filter(pa.array(settled)), group.filter(pa.array(~settled))
+        asked = _joined(group, "asked", kind)
+        seen = [_unpack(x, kind) for x in group.column("seen").to_pylist()]
+        pool = np.sort(np.concatenate([*seen, *([asked] if wide else []), np.zeros(0, kind)]))
+        hit = _among(asked, pool[1:][pool[1:] == pool[:-1]])
+        owner = np.concatenate([_joined(group, "owner", np.int64)[hit], _joined(done, "owner", np.int64)])
+        at = np.concatenate([_joined(group, "at", np.uint32)[hit], _joined(done, "at", np.uint32)])
+        share = owner % buckets
+        order = np.argsort(share, kind="stable")
+        cuts = np.flatnonzero(np.diff(share[order])) + 1
+        parts = lambda x: pa.array([y.tobytes() for y in np.split(x[order], cuts) if len(y)], pa.binary())
+        return pa.table([pa.array(share[order][np.concatenate([[0], cuts])] if len(order) else [], pa.int64()), parts(owner), parts(at)], ["share", "owner", "at"])
+
+    def gather(group: pa.Table) -> pa.Table:
+        owner, at = _joined(group, "owner", np.int64), _joined(group, "at", np.uint32)
+        order = np.lexsort((at, owner))
+        owner, at = owner[order], at[order]
+        first = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
+        return pa.table([pa.array(owner[first], pa.int64()), pa.array([x.tobytes() for x in np.split(at, first[1:])], pa.binary())], ["key", "at"])
+
+    return sent.groupBy("bucket").applyInArrow(answer, "share long, owner binary, at binary").groupBy("share").applyInArrow(gather, "key long, at binary")
 
 
 def _places(column: pa.Array, first: np.ndarray) -> np.ndarray:
     """Word numbers of each text's packed places."""
-    found = [np.frombuffer(b"".join(x), np.uint32).astype(np.int64) + f if x else np.zeros(0, np.int64) for x, f in zip(column.to_pylist(), first.tolist())]
+    found = [np.frombuffer(x, np.uint32).astype(np.int64) + f if x else np.zeros(0, np.int64) for x, f in zip(column.to_pylist(), first.tolist())]
     return np.concatenate(found) if found else np.zeros(0, np.int64)
 
 
@@ -124,7 +135,7 @@ def _touched_blocks(docs: DataFrame, buckets: int) -> DataFrame:
             fixed = place % BLOCK == 0
             yield from _send(runs, runs[fixed], batch.column("key").to_numpy()[text[fixed]], place[fixed].astype(np.uint32), buckets, False)
 
-    return _compare(docs.select("key", "text").mapInArrow(probe, _SENT), False)
+    return _compare(docs.select("key", "text").mapInArrow(probe, _SENT), buckets, False)
 
 
 def _repeated_windows(touched: DataFrame, buckets: int) -> DataFrame:
@@ -143,7 +154,7 @@ def _repeated_windows(touched: DataFrame, buckets: int) -> DataFrame:
             hashes = mix(window_hashes(words.hash, WINDOW)[start]) if len(start) else np.zeros(0, np.uint64)
             yield from _send(hashes, hashes, batch.column("key").to_numpy()[text], place.astype(np.uint32), buckets, True)
 
-    return _compare(touched.select("key", "text", "at").mapInArrow(extend, _SENT), True)
+    return _compare(touched.select("id", "key", "text", "at").mapInArrow(extend, _SENT), buckets, True)
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -158,7 +169,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     buckets = int(size // GROUP_BYTES) + 8
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).withColumn("key", F.xxhash64("id", "text"))
-    # Both joins below read the same shuffled texts.
+    # Both joins below need the same columns, so Spark shuffles the texts once for both.
     dealt = rows.repartition("key")
     touched = _touched_blocks(rows, buckets)
     repeated = _repeated_windows(dealt.join(touched, "key"), buckets)
@@ -172,7 +183,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
                 n.append(len(words))
                 if places:
                     edge = np.zeros(len(words) + 1, np.int64)
-                    start = np.frombuffer(b"".join(places), np.uint32)
+                    start = np.frombuffer(places, np.uint32)
                     np.add.at(edge, start, 1)
                     np.subtract.at(edge, start + WINDOW, 1)
                     words = list(compress(words, np.cumsum(edge[:-1]) == 0))

@@ -130,7 +130,7 @@ def window_starts(first: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(len(text)) + np.repeat(first[:-1] - (np.cumsum(fits) - fits), fits), text
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in pieces of about ``most_bytes`` of text; a longer text comes alone."""
     for batch in batches:
         at = text_bytes(batch.column(column))[1]
