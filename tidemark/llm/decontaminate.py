@@ -29,7 +29,7 @@ def template(text: Column) -> Column:
     a capitalised word inside a sentence; marks after a word are dropped.
     """
     out = F.regexp_replace(text, r"(?<=[\p{Ll}\d,;:] )\p{Lu}[\p{Ll}'’-]+", "<name>")
-    out = F.regexp_replace(out, r"\d(?:[\d.,:/]*\d)?", "<num>")
+    out = F.regexp_replace(out, r"(?<![\p{L}\p{N}])\d(?:[\d.,:/]*\d)?(?![\p{L}\p{N}])", "<num>")
     out = F.regexp_replace(out, rf"<num>(\s?)(?i:{UNITS})(?![\p{{L}}\p{{N}}])", "<num>$1<unit>")
     return F.lower(F.regexp_replace(out, r"(?<=[\p{L}>])[.,;:!?]+(?=\s|$)", ""))
 
@@ -55,14 +55,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     Columns: both ids, ``key`` (of id and text, for joins with ``docs``), ``run`` (matching
     words in a row: ``RUN`` at least, or the whole of a shorter item) and ``slots`` (values
     in placeholders).  Items under ``WINDOW`` words can't be told from ordinary text and find
-    nothing, like null and empty texts.  Windows of which over half are placeholders don't
-    start a match.  Repeated rows count once.
+    nothing, like null and empty texts.  At least half of the matching words must be the same
+    in both texts, and windows with less than two words besides placeholders don't start a
+    match, so rows of numbers don't match each other.  Repeated rows count once.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).withColumn("key", F.xxhash64("id", "text"))
     items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text).alias("item_text")).where("item_text is not null").distinct()
     items = items.withColumns({"item_raw": _words(F.col("item_text")), "item_words": _words(template(F.col("item_text")))}).drop("item_text")
     items = snapshot(items.withColumn("item_key", F.xxhash64("item", "item_raw")), "benchmark")
-    literal = F.size(F.filter(F.slice("item_words", F.col("w.place") + 1, WINDOW), lambda x: ~x.contains("<"))) * 2 >= WINDOW
+    literal = F.size(F.filter(F.slice("item_words", F.col("w.place") + 1, WINDOW), lambda x: ~x.contains("<"))) >= 2
     probes = items.withColumn("w", F.explode(_windows(F.col("item_words"), 1))).where(literal).select("item_key", F.col("w.place").alias("item_place"), F.col("w.hash").alias("hash")).distinct()
     probes = bounded_broadcast(snapshot(probes, "benchmark-windows"))
 
@@ -81,7 +82,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     slots = F.filter("pairs", lambda p: p.same & p.slot)
     judged = aligned.withColumns({"run": _once(F.aggregate("pairs", start, step, lambda a: a.best)), "values": _once(F.array_distinct(slots))})
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda p: p.asked)))
-    leaks = judged.where((F.col("run") >= F.least(F.lit(RUN), F.col("size"))) & consistent)
+    same = F.size(F.filter("pairs", lambda p: p.same & (~p.slot | (p.asked == p.found))))
+    leaks = judged.where((F.col("run") >= F.least(F.lit(RUN), F.col("size"))) & consistent & (2 * same >= F.size(F.filter("pairs", lambda p: p.same))))
     return leaks.groupBy("id", "item", "key").agg(F.max("run").alias("run"), F.max(F.size("values")).alias("slots")).withColumnsRenamed({"id": id_column, "item": item_column})
 
 
