@@ -1,6 +1,9 @@
 """The streaming consumer on segment files the tests write one after another."""
 
+import glob
 import posixpath
+import threading
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -26,7 +29,7 @@ def _segments(spark, folder, segments):
 def _consumer(spark, source, work, history=None, topics=("t",), sink=None):
     store = CommitStore(spark, posixpath.join(work, "commits"), base=history)
     sink = sink or LinesTableSink(posixpath.join(work, "lines"))
-    return ResumableConsumer(spark, source, store, G, list(topics), sink, work)
+    return ResumableConsumer(spark, source, store, G, list(topics), sink, work, max_files_per_trigger=1)
 
 
 def _three_segments():
@@ -140,7 +143,7 @@ def test_processing_time_batches_until_caught_up(spark):
     source = _segments(spark, posixpath.join(work, "log"), _three_segments()[:2])
     store = CommitStore(spark, posixpath.join(work, "commits"))
     c = ResumableConsumer(spark, source, store, G, ["t"], LinesTableSink(posixpath.join(work, "lines")), work,
-                          batch_seconds=1)
+                          batch_seconds=1, max_files_per_trigger=1)
     report = c.run(available_now=False)
     assert report.outcome == "finished" and report.batches == 2
     assert sorted(_deliveries(spark, work)) == [("t", 0, o) for o in (10, 11, 12, 15)] + [("t", 1, 5), ("t", 1, 6)]
@@ -161,3 +164,35 @@ def test_stream_factory_source_with_broker_bounds(spark):
     assert len(_deliveries(spark, work)) == 8
     pos = {r.partition_id: r.next_offset for r in store.positions(G).collect()}
     assert pos == {0: 18, 1: 7, 3: 0}
+
+
+def test_runs_until_stopped_and_reads_files_that_arrive_later(spark):
+    work = work_path(spark, "consumer-stop")
+    source = _segments(spark, posixpath.join(work, "log"), _three_segments()[:1])
+    store = CommitStore(spark, posixpath.join(work, "commits"))
+    c = ResumableConsumer(spark, source, store, G, ["t"], LinesTableSink(posixpath.join(work, "lines")), work, batch_seconds=1)
+    reports = []
+    run = threading.Thread(target=lambda: reports.append(c.run(available_now=False, until_caught_up=False)))
+    run.start()
+
+    def wait_for_batches(n):
+        end = time.monotonic() + 90
+        while store.positions(G).count() == 0 or len(glob.glob(posixpath.join(work, "batch_ranges", "*", "*", "_SUCCESS"))) < n:
+            assert time.monotonic() < end and run.is_alive()
+            time.sleep(0.5)
+
+    wait_for_batches(1)
+    log_df(spark, _three_segments()[1]).coalesce(1).write.parquet(posixpath.join(work, "log", "seg-later"))
+    wait_for_batches(2)
+    c.stop()
+    run.join(60)
+    assert [r.outcome for r in reports] == ["stopped"] and reports[0].batches == 2
+    assert c.run().outcome == "finished"
+    assert set(_deliveries(spark, work).values()) == {1}
+
+
+def test_timeout_is_reported(spark):
+    work = work_path(spark, "consumer-timeout")
+    source = _segments(spark, posixpath.join(work, "log"), _three_segments())
+    c = _consumer(spark, source, work)
+    assert c.run(available_now=False, until_caught_up=False, timeout_seconds=1).outcome == "timed_out"

@@ -43,6 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--config-id", type=int)
     p.add_argument("--source", help="segment files read as a stream (streaming jobs)")
     p.add_argument("--out", help="folder for what the job writes (commits, lines, ...)")
+    p.add_argument("--max-files-per-trigger", type=int, help="most segment files in a micro-batch (streaming jobs; no limit by default)")
+    p.add_argument("--until-stopped", action="store_true", default=None, help="keep consuming until SIGTERM or SIGINT (resume_consume)")
     p.add_argument("--result", help="write the job's result here as Parquet instead of printing it")
     p.add_argument("--rows", type=int, default=100, help="rows to print")
     p.add_argument("--master")
@@ -58,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["scope"] = Scope(a.namespace, a.root_path, a.group_id)
     if a.topics is not None:
         kwargs["topics"] = parse_topics(a.topics)
-    for name in ("config_id", "source", "out"):
+    for name in ("config_id", "source", "out", "max_files_per_trigger", "until_stopped"):
         if getattr(a, name) is not None:
             kwargs[name] = getattr(a, name)
     unknown = [k for k in kwargs if k not in accepted]

@@ -127,13 +127,19 @@ def approx_backlog_records(
     contribute their record counts, and only the one segment that straddles
     the start is read, for its records at or past the start.  Segments are
     immutable, so a kept summary makes the estimate cost one pass over the
-    straddling segments.  With a summary of the current log it is exact.
+    straddling segments.  Segments missing from the summary are added from the log.
     """
     from tidemark.operators.audits import segment_ranges
 
-    seg = segment_counts if segment_counts is not None else segment_ranges(log)
+    columns = [*KEY, "segment_base", "first_offset", "until_offset", "record_count"]
+    if segment_counts is None:
+        seg = segment_ranges(log).select(*columns)
+    else:
+        # Segments written since the summary was made are counted from the log.
+        later = log.join(segment_counts.select(*KEY, "segment_base"), [*KEY, "segment_base"], "left_anti")
+        seg = segment_counts.select(*columns).union(segment_ranges(later).select(*columns))
     starts = scoped_stored_on_live(commits, log_bounds(log)).select(*SCOPE, *KEY, "start_offset")
-    j = starts.join(seg.select(*KEY, "segment_base", "first_offset", "until_offset", "record_count"), KEY)
+    j = starts.join(seg, KEY)
     whole = (
         j.where(F.col("first_offset") >= F.col("start_offset"))
         .groupBy(*SCOPE)

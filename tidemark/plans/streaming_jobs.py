@@ -8,6 +8,7 @@ folder's commit table and are appended under ``out``.
 from __future__ import annotations
 
 import posixpath
+import signal
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from tidemark.session import work_path
 from tidemark.sources.tables import Tables
 from tidemark.streaming.batches import run_micro_batches
 from tidemark.streaming.consumer import ResumableConsumer, RunReport
-from tidemark.streaming.sinks import LinesTableSink, RawRecordsSink
+from tidemark.streaming.sinks import LINES_SCHEMA, RECORDS_SCHEMA, LinesTableSink, RawRecordsSink
 
 
 def _consumer(spark: SparkSession, t: Tables, scope: Scope, topics: Sequence[str], out: str,
@@ -39,6 +40,15 @@ def _consumer(spark: SparkSession, t: Tables, scope: Scope, topics: Sequence[str
     )
 
 
+def _written(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """A run's output table; empty if there was nothing to read."""
+    path = posixpath.join(out, name)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], LINES_SCHEMA if name == "lines" else RECORDS_SCHEMA)
+
+
 def _checked(report: RunReport, *expected: str) -> RunReport:
     if report.outcome not in expected:
         raise RuntimeError(f"consumer run {report.run_id} ended {report.outcome}: {report.error}")
@@ -46,28 +56,35 @@ def _checked(report: RunReport, *expected: str) -> RunReport:
 
 
 def resume_consume(spark: SparkSession, tables_dir: str, config_id: int = STREAMING_CONFIG_ID,
-                   source: str | None = None, out: str | None = None, bounded: bool = False) -> DataFrame:
+                   source: str | None = None, out: str | None = None, max_files_per_trigger: int | None = None, bounded: bool = False,
+                   until_stopped: bool = False) -> DataFrame:
     """Streams one configured app from its resolved starts to the end of the source
     in processing-time micro-batches of the config's ``batch_seconds``, printing
     every record and committing after each batch; returns the printed
     ``(topic, message)`` pairs.  ``bounded`` runs the same batches back to back
-    (``availableNow``) instead of on the clock."""
+    (``availableNow``) instead of on the clock.  ``until_stopped`` keeps reading files
+    that arrive later and ends after the current batch's commit on SIGTERM or SIGINT."""
     t = Tables(spark, tables_dir)
     scope, topics, _ = config_settings(t, config_id, validate=True)
     seconds = config_batch_seconds(t, config_id)
     out = out or work_path(spark, "resume_consume")
-    c = _consumer(spark, t, scope, topics, out, source, batch_seconds=seconds)
-    _checked(c.run(available_now=bounded), "finished")
-    return spark.read.parquet(posixpath.join(out, "lines")).select("topic", "message")
+    c = _consumer(spark, t, scope, topics, out, source, max_files_per_trigger=max_files_per_trigger, batch_seconds=seconds)
+    if until_stopped:
+        for name in (signal.SIGTERM, signal.SIGINT):
+            signal.signal(name, lambda *_: c.stop())
+        _checked(c.run(available_now=False, until_caught_up=False), "stopped")
+    else:
+        _checked(c.run(available_now=bounded), "finished")
+    return _written(spark, out, "lines").select("topic", "message")
 
 
 def consumed_positions_after_run(spark: SparkSession, tables_dir: str, config_id: int = STREAMING_CONFIG_ID,
-                                 source: str | None = None, out: str | None = None) -> DataFrame:
+                                 source: str | None = None, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The group's saved positions after streaming the source to its end."""
     t = Tables(spark, tables_dir)
     scope, topics, _ = config_settings(t, config_id, validate=True)
     out = out or work_path(spark, "consumed_positions_after_run")
-    c = _consumer(spark, t, scope, topics, out, source)
+    c = _consumer(spark, t, scope, topics, out, source, max_files_per_trigger=max_files_per_trigger)
     _checked(c.run(), "finished")
     return c.store.positions(scope).select(*KEY, "next_offset")
 
@@ -75,7 +92,7 @@ def consumed_positions_after_run(spark: SparkSession, tables_dir: str, config_id
 def run_summary(spark: SparkSession, out: str, run_ids: Sequence[str]) -> DataFrame:
     """Per run (numbered 1, 2, ... in ``run_ids`` order) and partition: records
     printed and the first and last offset, from the lines table under ``out``."""
-    lines = spark.read.parquet(posixpath.join(out, "lines"))
+    lines = _written(spark, out, "lines")
     run_no = F.lit(None).cast("int")
     for i, rid in reversed(list(enumerate(run_ids, start=1))):
         run_no = F.when(F.col("run_id") == F.lit(rid), F.lit(i)).otherwise(run_no)
@@ -87,67 +104,67 @@ def run_summary(spark: SparkSession, out: str, run_ids: Sequence[str]) -> DataFr
 
 
 def _deliveries(spark: SparkSession, out: str) -> DataFrame:
-    lines = spark.read.parquet(posixpath.join(out, "lines"))
+    lines = _written(spark, out, "lines")
     return lines.groupBy(*COORD).agg(F.count(F.lit(1)).cast("int").alias("deliveries"))
 
 
 def resume_after_stop(spark: SparkSession, tables_dir: str, config_id: int = STREAMING_CONFIG_ID,
-                      source: str | None = None, out: str | None = None, stop_after_batches: int = 2) -> DataFrame:
+                      source: str | None = None, out: str | None = None, max_files_per_trigger: int | None = None, stop_after_batches: int = 2) -> DataFrame:
     """Stops a run cleanly after a committed batch, restarts from the commit table,
     and counts how often each record was printed over both runs."""
     t = Tables(spark, tables_dir)
     scope, topics, _ = config_settings(t, config_id, validate=True)
     out = out or work_path(spark, "resume_after_stop")
-    c = _consumer(spark, t, scope, topics, out, source)
+    c = _consumer(spark, t, scope, topics, out, source, max_files_per_trigger=max_files_per_trigger)
     _checked(c.run(stop_after_batches=stop_after_batches), "stopped", "finished")
     _checked(c.run(), "finished")
     return _deliveries(spark, out)
 
 
 def resume_after_failure(spark: SparkSession, tables_dir: str, config_id: int = STREAMING_CONFIG_ID,
-                         source: str | None = None, out: str | None = None, fail_in_batch: int = 1) -> DataFrame:
+                         source: str | None = None, out: str | None = None, max_files_per_trigger: int | None = None, fail_in_batch: int = 1) -> DataFrame:
     """Fails one batch between its output and its commit, restarts from the commit
     table, and counts how often each record was printed over both runs."""
     t = Tables(spark, tables_dir)
     scope, topics, _ = config_settings(t, config_id, validate=True)
     out = out or work_path(spark, "resume_after_failure")
-    c = _consumer(spark, t, scope, topics, out, source)
-    _checked(c.run(fail_in_batch=fail_in_batch), "failed", "finished")
+    c = _consumer(spark, t, scope, topics, out, source, max_files_per_trigger=max_files_per_trigger)
+    _checked(c.run(fail_in_batch=fail_in_batch), "failed")
     _checked(c.run(), "finished")
     return _deliveries(spark, out)
 
 
 def stream_from_offsets(spark: SparkSession, tables_dir: str, scope: Scope = CLICK_ETL,
                         topics: Sequence[str] = CLICK_ETL_TOPICS, source: str | None = None,
-                        out: str | None = None) -> DataFrame:
+                        out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams several topics, each live partition from its own start, bytes undecoded."""
     t = Tables(spark, tables_dir)
     out = out or work_path(spark, "stream_from_offsets")
-    c = _consumer(spark, t, scope, topics, out, source, raw=True)
+    c = _consumer(spark, t, scope, topics, out, source, max_files_per_trigger=max_files_per_trigger, raw=True)
     _checked(c.run(), "finished")
-    return spark.read.parquet(posixpath.join(out, "records")).select(*COORD, "record_key", "record_value")
+    return _written(spark, out, "records").select(*COORD, "record_key", "record_value")
 
 
 def stream_batch_ranges(spark: SparkSession, tables_dir: str, scope: Scope = CLICK_ETL,
                         topics: Sequence[str] = CLICK_ETL_TOPICS, source: str | None = None,
-                        out: str | None = None) -> DataFrame:
+                        out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per micro-batch, each partition's ``[from, until)`` and record count as logged
     before the batch's commit."""
     t = Tables(spark, tables_dir)
     out = out or work_path(spark, "stream_batch_ranges")
-    c = _consumer(spark, t, scope, topics, out, source)
+    c = _consumer(spark, t, scope, topics, out, source, max_files_per_trigger=max_files_per_trigger)
     _checked(c.run(), "finished")
     return c.batch_ranges().select("batch_id", *KEY, "from_offset", "until_offset", "record_count")
 
 
 def stream_lag_per_batch(spark: SparkSession, tables_dir: str, scope: Scope = CLICK_ETL,
                          topics: Sequence[str] = CLICK_ETL_TOPICS, source: str | None = None,
-                         out: str | None = None) -> DataFrame:
+                         out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per micro-batch and partition, the lag left after the batch's commit: how far
     its committed position trails the log end known when the run started."""
     t = Tables(spark, tables_dir)
     out = out or work_path(spark, "stream_lag_per_batch")
-    c = _consumer(spark, t, scope, topics, out, source)
+    c = _consumer(spark, t, scope, topics, out, source, max_files_per_trigger=max_files_per_trigger)
     starts = c.resolve()
     _checked(c.run(starts), "finished")
     return c.batch_ranges().join(starts.select(*KEY, "latest_offset"), KEY).select(
@@ -156,8 +173,8 @@ def stream_lag_per_batch(spark: SparkSession, tables_dir: str, scope: Scope = CL
     )
 
 
-def micro_batches(spark: SparkSession, tables_dir: str, source: str | None = None, out: str | None = None,
-                  batch_seconds: int = 5, max_files_per_trigger: int | None = 1) -> DataFrame:
+def micro_batches(spark: SparkSession, tables_dir: str, source: str | None = None, out: str | None = None, max_files_per_trigger: int | None = None,
+                  batch_seconds: int = 5) -> DataFrame:
     """Runs a per-batch action on 5-second processing-time batches of the log stream
     until it has caught up: each batch's records, partitions and offset span per
     topic are appended to a table, which is returned."""

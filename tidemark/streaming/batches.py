@@ -24,7 +24,8 @@ def run_micro_batches(
     ``action(batch, batch_id)`` per batch.
 
     With ``until_caught_up`` the query stops once everything the source held is
-    processed; otherwise it runs for ``timeout_seconds``.  Returns the number of
+    processed; otherwise it runs for ``timeout_seconds``, or until the query is stopped
+    if that is not given.  Returns the number of
     batches that ran.
     """
     query = (
@@ -38,7 +39,7 @@ def run_micro_batches(
         if until_caught_up:
             query.processAllAvailable()
         else:
-            query.awaitTermination(timeout_seconds or batch_seconds)
+            query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
         progress = query.recentProgress
     finally:
         query.stop()

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+import threading
 import time
 import uuid
 from collections.abc import Callable, Sequence
@@ -29,6 +30,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import StreamingQueryException
 
 from tidemark.operators.bounds import log_bounds
@@ -59,7 +61,7 @@ class _StopAfterCommit(RuntimeError):
 class RunReport:
     run_id: str
     batches: int
-    outcome: str  # "finished", "stopped" or "failed"
+    outcome: str  # "finished", "stopped", "timed_out" or "failed"
     error: str | None = None
 
 
@@ -87,7 +89,7 @@ class ResumableConsumer:
         work: str,
         *,
         batch_seconds: int = 5,
-        max_files_per_trigger: int | None = 1,
+        max_files_per_trigger: int | None = None,
         bounds: DataFrame | None = None,
         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
         cache_batches: bool = False,
@@ -107,6 +109,14 @@ class ResumableConsumer:
         self.max_broadcast_rows = max_broadcast_rows
         self.cache_batches = cache_batches
         self.batch_log = posixpath.join(work, "batch_ranges")
+        self._stopping = threading.Event()
+        self._batch = threading.Lock()
+
+    def stop(self) -> None:
+        """Ask a running :meth:`run` to end after the current batch's commit.
+
+        Safe to call from another thread or a signal handler."""
+        self._stopping.set()
 
     # -- start positions ---------------------------------------------------
 
@@ -145,12 +155,15 @@ class ResumableConsumer:
 
         ``available_now`` processes what the source holds at start in rate-limited
         batches and stops; otherwise batches fire every ``batch_seconds``, until
-        the stream has caught up with its source (``until_caught_up``) or for
-        ``timeout_seconds``.  ``stop_after_batches`` ends the run cleanly after
+        the stream has caught up with its source (``until_caught_up``) or until
+        :meth:`stop` is called.  A run that is still going after ``timeout_seconds``
+        ends after its current batch and reports ``timed_out``.  ``stop_after_batches`` ends the run cleanly after
         that many committed batches; ``fail_in_batch`` raises between that batch's
         output and its commit.
         """
         run_id = "r" + uuid.uuid4().hex[:12]
+        self._stopping.clear()
+        closed = threading.Event()
         starts = starts if starts is not None else self.resolve()
         log.info("run %s of %s on %s: resolved starts, committing them", run_id, self.scope, self.topics)
         n_starts, low = starts.agg(F.count(F.lit(1)), F.min("start_offset")).first()
@@ -162,9 +175,10 @@ class ResumableConsumer:
         state = {"positions": positions, "batches": 0, "partitions": n_starts}
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            if stop_after_batches is not None and state["batches"] >= stop_after_batches:
-                raise _StopAfterCommit(f"stopped after {state['batches']} batches")
-            self._process(batch, run_id, batch_id, state, fail_in_batch)
+            with self._batch:
+                if closed.is_set() or (stop_after_batches is not None and state["batches"] >= stop_after_batches):
+                    raise _StopAfterCommit(f"stopped after {state['batches']} batches")
+                self._process(batch, run_id, batch_id, state, fail_in_batch)
 
         if callable(self.source):
             raw = self.source(starts)
@@ -192,12 +206,10 @@ class ResumableConsumer:
         )
         query = writer.start()
         try:
-            if available_now:
-                query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
-            elif until_caught_up:
-                query.processAllAvailable()
-            else:
-                query.awaitTermination(timeout_seconds or self.batch_seconds)
+            outcome = self._wait(query, timeout_seconds, until_caught_up and not available_now)
+            if outcome != "finished":
+                with self._batch:  # held from a batch's start to its commit
+                    closed.set()
         except StreamingQueryException as e:
             text = str(e)
             if "_StopAfterCommit" in text:
@@ -208,7 +220,30 @@ class ResumableConsumer:
         finally:
             if query.isActive:
                 query.stop()
-        return RunReport(run_id, state["batches"], "finished")
+        return RunReport(run_id, state["batches"], outcome)
+
+    def _wait(self, query: StreamingQuery, timeout_seconds: float | None, until_caught_up: bool) -> str:
+        """Wait for the query's end, a stop request, the timeout or, if asked for, until all is read."""
+        end = None if timeout_seconds is None else time.monotonic() + timeout_seconds
+        caught_up = threading.Event()
+        if until_caught_up:
+
+            def watch() -> None:
+                try:
+                    query.processAllAvailable()
+                except Exception:  # the query's own error is raised by awaitTermination below
+                    return
+                caught_up.set()
+
+            threading.Thread(target=watch, daemon=True).start()
+        while not query.awaitTermination(0.2):
+            if caught_up.is_set():
+                return "finished"
+            if self._stopping.is_set():
+                return "stopped"
+            if end is not None and time.monotonic() >= end:
+                return "timed_out"
+        return "finished"
 
     def _process(self, batch: DataFrame, run_id: str, batch_id: int, state: dict,
                  fail_in_batch: int | None) -> None:

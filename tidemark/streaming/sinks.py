@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import printed_line, utf8_text
 from tidemark.schemas import COORD
 
+_PLACE = "run_id string, batch_id long, topic string, partition_id int, log_offset long"
+LINES_SCHEMA = f"{_PLACE}, message string, line string"
+RECORDS_SCHEMA = f"{_PLACE}, record_key binary, record_value binary"
+
 
 class LinesTableSink:
     """Prints each record as its ``(topic,message)`` line into a Parquet table,
