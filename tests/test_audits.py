@@ -1,7 +1,11 @@
 """Audits on small logs built by the tests, with gaps, copies and overlaps."""
 
+import os
+
 from tests.helpers import log_df
 from tidemark.operators.audits import duplicate_coordinates, offset_gaps, segment_overlaps
+from tidemark.schemas import COORD
+from tidemark.sources.tables import Tables
 
 
 def test_segment_overlaps(spark):
@@ -10,9 +14,16 @@ def test_segment_overlaps(spark):
     rows += [("t", 0, o, None, None, 20) for o in range(20, 30)]
     rows += [("t", 0, o, None, None, 30) for o in range(30, 40)]
     rows += [("t", 1, o, None, None, 0) for o in range(0, 5)]
-    got = [(r.segment_base, r.first_offset, r.previous_segment_base, r.covered_until, r.overlap)
-           for r in segment_overlaps(log_df(spark, rows)).collect()]
-    assert got == [(20, 20, 10, 25, 5)]
+    rows += [("t", 1, 3, None, None, 0)] * 2  # the same record three times in one segment
+    got = {tuple(r) for r in segment_overlaps(log_df(spark, rows)).collect()}
+    assert got == {("t", 0, 20, 20, 25, 5, 5), ("t", 1, 0, 3, 4, 1, 2)}
+
+
+def test_segment_overlaps_finds_the_copies_of_a_log(spark, data_dir):
+    log = Tables(spark, os.path.join(data_dir, "sf0.01")).log
+    surplus = log.count() - log.select(*COORD).distinct().count()
+    assert surplus > 0
+    assert sum(r.surplus_rows for r in segment_overlaps(log).collect()) == surplus
 
 
 def test_gaps_and_copies(spark):

@@ -1,5 +1,6 @@
 """The streaming consumer on segment files the tests write one after another."""
 
+import datetime as dt
 import glob
 import posixpath
 import threading
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import commits_df, log_df
 from tidemark.operators.commits import CommitStore
-from tidemark.schemas import COORD, Scope
+from tidemark.operators.positions import polled_bounds
+from tidemark.plans import streaming_jobs
+from tidemark.schemas import COORD, PARTITION_META_SCHEMA, Scope
 from tidemark.session import work_path
 from tidemark.streaming.consumer import ResumableConsumer
 from tidemark.streaming.sinks import LinesTableSink, TextLinesSink
@@ -65,7 +68,13 @@ def test_failure_between_output_and_commit_repeats_only_that_batch(spark):
     work = work_path(spark, "consumer-fail")
     source = _segments(spark, posixpath.join(work, "log"), _three_segments())
     c = _consumer(spark, source, work)
-    assert c.run(fail_in_batch=1).outcome == "failed"
+
+    def fail(committed):
+        if committed == 1:
+            raise RuntimeError("made up for this test")
+
+    with pytest.raises(StreamingQueryException, match="made up for this test"):
+        c.run(before_commit=fail)
     assert c.run().outcome == "finished"
     d = _deliveries(spark, work)
     assert {k for k, v in d.items() if v == 2} == {("t", 0, 12), ("t", 0, 15)}
@@ -196,3 +205,30 @@ def test_timeout_is_reported(spark):
     source = _segments(spark, posixpath.join(work, "log"), _three_segments())
     c = _consumer(spark, source, work)
     assert c.run(available_now=False, until_caught_up=False, timeout_seconds=1).outcome == "timed_out"
+
+
+def test_a_known_topic_without_records_does_not_stop_the_others(spark):
+    work = work_path(spark, "consumer-empty-topic")
+    source = _segments(spark, posixpath.join(work, "log"), _three_segments())
+    known = spark.createDataFrame([("t",), ("empty",)], "topic string")
+    store = CommitStore(spark, posixpath.join(work, "commits"))
+    c = ResumableConsumer(spark, source, store, G, ["t", "empty"], LinesTableSink(posixpath.join(work, "lines")), work, known_topics=known)
+    assert c.run().outcome == "finished"
+    assert len(_deliveries(spark, work)) == 8
+
+
+def test_two_runs_on_one_folder_deliver_each_record_once(spark, data_dir):
+    out = work_path(spark, "two-runs")
+    folder = posixpath.join(data_dir, "sf0.001")
+    assert streaming_jobs.resume_consume(spark, folder, out, bounded=True).count() > 0
+    assert streaming_jobs.resume_consume(spark, folder, out, bounded=True).count() == 0
+    assert set(_deliveries(spark, out).values()) == {1}
+
+
+def test_an_old_poll_does_not_move_a_group_back(spark):
+    at = lambda minute: dt.datetime(2026, 11, 2, 0, minute)
+    meta = spark.createDataFrame([("t", p, at(5), 1, [1], [1], 0, 50) for p in (0, 1, 2)], PARTITION_META_SCHEMA)
+    # Commit 9 is written after the poll, commit 3 before it.
+    commits = commits_df(spark, [(9, "app", "/offsets", "g1", "t", 0, 70), (3, "app", "/offsets", "g1", "t", 1, 70)])
+    got = {r.partition_id: r.latest_offset for r in polled_bounds(meta, commits, G).collect()}
+    assert got == {0: 70, 1: 50, 2: 50}

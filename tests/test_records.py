@@ -6,7 +6,9 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from tidemark.operators.records import dedupe_log
 from tidemark.plans import jobs
+from tidemark.session import work_path
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -119,3 +121,18 @@ def test_backlog_estimate_from_a_kept_summary(spark, folder):
     fresh = {(r.namespace, r.root_path, r.group_id): r.backlog_estimate
              for r in jobs.approx_backlog_records(spark, folder).collect()}
     assert kept == fresh and kept
+
+
+@pytest.mark.parametrize("limit", [1_000_000, 7])
+def test_copies_go_without_shuffling_payloads(spark, folder, records, limit):
+    log = jobs.Tables(spark, folder).log
+    # Several folders, so that the files can fall into several groups.
+    path = work_path(spark, "log-files")
+    log.repartition(6).write.parquet(path)
+    clean = dedupe_log(spark.read.parquet(path), max_broadcast_rows=limit)
+    got = [(r.topic, r.partition_id, r.log_offset) for r in clean.select("topic", "partition_id", "log_offset").collect()]
+    assert len(got) == len(set(got)) and set(got) == set(records)
+    if limit > 7:
+        plan = clean._jdf.queryExecution().executedPlan().toString()
+        assert len([x for x in plan.split("\n") if "FileScan" in x and "record_value" in x]) == 1
+        assert not [x for x in plan.split("\n") if "Exchange" in x and ("record_value" in x or "hashpartitioning" in x)]

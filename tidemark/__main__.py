@@ -2,11 +2,12 @@
 
     python -m tidemark offset_report /data/export --namespace stream-core \\
         --root-path /kc/offsets --group-id click-etl --topics clickstream,orders.v1
-    python -m tidemark consume_catch_up /data/export --config-id 103
+    python -m tidemark resume_consume /data/export --config-id 102 --out /data/click-etl
     python -m tidemark consumer_lag /data/export --result /data/reports/lag
 
 Without ``--result`` the job's rows are printed; with it they are written as
-Parquet.  ``spark.checkpoint.dir`` must name a shared folder on a cluster.
+Parquet.  Jobs that consume need ``--out``: the next run with the same folder goes on
+where this one ended.  ``spark.checkpoint.dir`` must name a shared folder on a cluster.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from tidemark.schemas import Scope
 from tidemark.session import build_session
 
 
+# Jobs that commit what they consumed; without a lasting folder a restart would repeat it.
+CONSUMING = {"consume_catch_up", "batch_count", "commit_offsets", "commit_start_positions"}
+
+
 def available_jobs() -> dict:
     out = {}
     for module in (jobs, streaming_jobs):
@@ -45,6 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--out", help="folder for what the job writes (commits, lines, ...)")
     p.add_argument("--max-files-per-trigger", type=int, help="most segment files in a micro-batch (streaming jobs; no limit by default)")
     p.add_argument("--until-stopped", action="store_true", default=None, help="keep consuming until SIGTERM or SIGINT (resume_consume)")
+    p.add_argument("--source-option", action="append", default=[], help="extra Kafka source setting key=value (consume_from_brokers)")
     p.add_argument("--result", help="write the job's result here as Parquet instead of printing it")
     p.add_argument("--rows", type=int, default=100, help="rows to print")
     p.add_argument("--master")
@@ -63,6 +69,10 @@ def main(argv: list[str] | None = None) -> int:
     for name in ("config_id", "source", "out", "max_files_per_trigger", "until_stopped"):
         if getattr(a, name) is not None:
             kwargs[name] = getattr(a, name)
+    if a.source_option:
+        kwargs["source_options"] = dict(item.split("=", 1) for item in a.source_option)
+    if "out" not in kwargs and (a.job in CONSUMING or "out" in accepted and accepted["out"].default is inspect.Parameter.empty):
+        p.error(f"{a.job} needs --out, the folder that holds the group's progress")
     unknown = [k for k in kwargs if k not in accepted]
     if unknown:
         p.error(f"{a.job} takes no {', '.join(unknown)}")

@@ -33,7 +33,7 @@ def duplicate_coordinates(log: DataFrame) -> DataFrame:
 def offset_gaps(log: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Maximal runs of absent offsets between a partition's first and last offset:
     ``gap_from`` (first absent), ``gap_until`` (next present), ``missing``."""
-    prev = with_previous(distinct_coordinates(log), KEY, "log_offset", block_size=block_size)
+    prev = with_previous(snapshot(distinct_coordinates(log), "offsets"), KEY, "log_offset", block_size=block_size)
     return prev.where(F.col("log_offset") - F.col("prev_log_offset") > 1).select(
         *KEY,
         (F.col("prev_log_offset") + 1).alias("gap_from"),
@@ -58,30 +58,16 @@ def segment_ranges(log: DataFrame) -> DataFrame:
 
 
 def segment_overlaps(log: DataFrame) -> DataFrame:
-    """Segments whose offset range starts before the previous segment of the same
-    partition ends (by ``first_offset``): overlapping exports, which repeat
-    records and break offset-ordered reading of segment files.
-
-    Works on the per-segment summary, one row per segment, so the window per
-    partition holds segments, not records.
-    """
-    seg = log.groupBy(*KEY, "segment_base").agg(
-        F.min("log_offset").alias("first_offset"), (F.max("log_offset") + 1).alias("until_offset")
-    )
-    w = Window.partitionBy(*KEY).orderBy("first_offset", "segment_base")
-    prev = seg.select(
-        "*",
-        F.lag("segment_base").over(w).alias("previous_segment_base"),
-        F.max("until_offset").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("covered_until"),
-    )
-    return prev.where(F.col("first_offset") < F.col("covered_until")).select(
-        *KEY,
-        "segment_base",
-        "first_offset",
-        "until_offset",
-        "previous_segment_base",
-        "covered_until",
-        (F.least("covered_until", "until_offset") - F.col("first_offset")).alias("overlap"),
+    """Segments with records that were exported more than once: where the repeated
+    stretch begins (``first_offset``) and ends (``until_offset``), how many ``records``
+    it repeats and how many ``surplus_rows`` that adds to the log.  A record in
+    several segments counts for the newest."""
+    copied = log.groupBy(*COORD).agg(F.count(F.lit(1)).alias("n"), F.max("segment_base").alias("segment_base")).where("n > 1")
+    return copied.groupBy(*KEY, "segment_base").agg(
+        F.min("log_offset").alias("first_offset"),
+        (F.max("log_offset") + 1).alias("until_offset"),
+        F.count(F.lit(1)).alias("records"),
+        F.sum(F.col("n") - 1).alias("surplus_rows"),
     )
 
 

@@ -97,8 +97,8 @@ def backlog_record_counts(log: DataFrame, commits: DataFrame, block_size: int =
     ``records = total(partition) - below(start)`` from prefix counts over the
     partition's distinct offsets.
     """
-    offsets = distinct_coordinates(log)
-    # Bounds from the same distinct offsets: the plan scans the log once.
+    # Written once, as bounds, totals and prefix counts all need them.
+    offsets = snapshot(distinct_coordinates(log), "offsets")
     starts = scoped_stored_on_live(commits, log_bounds(offsets))
     totals = offsets.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_total"))
     ranks = count_below(
@@ -138,7 +138,9 @@ def approx_backlog_records(
         # Segments written since the summary was made are counted from the log.
         later = log.join(segment_counts.select(*KEY, "segment_base"), [*KEY, "segment_base"], "left_anti")
         seg = segment_counts.select(*columns).union(segment_ranges(later).select(*columns))
-    starts = scoped_stored_on_live(commits, log_bounds(log)).select(*SCOPE, *KEY, "start_offset")
+    seg = snapshot(seg, "segments")
+    bounds = seg.groupBy(*KEY).agg(F.min("first_offset").alias("earliest_offset"), F.max("until_offset").alias("latest_offset"))
+    starts = scoped_stored_on_live(commits, bounds).select(*SCOPE, *KEY, "start_offset")
     j = starts.join(seg, KEY)
     whole = (
         j.where(F.col("first_offset") >= F.col("start_offset"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.offsets import ORPHAN, clamp_start, clamp_status
+from tidemark.operators.bounds import broker_bounds
 from tidemark.schemas import KEY, SCOPE, STORE_KEY, Scope
 
 
@@ -106,3 +107,31 @@ def scoped_stored_on_live(commits: DataFrame, bounds: DataFrame) -> DataFrame:
         clamp_start("stored_offset", "earliest_offset", "latest_offset").alias("start_offset"),
         clamp_status("stored_offset", "earliest_offset", "latest_offset").alias("status"),
     )
+
+
+def check_topics(starts: DataFrame, topics: Sequence[str], known: DataFrame | None = None) -> None:
+    """Raise if a subscribed topic has neither a start nor a row in ``known``.
+
+    A consumer can't be assigned a topic that doesn't exist.  One that the brokers know
+    (``known``, with a column ``topic``) may be empty, and the others are read.
+    """
+    found = starts.select("topic")
+    if known is not None:
+        found = found.union(known.select("topic").where(F.col("topic").isin(list(topics))))
+    found = {r.topic for r in found.distinct().collect()}
+    missing = [t for t in topics if t not in found]
+    if missing:
+        raise LookupError(f"no partition of subscribed topics {missing}")
+
+
+def polled_bounds(partition_meta: DataFrame, commits: DataFrame, scope: Scope) -> DataFrame:
+    """The brokers' newest bounds, for resuming ``scope`` without reading the log.
+
+    A position saved after the last poll shows that the log has grown since; the end is
+    then at least that position, so an old poll doesn't move a group back.
+    """
+    saved = stored_positions(commits.where(scope.predicate())).select(*KEY, F.col("next_offset").alias("_saved"), F.col("committed_at").alias("_at"))
+    end = F.when(F.col("_at") > F.col("snapshot_at"), F.greatest("log_end_offset", "_saved")).otherwise(F.col("log_end_offset"))
+    return broker_bounds(partition_meta).join(saved, KEY, "left").select(
+        *KEY, F.col("log_start_offset").alias("earliest_offset"), end.alias("latest_offset")
+    )

@@ -1,20 +1,24 @@
 """The record path: select topics, drop export copies, read ranges, decode, format.
 
-Records never shuffle on their way to the output except where copies must
-be collapsed, and then only hash-partitioned on the full coordinate
-``(topic, partition_id, log_offset)``, which spreads even a hot partition
-evenly.  Range and position tables are broadcast after a size check.
+Payloads are read once and never shuffled on their way to the output: surplus
+copies are found from the key columns and then skipped by their place in the
+files.  Range and position tables are broadcast after a size check.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import printed_line, utf8_text
-from tidemark.operators.joins import DEFAULT_BROADCAST_ROWS, snapshot
+from tidemark.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, snapshot
 from tidemark.schemas import COORD, KEY
 
 
@@ -30,40 +34,47 @@ def select_topics(log: DataFrame, topics: Sequence[str]) -> DataFrame:
     return log.where(F.col("topic").isin(names))
 
 
-def dedupe_records(log: DataFrame) -> DataFrame:
-    """One row per log coordinate, by a full shuffle on the coordinate.
+def with_places(log: DataFrame) -> DataFrame:
+    """``log`` with ``_file`` and ``_row``, the place of each row in the files it is read from.
 
-    Use for bounded inputs (a micro-batch, a range read); whole logs go through
-    :func:`dedupe_log`, which shuffles only the copies.
+    Needed before a join, after which Spark no longer knows the places.  Rows that
+    don't come from files are written to some first.
     """
-    return log.dropDuplicates(COORD)
+    try:
+        return log.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    except AnalysisException:
+        return with_places(snapshot(log, "log"))
 
 
-def duplicated_coordinates(log: DataFrame) -> DataFrame:
-    """Coordinates held by more than one row, from the three key columns only
-    (a narrow aggregate with map-side combine)."""
-    return log.groupBy(*COORD).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+def surplus_copies(placed: DataFrame) -> DataFrame:
+    """``_file`` and ``_row`` of every row but one of each coordinate that has several.
+
+    Reads the key columns only; a coordinate with very many copies is counted
+    before it is shuffled.
+    """
+    rows = placed.select(*COORD, "_file", "_row", F.xxhash64("_file", "_row").alias("_id"))
+    copied = rows.groupBy(*COORD).agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_kept")).where("_n > 1")
+    return rows.join(snapshot(copied.drop("_n"), "copied"), COORD).where("_id <> _kept").select("_file", "_row")
 
 
 def dedupe_log(log: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """One row per log coordinate, shuffling payloads only for coordinates with copies.
+    """One row per log coordinate; payloads are read once and not shuffled.
 
-    Copies are identical rows, usually few.  Their coordinates are found from
-    the key columns alone and, when at most ``max_broadcast_rows``, broadcast:
-    rows without copies pass through unshuffled, and only rows with copies are
-    collapsed by a shuffle.  A larger set of copies falls back to one shuffle
-    of the whole log on the coordinate.
+    The places of surplus copies are broadcast to the scan, which skips them.  If there
+    are more than ``max_broadcast_rows``, the files are read in as many groups as it
+    takes, each with the places in its own files.
     """
-    dups = snapshot(duplicated_coordinates(log.select(*COORD)).select(*COORD), "duplicates")
-    n = dups.limit(max_broadcast_rows + 1).count()
-    if n == 0:
-        return log
-    if n > max_broadcast_rows:
-        return log.dropDuplicates(COORD)
-    marked = log.join(F.broadcast(dups.withColumn("_copied", F.lit(True))), COORD, "left")
-    single = marked.where(F.col("_copied").isNull()).drop("_copied")
-    copied = marked.where(F.col("_copied")).drop("_copied").dropDuplicates(COORD)
-    return single.unionByName(copied)
+    placed = log if "_file" in log.columns else with_places(log)
+    surplus = snapshot(surplus_copies(placed), "surplus")
+    groups = math.ceil(surplus.count() / max_broadcast_rows)
+    if groups == 0:
+        return placed.drop("_file", "_row")
+
+    def kept(group: int) -> DataFrame:
+        mine = F.pmod(F.xxhash64("_file"), F.lit(groups)) == group
+        return placed.where(mine).join(F.broadcast(surplus.where(mine)), ["_file", "_row"], "left_anti")
+
+    return reduce(DataFrame.unionByName, map(kept, range(groups))).drop("_file", "_row")
 
 
 def decode_records(log: DataFrame) -> DataFrame:
@@ -90,6 +101,24 @@ def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> Non
     lines.select("line").write.mode(mode).text(path)
 
 
+# Up to this many partitions a scan gets each one's own start, beyond it each topic's lowest.
+MOST_LITERAL_STARTS = 200
+
+
+def from_starts(starts: DataFrame, from_col: str) -> Column:
+    """A literal condition on the log that no record at or past its partition's start fails.
+
+    It reaches the Parquet scan, which then skips what lies before the starts.
+    """
+    exact = starts.limit(MOST_LITERAL_STARTS + 1).count() <= MOST_LITERAL_STARTS
+    keys = KEY if exact else ["topic"]
+    per_topic = defaultdict(list)
+    for r in starts.groupBy(*keys).agg(F.min(from_col).alias("low")).orderBy(*keys).collect():
+        reached = F.col("log_offset") >= r.low
+        per_topic[r.topic].append((F.col("partition_id") == r.partition_id) & reached if exact else reached)
+    return reduce(or_, [(F.col("topic") == t) & reduce(or_, c) for t, c in per_topic.items()], F.lit(False))
+
+
 def read_ranges(
     log: DataFrame,
     ranges: DataFrame,
@@ -99,22 +128,16 @@ def read_ranges(
 ) -> DataFrame:
     """Records of ``[from, until)`` per partition (``until_col=None`` reads to the end).
 
-    ``ranges`` holds one row per partition and should be a snapshot.  Its
-    smallest ``from`` is added as a literal bound so that Parquet row groups
-    wholly before every range are skipped; the range join itself is a
-    broadcast hash join on the partition key, so records are not shuffled.
+    ``ranges`` holds one row per partition and should be a snapshot.  Its starts
+    are added as literals, so that Parquet row groups before them are skipped; the
+    range join itself is a broadcast hash join on the partition key, so records are
+    not shuffled.
     """
     cols = [*KEY, from_col] + ([until_col] if until_col else [])
     r = ranges.select(*cols).withColumnRenamed(from_col, "_from")
     if until_col:
         r = r.withColumnRenamed(until_col, "_until")
-    # One small action over the range table: its size, lowest start and topics.
-    n, low, topics = r.agg(F.count(F.lit(1)), F.min("_from"), F.collect_set("topic")).first()
-    scoped = log.where(F.col("topic").isin(sorted(topics)))
-    if low is not None:
-        scoped = scoped.where(F.col("log_offset") >= F.lit(low))
     cond = F.col("log_offset") >= F.col("_from")
     if until_col:
         cond = cond & (F.col("log_offset") < F.col("_until"))
-    side = F.broadcast(r) if n <= max_broadcast_rows else r
-    return scoped.join(side, KEY).where(cond).drop("_from", "_until")
+    return log.where(from_starts(r, "_from")).join(bounded_broadcast(r, max_broadcast_rows), KEY).where(cond).drop("_from", "_until")

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tidemark.operators.bounds import log_bounds
 from tidemark.operators.commits import CommitStore
 from tidemark.operators.joins import snapshot
-from tidemark.operators.positions import resolve_starts
+from tidemark.operators.positions import check_topics, resolve_starts
 from tidemark.operators.ranges import batch_ranges
-from tidemark.operators.records import dedupe_log, dedupe_records, read_ranges, record_lines, select_topics, write_lines
+from tidemark.operators.records import dedupe_log, read_ranges, record_lines, select_topics, with_places, write_lines
 from tidemark.schemas import COORD, KEY, Scope
 
 
@@ -30,21 +30,17 @@ def subscribed_bounds(log: DataFrame, topics: Sequence[str]) -> DataFrame:
 
 
 def resolve(log: DataFrame, store: CommitStore, scope: Scope, topics: Sequence[str],
-            bounds: DataFrame | None = None) -> DataFrame:
+            bounds: DataFrame | None = None, known: DataFrame | None = None) -> DataFrame:
     """Start positions of ``scope`` on the live subscribed partitions, as a snapshot.
 
-    Raises when a subscribed topic has no live partition: the consumer cannot
-    assign it, so it must not start.
+    Raises when a subscribed topic is unknown (:func:`check_topics`).
     """
     if bounds is None:
         b = subscribed_bounds(log, topics)
     else:
         b = bounds.where(F.col("topic").isin(list(topics)))
     starts = snapshot(resolve_starts(b, store.positions(scope, topics)))
-    found = {r[0] for r in starts.select("topic").distinct().collect()}
-    missing = [t for t in topics if t not in found]
-    if missing:
-        raise LookupError(f"no live partition for subscribed topics {missing}")
+    check_topics(starts, topics, known)
     return starts
 
 
@@ -54,24 +50,9 @@ def plan_ranges(log: DataFrame, starts: DataFrame) -> DataFrame:
     return snapshot(batch_ranges(starts, offsets))
 
 
-# Up to this many records a batch is deduplicated by one plain shuffle.
-SMALL_BATCH_RECORDS = 5_000_000
-
-
-def read_batch(log: DataFrame, ranges: DataFrame, records: int | None = None,
-               rows: int | None = None) -> DataFrame:
-    """The batch's records, one per coordinate.
-
-    ``records`` and ``rows`` (the ranges' distinct and total counts, when known)
-    pick the cheapest dedupe: none when there are no copies, a plain shuffle for
-    a small batch, copies-only for a large backlog.
-    """
-    read = read_ranges(log, ranges)
-    if records is not None and rows == records:
-        return read
-    if records is not None and records <= SMALL_BATCH_RECORDS:
-        return dedupe_records(read)
-    return dedupe_log(read)
+def read_batch(log: DataFrame, ranges: DataFrame, has_copies: bool = True) -> DataFrame:
+    """The batch's records, one per coordinate."""
+    return dedupe_log(read_ranges(with_places(log), ranges)) if has_copies else read_ranges(log, ranges)
 
 
 @dataclass
@@ -83,19 +64,19 @@ class BatchRun:
 
 
 def consume_batch(log: DataFrame, store: CommitStore, scope: Scope, topics: Sequence[str],
-                  lines_path: str, bounds: DataFrame | None = None) -> BatchRun:
+                  lines_path: str, bounds: DataFrame | None = None, known: DataFrame | None = None) -> BatchRun:
     """One bounded batch from the resolved starts to the current end.
 
     Writes the ``(topic,message)`` lines (skipped when the batch is empty),
     then commits every range's ``until_offset``, idle partitions included.
     """
-    starts = resolve(log, store, scope, topics, bounds)
+    starts = resolve(log, store, scope, topics, bounds, known)
     ranges = plan_ranges(log, starts)
     total, rows, n = ranges.agg(
         F.coalesce(F.sum("record_count"), F.lit(0)), F.coalesce(F.sum("rows"), F.lit(0)), F.count(F.lit(1))
     ).first()
     if total > 0:
-        write_lines(record_lines(read_batch(log, ranges, total, rows)), lines_path, mode="append")
+        write_lines(record_lines(read_batch(log, ranges, rows > total)), lines_path, mode="append")
     commits = store.append_positions(scope, ranges, offset_col="until_offset", row_count=n)
     return BatchRun(starts, ranges, int(total), commits)
 

@@ -316,7 +316,7 @@ def emit_records(spark: SparkSession, tables_dir: str, topic: str = EMIT_TOPIC,
 
 
 def segment_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Segments overlapping an earlier segment of the same partition."""
+    """Segments that repeat records, with the repeated stretch and its surplus rows."""
     return audits.segment_overlaps(Tables(spark, tables_dir).log)
 
 
@@ -356,13 +356,13 @@ def segment_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_from_offsets(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """Records of caller-chosen ``[from_offset, until_offset)`` ranges, bytes unchanged."""
     return rec.dedupe_log(
-        rec.read_ranges(log.select(*COORD, "record_key", "record_value"), snapshot(ranges))
+        rec.read_ranges(rec.with_places(log.select(*COORD, "record_key", "record_value")), snapshot(ranges))
     ).select(*COORD, "record_key", "record_value")
 
 
 def replay_from_positions(log: DataFrame, positions: DataFrame) -> DataFrame:
     """Records from caller-chosen positions (``next_offset``) to the end, decoded."""
-    read = rec.read_ranges(log.select(*COORD, "record_value"), snapshot(positions),
+    read = rec.read_ranges(rec.with_places(log.select(*COORD, "record_value")), snapshot(positions),
                            from_col="next_offset", until_col=None)
     return rec.dedupe_log(read).select(*COORD, utf8_text("record_value").alias("message"))
 
@@ -384,7 +384,7 @@ def batch_count(spark: SparkSession, tables_dir: str, scope: Scope = CLICK_ETL,
     always -- and returns its ``record_count``."""
     t = Tables(spark, tables_dir)
     target = _out(spark, out, "batch_count")
-    run = consume.consume_batch(t.log, _store(spark, t, target), scope, topics, posixpath.join(target, "lines"))
+    run = consume.consume_batch(t.log, _store(spark, t, target), scope, topics, posixpath.join(target, "lines"), known=t.partition_meta)
     return batch_count_op(run.ranges)
 
 
@@ -394,7 +394,7 @@ def commit_offsets(spark: SparkSession, tables_dir: str, scope: Scope = CLICK_ET
     returns the appended commits."""
     t = Tables(spark, tables_dir)
     target = _out(spark, out, "commit_offsets")
-    run = consume.consume_batch(t.log, _store(spark, t, target), scope, topics, posixpath.join(target, "lines"))
+    run = consume.consume_batch(t.log, _store(spark, t, target), scope, topics, posixpath.join(target, "lines"), known=t.partition_meta)
     return run.commits.select(*STORE_KEY, "next_offset")
 
 
@@ -404,7 +404,7 @@ def consume_catch_up(spark: SparkSession, tables_dir: str, config_id: int = CATC
     t = Tables(spark, tables_dir)
     scope, topics, _ = config_settings(t, config_id, validate=True)
     target = _out(spark, out, "consume_catch_up")
-    run = consume.consume_batch(t.log, _store(spark, t, target), scope, topics, posixpath.join(target, "lines"))
+    run = consume.consume_batch(t.log, _store(spark, t, target), scope, topics, posixpath.join(target, "lines"), known=t.partition_meta)
     return consume.ranges_columns(run.ranges)
 
 
@@ -413,7 +413,7 @@ def commit_start_positions(spark: SparkSession, tables_dir: str, scope: Scope =
     """Commits the resolved starts once, before any batch; returns the appended commits."""
     t = Tables(spark, tables_dir)
     store = _store(spark, t, _out(spark, out, "commit_start_positions"))
-    starts = consume.resolve(t.log, store, scope, topics)
+    starts = consume.resolve(t.log, store, scope, topics, known=t.partition_meta)
     return store.append_positions(scope, starts, offset_col="start_offset").select(*STORE_KEY, "next_offset")
 
 
@@ -505,24 +505,18 @@ def reset_and_consume(spark: SparkSession, tables_dir: str, out: str | None = No
         _config_live(t)
         .withColumn("_policy", reset_policy("reset_policy"))
         .where(F.col("_policy").isNotNull())
-        .select("config_id", *KEY, _policy_start().alias("from_offset"))
+        .select("config_id", *KEY, "_policy", _policy_start().alias("from_offset"))
     )
-    side = bounded_broadcast(starts)
+    side = bounded_broadcast(starts.drop("_policy"))
     topics = sorted(r[0] for r in starts.select("topic").distinct().collect())
     log = rec.dedupe_log(t.log.select(*COORD, "record_value").where(F.col("topic").isin(topics)))
     records = log.join(side, KEY).where(F.col("log_offset") >= F.col("from_offset"))
     target = posixpath.join(_out(spark, out, "reset_and_consume"), "lines")
     rec.write_lines(rec.record_lines(records), target)
-    # Counts from the offsets alone: a narrow scan instead of caching payloads.
-    counts = (
-        t.log.select(*COORD)
-        .join(side, KEY)
-        .where(F.col("log_offset") >= F.col("from_offset"))
-        .groupBy("config_id", *KEY)
-        .agg(F.count_distinct("log_offset").alias("_n"))
-    )
-    return starts.join(counts, ["config_id", *KEY], "left").select(
-        "config_id", *KEY, "from_offset", F.coalesce("_n", F.lit(0)).cast("long").alias("record_count")
+    # One count per partition serves all configs: each reads all of it or nothing.
+    totals = t.log.where(F.col("topic").isin(topics)).groupBy(*KEY).agg(F.count_distinct("log_offset").alias("_n"))
+    return starts.join(totals, KEY, "left").select(
+        "config_id", *KEY, "from_offset", F.when(F.col("_policy") == SMALLEST, F.col("_n")).otherwise(0).cast("long").alias("record_count")
     )
 
 

@@ -1,16 +1,6 @@
-WITH seg AS (
-  SELECT topic, partition_id, segment_base, min(log_offset) AS first_offset, max(log_offset) + 1 AS until_offset
-  FROM log_records GROUP BY topic, partition_id, segment_base
-)
-SELECT a.topic, a.partition_id, a.segment_base, a.first_offset, a.until_offset,
-       (SELECT p.segment_base FROM seg p
-        WHERE p.topic = a.topic AND p.partition_id = a.partition_id
-          AND (p.first_offset < a.first_offset OR (p.first_offset = a.first_offset AND p.segment_base < a.segment_base))
-        ORDER BY p.first_offset DESC, p.segment_base DESC LIMIT 1) AS previous_segment_base,
-       m.covered_until,
-       least(m.covered_until, a.until_offset) - a.first_offset AS overlap
-FROM seg a,
-     LATERAL (SELECT max(p.until_offset) AS covered_until FROM seg p
-              WHERE p.topic = a.topic AND p.partition_id = a.partition_id
-                AND (p.first_offset < a.first_offset OR (p.first_offset = a.first_offset AND p.segment_base < a.segment_base))) m
-WHERE a.first_offset < m.covered_until
+SELECT topic, partition_id, newest AS segment_base, min(log_offset) AS first_offset, max(log_offset) + 1 AS until_offset,
+       count(DISTINCT log_offset) AS records, CAST(count(*) - count(DISTINCT log_offset) AS BIGINT) AS surplus_rows
+FROM (SELECT topic, partition_id, log_offset, count(*) OVER w AS n, max(segment_base) OVER w AS newest
+      FROM log_records WINDOW w AS (PARTITION BY topic, partition_id, log_offset))
+WHERE n > 1
+GROUP BY topic, partition_id, newest

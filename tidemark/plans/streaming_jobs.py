@@ -2,23 +2,26 @@
 
 ``source`` is the folder of log segment files the stream reads (by default
 the folder's ``log_records.parquet`` itself); commits start from the
-folder's commit table and are appended under ``out``.
+folder's commit table and are appended under ``out``, which is what a restart
+resumes from: give every run of a group the same one.
 """
 
 from __future__ import annotations
 
 import posixpath
 import signal
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.commits import CommitStore
+from tidemark.operators.positions import polled_bounds
 from tidemark.plans.defaults import CLICK_ETL, CLICK_ETL_TOPICS, STREAMING_CONFIG_ID
 from tidemark.plans.jobs import config_batch_seconds, config_settings
 from tidemark.schemas import COORD, KEY, Scope
-from tidemark.session import work_path
+from tidemark.sources.kafka import read_kafka_stream
 from tidemark.sources.tables import Tables
 from tidemark.streaming.batches import run_micro_batches
 from tidemark.streaming.consumer import ResumableConsumer, RunReport
@@ -26,7 +29,7 @@ from tidemark.streaming.sinks import LINES_SCHEMA, RECORDS_SCHEMA, LinesTableSin
 
 
 def _consumer(spark: SparkSession, t: Tables, scope: Scope, topics: Sequence[str], out: str,
-              source: str | None, raw: bool = False, **kw) -> ResumableConsumer:
+              source: str | Callable[[DataFrame], DataFrame] | None, raw: bool = False, **kw) -> ResumableConsumer:
     sink_path = posixpath.join(out, "records" if raw else "lines")
     return ResumableConsumer(
         spark,
@@ -36,6 +39,7 @@ def _consumer(spark: SparkSession, t: Tables, scope: Scope, topics: Sequence[str
         topics,
         RawRecordsSink(sink_path) if raw else LinesTableSink(sink_path),
         out,
+        known_topics=t.partition_meta,
         **kw,
     )
 
@@ -51,44 +55,68 @@ def _written(spark: SparkSession, out: str, name: str) -> DataFrame:
 
 def _checked(report: RunReport, *expected: str) -> RunReport:
     if report.outcome not in expected:
-        raise RuntimeError(f"consumer run {report.run_id} ended {report.outcome}: {report.error}")
+        raise RuntimeError(f"consumer run {report.run_id} ended {report.outcome}")
     return report
 
 
-def resume_consume(spark: SparkSession, tables_dir: str, config_id: int = STREAMING_CONFIG_ID,
-                   source: str | None = None, out: str | None = None, max_files_per_trigger: int | None = None, bounded: bool = False,
+def resume_consume(spark: SparkSession, tables_dir: str, out: str, config_id: int = STREAMING_CONFIG_ID,
+                   source: str | None = None, max_files_per_trigger: int | None = None, bounded: bool = False,
                    until_stopped: bool = False) -> DataFrame:
     """Streams one configured app from its resolved starts to the end of the source
     in processing-time micro-batches of the config's ``batch_seconds``, printing
     every record and committing after each batch; returns the printed
     ``(topic, message)`` pairs.  ``bounded`` runs the same batches back to back
-    (``availableNow``) instead of on the clock.  ``until_stopped`` keeps reading files
+    (``availableNow``) instead of on the clock.  A later run with the same ``out`` goes
+    on where this one ended.  ``until_stopped`` keeps reading files
     that arrive later and ends after the current batch's commit on SIGTERM or SIGINT."""
     t = Tables(spark, tables_dir)
     scope, topics, _ = config_settings(t, config_id, validate=True)
     seconds = config_batch_seconds(t, config_id)
-    out = out or work_path(spark, "resume_consume")
     c = _consumer(spark, t, scope, topics, out, source, max_files_per_trigger=max_files_per_trigger, batch_seconds=seconds)
-    if until_stopped:
-        for name in (signal.SIGTERM, signal.SIGINT):
-            signal.signal(name, lambda *_: c.stop())
-        _checked(c.run(available_now=False, until_caught_up=False), "stopped")
-    else:
-        _checked(c.run(available_now=bounded), "finished")
-    return _written(spark, out, "lines").select("topic", "message")
+    report = _run_until_stopped(c) if until_stopped else _checked(c.run(available_now=bounded), "finished")
+    return _printed(spark, out, report)
+
+
+def _run_until_stopped(c: ResumableConsumer) -> RunReport:
+    for name in (signal.SIGTERM, signal.SIGINT):
+        signal.signal(name, lambda *_: c.stop())
+    return _checked(c.run(available_now=False, until_caught_up=False), "stopped")
+
 
+def _printed(spark: SparkSession, out: str, report: RunReport) -> DataFrame:
+    return _written(spark, out, "lines").where(F.col("run_id") == report.run_id).select("topic", "message")
 
-def consumed_positions_after_run(spark: SparkSession, tables_dir: str, config_id: int = STREAMING_CONFIG_ID,
-                                 source: str | None = None, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+
+def consume_from_brokers(spark: SparkSession, tables_dir: str, out: str, config_id: int = STREAMING_CONFIG_ID,
+                         source_options: dict[str, str] | None = None) -> DataFrame:
+    """Consumes one configured app's topics from its own brokers until SIGTERM or SIGINT,
+    printing every record and committing after each batch (needs Spark's Kafka connector).
+
+    Saved positions are clamped into the newest broker poll.  ``source_options`` go to the
+    Kafka source, such as security settings or ``maxOffsetsPerTrigger``."""
+    t = Tables(spark, tables_dir)
+    scope, topics, _ = config_settings(t, config_id, validate=True)
+    brokers = t.configs.where(F.col("config_id") == config_id).first().brokers
+    store = CommitStore(spark, posixpath.join(out, "commits"), base=t.commits)
+    c = _consumer(spark, t, scope, topics, out, read_kafka_stream(spark, brokers, source_options),
+                  bounds=polled_bounds(t.partition_meta, store.history(), scope), batch_seconds=config_batch_seconds(t, config_id))
+    return _printed(spark, out, _run_until_stopped(c))
+
+
+def consumed_positions_after_run(spark: SparkSession, tables_dir: str, out: str, config_id: int = STREAMING_CONFIG_ID,
+                                 source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The group's saved positions after streaming the source to its end."""
     t = Tables(spark, tables_dir)
     scope, topics, _ = config_settings(t, config_id, validate=True)
-    out = out or work_path(spark, "consumed_positions_after_run")
     c = _consumer(spark, t, scope, topics, out, source, max_files_per_trigger=max_files_per_trigger)
     _checked(c.run(), "finished")
     return c.store.positions(scope).select(*KEY, "next_offset")
 
 
+class _PlannedFailure(RuntimeError):
+    """Raised between a batch's output and its commit, to show that nothing is lost."""
+
+
 def run_summary(spark: SparkSession, out: str, run_ids: Sequence[str]) -> DataFrame:
     """Per run (numbered 1, 2, ... in ``run_ids`` order) and partition: records
     printed and the first and last offset, from the lines table under ``out``."""
@@ -108,62 +136,68 @@ def _deliveries(spark: SparkSession, out: str) -> DataFrame:
     return lines.groupBy(*COORD).agg(F.count(F.lit(1)).cast("int").alias("deliveries"))
 
 
-def resume_after_stop(spark: SparkSession, tables_dir: str, config_id: int = STREAMING_CONFIG_ID,
-                      source: str | None = None, out: str | None = None, max_files_per_trigger: int | None = None, stop_after_batches: int = 2) -> DataFrame:
+def resume_after_stop(spark: SparkSession, tables_dir: str, out: str, config_id: int = STREAMING_CONFIG_ID,
+                      source: str | None = None, max_files_per_trigger: int | None = None, stop_after_batches: int = 2) -> DataFrame:
     """Stops a run cleanly after a committed batch, restarts from the commit table,
     and counts how often each record was printed over both runs."""
     t = Tables(spark, tables_dir)
     scope, topics, _ = config_settings(t, config_id, validate=True)
-    out = out or work_path(spark, "resume_after_stop")
     c = _consumer(spark, t, scope, topics, out, source, max_files_per_trigger=max_files_per_trigger)
     _checked(c.run(stop_after_batches=stop_after_batches), "stopped", "finished")
     _checked(c.run(), "finished")
     return _deliveries(spark, out)
 
 
-def resume_after_failure(spark: SparkSession, tables_dir: str, config_id: int = STREAMING_CONFIG_ID,
-                         source: str | None = None, out: str | None = None, max_files_per_trigger: int | None = None, fail_in_batch: int = 1) -> DataFrame:
+def resume_after_failure(spark: SparkSession, tables_dir: str, out: str, config_id: int = STREAMING_CONFIG_ID,
+                         source: str | None = None, max_files_per_trigger: int | None = None, fail_in_batch: int = 1) -> DataFrame:
     """Fails one batch between its output and its commit, restarts from the commit
     table, and counts how often each record was printed over both runs."""
     t = Tables(spark, tables_dir)
     scope, topics, _ = config_settings(t, config_id, validate=True)
-    out = out or work_path(spark, "resume_after_failure")
     c = _consumer(spark, t, scope, topics, out, source, max_files_per_trigger=max_files_per_trigger)
-    _checked(c.run(fail_in_batch=fail_in_batch), "failed")
+
+    def fail(committed: int) -> None:
+        if committed == fail_in_batch:
+            raise _PlannedFailure
+
+    try:
+        c.run(before_commit=fail)
+    except StreamingQueryException as e:
+        if _PlannedFailure.__name__ not in str(e):
+            raise
+    else:
+        raise RuntimeError(f"the log has no batch {fail_in_batch} that could fail")
     _checked(c.run(), "finished")
     return _deliveries(spark, out)
 
 
-def stream_from_offsets(spark: SparkSession, tables_dir: str, scope: Scope = CLICK_ETL,
+def stream_from_offsets(spark: SparkSession, tables_dir: str, out: str, scope: Scope = CLICK_ETL,
                         topics: Sequence[str] = CLICK_ETL_TOPICS, source: str | None = None,
-                        out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams several topics, each live partition from its own start, bytes undecoded."""
     t = Tables(spark, tables_dir)
-    out = out or work_path(spark, "stream_from_offsets")
     c = _consumer(spark, t, scope, topics, out, source, max_files_per_trigger=max_files_per_trigger, raw=True)
     _checked(c.run(), "finished")
     return _written(spark, out, "records").select(*COORD, "record_key", "record_value")
 
 
-def stream_batch_ranges(spark: SparkSession, tables_dir: str, scope: Scope = CLICK_ETL,
+def stream_batch_ranges(spark: SparkSession, tables_dir: str, out: str, scope: Scope = CLICK_ETL,
                         topics: Sequence[str] = CLICK_ETL_TOPICS, source: str | None = None,
-                        out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Per micro-batch, each partition's ``[from, until)`` and record count as logged
     before the batch's commit."""
     t = Tables(spark, tables_dir)
-    out = out or work_path(spark, "stream_batch_ranges")
     c = _consumer(spark, t, scope, topics, out, source, max_files_per_trigger=max_files_per_trigger)
     _checked(c.run(), "finished")
     return c.batch_ranges().select("batch_id", *KEY, "from_offset", "until_offset", "record_count")
 
 
-def stream_lag_per_batch(spark: SparkSession, tables_dir: str, scope: Scope = CLICK_ETL,
+def stream_lag_per_batch(spark: SparkSession, tables_dir: str, out: str, scope: Scope = CLICK_ETL,
                          topics: Sequence[str] = CLICK_ETL_TOPICS, source: str | None = None,
-                         out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Per micro-batch and partition, the lag left after the batch's commit: how far
     its committed position trails the log end known when the run started."""
     t = Tables(spark, tables_dir)
-    out = out or work_path(spark, "stream_lag_per_batch")
     c = _consumer(spark, t, scope, topics, out, source, max_files_per_trigger=max_files_per_trigger)
     starts = c.resolve()
     _checked(c.run(starts), "finished")
@@ -173,13 +207,12 @@ def stream_lag_per_batch(spark: SparkSession, tables_dir: str, scope: Scope = CL
     )
 
 
-def micro_batches(spark: SparkSession, tables_dir: str, source: str | None = None, out: str | None = None, max_files_per_trigger: int | None = None,
+def micro_batches(spark: SparkSession, tables_dir: str, out: str, source: str | None = None, max_files_per_trigger: int | None = None,
                   batch_seconds: int = 5) -> DataFrame:
     """Runs a per-batch action on 5-second processing-time batches of the log stream
     until it has caught up: each batch's records, partitions and offset span per
     topic are appended to a table, which is returned."""
     t = Tables(spark, tables_dir)
-    out = out or work_path(spark, "micro_batches")
     stats_path = posixpath.join(out, "batch_stats")
 
     def record_stats(batch: DataFrame, batch_id: int) -> None:

@@ -92,13 +92,17 @@ def read_kafka_ranges(spark: SparkSession, brokers: str, ranges: DataFrame) -> D
     return from_kafka(spark.read.format("kafka").options(**batch_options(brokers, ranges)).load())
 
 
-def read_kafka_stream(spark: SparkSession, brokers: str):
+def read_kafka_stream(spark: SparkSession, brokers: str, options: dict[str, str] | None = None):
     """A stream factory for :class:`tidemark.streaming.consumer.ResumableConsumer`:
     given the resolved starts, the Kafka stream of exactly those partitions from
-    those offsets, in the log schema (needs the connector)."""
+    those offsets, in the log schema (needs the connector).
+
+    ``options`` go to the source as they are, such as ``kafka.security.protocol`` or
+    ``maxOffsetsPerTrigger``; the brokers and starts can't be replaced by them.
+    """
 
     def factory(starts: DataFrame) -> DataFrame:
-        opts = stream_options(brokers, starts)
+        opts = {**(options or {}), **stream_options(brokers, starts)}
         return from_kafka(spark.readStream.format("kafka").options(**opts).load())
 
     return factory

@@ -36,7 +36,8 @@ from pyspark.errors import StreamingQueryException
 from tidemark.operators.bounds import log_bounds
 from tidemark.operators.commits import CommitStore
 from tidemark.operators.joins import DEFAULT_BROADCAST_ROWS, snapshot
-from tidemark.operators.positions import resolve_starts
+from tidemark.operators.positions import check_topics, resolve_starts
+from tidemark.operators.records import dedupe_log, from_starts, with_places
 from tidemark.schemas import COORD, KEY, LOG_SCHEMA, Scope
 from tidemark.sources.stream import read_log_stream
 
@@ -49,10 +50,6 @@ class OutOfOrderRecord(RuntimeError):
     """A record arrived below its partition's running position (segments out of order)."""
 
 
-class InjectedFailure(RuntimeError):
-    """Raised on purpose between a batch's output and its commit, to test recovery."""
-
-
 class _StopAfterCommit(RuntimeError):
     """Ends a run cleanly before the next batch does any work."""
 
@@ -61,8 +58,7 @@ class _StopAfterCommit(RuntimeError):
 class RunReport:
     run_id: str
     batches: int
-    outcome: str  # "finished", "stopped", "timed_out" or "failed"
-    error: str | None = None
+    outcome: str  # "finished", "stopped" or "timed_out"
 
 
 class ResumableConsumer:
@@ -72,7 +68,8 @@ class ResumableConsumer:
     function that takes the resolved starts and returns a streaming DataFrame in
     the log schema (for example :func:`tidemark.sources.kafka.read_kafka_stream`);
     such a source needs ``bounds`` (the brokers' bounds), since it cannot be
-    scanned in batch;
+    scanned in batch; ``known_topics`` (a column ``topic``) names topics that exist
+    even if they hold no records yet;
     ``store`` holds the commits; ``sink`` receives each batch's records;
     ``work`` is a folder in shared storage for stream checkpoints and the
     per-batch range log.
@@ -91,6 +88,7 @@ class ResumableConsumer:
         batch_seconds: int = 5,
         max_files_per_trigger: int | None = None,
         bounds: DataFrame | None = None,
+        known_topics: DataFrame | None = None,
         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
         cache_batches: bool = False,
     ):
@@ -106,6 +104,7 @@ class ResumableConsumer:
         self.batch_seconds = batch_seconds
         self.max_files_per_trigger = max_files_per_trigger
         self.bounds = bounds
+        self.known_topics = known_topics
         self.max_broadcast_rows = max_broadcast_rows
         self.cache_batches = cache_batches
         self.batch_log = posixpath.join(work, "batch_ranges")
@@ -124,7 +123,7 @@ class ResumableConsumer:
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.source)
 
     def resolve(self) -> DataFrame:
-        """Start positions as a snapshot; raises when a subscribed topic has no live partition."""
+        """Start positions as a snapshot; raises when a subscribed topic is unknown."""
         b = self.bounds
         if b is None:
             if callable(self.source):
@@ -133,10 +132,7 @@ class ResumableConsumer:
         else:
             b = b.where(F.col("topic").isin(self.topics))
         starts = snapshot(resolve_starts(b, self.store.positions(self.scope, self.topics)))
-        found = {r[0] for r in starts.select("topic").distinct().collect()}
-        missing = [t for t in self.topics if t not in found]
-        if missing:
-            raise LookupError(f"no live partition for subscribed topics {missing}")
+        check_topics(starts, self.topics, self.known_topics)
         return starts
 
     # -- running -----------------------------------------------------------
@@ -148,7 +144,7 @@ class ResumableConsumer:
         available_now: bool = True,
         until_caught_up: bool = True,
         stop_after_batches: int | None = None,
-        fail_in_batch: int | None = None,
+        before_commit: Callable[[int], None] | None = None,
         timeout_seconds: float | None = None,
     ) -> RunReport:
         """One run: resolve (unless ``starts`` is given), commit the starts, stream.
@@ -157,16 +153,17 @@ class ResumableConsumer:
         batches and stops; otherwise batches fire every ``batch_seconds``, until
         the stream has caught up with its source (``until_caught_up``) or until
         :meth:`stop` is called.  A run that is still going after ``timeout_seconds``
-        ends after its current batch and reports ``timed_out``.  ``stop_after_batches`` ends the run cleanly after
-        that many committed batches; ``fail_in_batch`` raises between that batch's
-        output and its commit.
+        ends after its current batch and reports ``timed_out``.  ``stop_after_batches`` ends the run
+        cleanly after that many committed batches.  ``before_commit`` is called with the
+        number of batches committed so far, between a batch's output and its commit; if
+        it raises, the run fails and the next one repeats the batch.
         """
         run_id = "r" + uuid.uuid4().hex[:12]
         self._stopping.clear()
         closed = threading.Event()
         starts = starts if starts is not None else self.resolve()
         log.info("run %s of %s on %s: resolved starts, committing them", run_id, self.scope, self.topics)
-        n_starts, low = starts.agg(F.count(F.lit(1)), F.min("start_offset")).first()
+        n_starts = starts.count()
         self.store.append_positions(self.scope, starts, offset_col="start_offset", row_count=n_starts)
         positions = starts.select(*KEY, F.col("start_offset").alias("position"))
         side = starts.select(*KEY, "start_offset")
@@ -178,19 +175,15 @@ class ResumableConsumer:
             with self._batch:
                 if closed.is_set() or (stop_after_batches is not None and state["batches"] >= stop_after_batches):
                     raise _StopAfterCommit(f"stopped after {state['batches']} batches")
-                self._process(batch, run_id, batch_id, state, fail_in_batch)
+                self._process(batch, run_id, batch_id, state, before_commit)
 
         if callable(self.source):
             raw = self.source(starts)
         else:
-            raw = read_log_stream(self.spark, self.source, self.max_files_per_trigger)
-        # Literal bounds reach the Parquet scan of every batch; the join keeps each
-        # partition's own start.
-        raw = raw.where(F.col("topic").isin(self.topics))
-        if low is not None:
-            raw = raw.where(F.col("log_offset") >= F.lit(low))
+            raw = with_places(read_log_stream(self.spark, self.source, self.max_files_per_trigger))
         stream = (
-            raw.join(side, KEY)
+            raw.where(from_starts(starts, "start_offset"))
+            .join(side, KEY)
             .where(F.col("log_offset") >= F.col("start_offset"))
             .drop("start_offset")
         )
@@ -214,8 +207,6 @@ class ResumableConsumer:
             text = str(e)
             if "_StopAfterCommit" in text:
                 return RunReport(run_id, state["batches"], "stopped")
-            if "InjectedFailure" in text:
-                return RunReport(run_id, state["batches"], "failed", "injected failure")
             raise
         finally:
             if query.isActive:
@@ -246,7 +237,7 @@ class ResumableConsumer:
         return "finished"
 
     def _process(self, batch: DataFrame, run_id: str, batch_id: int, state: dict,
-                 fail_in_batch: int | None) -> None:
+                 before_commit: Callable[[int], None] | None) -> None:
         positions = state["positions"]
         began = time.perf_counter()
         # By default two passes over the batch's input instead of caching it: the
@@ -254,13 +245,13 @@ class ResumableConsumer:
         if self.cache_batches:
             batch = batch.persist()
         try:
-            self._process_batch(batch, run_id, batch_id, state, fail_in_batch, positions, began)
+            self._process_batch(batch, run_id, batch_id, state, before_commit, positions, began)
         finally:
             if self.cache_batches:
                 batch.unpersist()
 
     def _process_batch(self, batch: DataFrame, run_id: str, batch_id: int, state: dict,
-                       fail_in_batch: int | None, positions: DataFrame, began: float) -> None:
+                       before_commit: Callable[[int], None] | None, positions: DataFrame, began: float) -> None:
         agg = batch.select(*COORD).groupBy(*KEY).agg(
             F.min("log_offset").alias("_low"),
             (F.max("log_offset") + F.lit(1)).alias("_end"),
@@ -291,10 +282,12 @@ class ResumableConsumer:
                 f"batch {batch_id} holds records below the running position of {behind} partitions"
             )
         if total > 0:
-            # Export copies need a shuffle to collapse; a batch without them has none.
-            self.sink(batch if rows == total else batch.dropDuplicates(COORD), run_id, batch_id)
-        if fail_in_batch is not None and state["batches"] == fail_in_batch:
-            raise InjectedFailure(f"injected failure in batch {batch_id} after its output")
+            if rows > total:
+                # Only files hold copies; other sources have no places to tell them apart by.
+                batch = dedupe_log(batch) if "_file" in batch.columns else batch.dropDuplicates(COORD)
+            self.sink(batch.drop("_file", "_row"), run_id, batch_id)
+        if before_commit is not None:
+            before_commit(state["batches"])
         log.info(
             "run %s batch %d: %d records (%d rows) over %d partitions; committing ranges from %s",
             run_id, batch_id, total, rows, state["partitions"], entry,
