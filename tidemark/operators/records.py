@@ -77,6 +77,21 @@ def dedupe_log(log: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS)
     return reduce(DataFrame.unionByName, map(kept, range(groups))).drop("_file", "_row")
 
 
+def newest_per_key(log: DataFrame) -> DataFrame:
+    """The record with the greatest offset of every key in every partition, tombstones
+    included; records without a key are left out.
+
+    Each task first keeps its own newest record of a key, so a hot key costs little.
+    """
+    rest = F.struct("record_value", "record_ts")
+    return (
+        log.where("record_key is not null")
+        .groupBy(*KEY, "record_key")
+        .agg(F.max("log_offset").alias("log_offset"), F.max_by(rest, "log_offset").alias("_newest"))
+        .select(*KEY, "record_key", "log_offset", "_newest.record_value", "_newest.record_ts")
+    )
+
+
 def decode_records(log: DataFrame) -> DataFrame:
     """Key and value bytes as UTF-8 text, malformed subparts replaced by U+FFFD."""
     return log.select(

@@ -23,6 +23,7 @@ from tidemark.operators import audits, bounds as bnd, lag as lag_ops, records as
 from tidemark.operators import commits as store_ops
 from tidemark.operators.commits import CommitStore, PositionsTable, positions_of, split_unfilled
 from tidemark.operators.joins import bounded_broadcast, snapshot
+from tidemark.operators.orders import parse_orders
 from tidemark.operators.positions import offset_report as report_op
 from tidemark.operators.positions import resolve_starts, scope_positions, stored_positions
 from tidemark.operators.ranges import batch_count as batch_count_op
@@ -315,6 +316,19 @@ def emit_records(spark: SparkSession, tables_dir: str, topic: str = EMIT_TOPIC,
     return lines.select("partition_id", "log_offset", "line")
 
 
+def load_order_messages(spark: SparkSession, tables_dir: str, topic: str = EMIT_TOPIC, out: str | None = None) -> DataFrame:
+    """Writes the order topic's readable messages as a typed table, ``orders``, and returns it.
+
+    The others go to ``unreadable`` with their place and unchanged bytes, so that both
+    tables together hold every record of the topic."""
+    target = _out(spark, out, "load_order_messages")
+    parsed = snapshot(parse_orders(rec.dedupe_log(rec.select_topics(Tables(spark, tables_dir).log, [topic]))), "parsed-orders")
+    parsed.where("order_id is null").select("partition_id", "log_offset", "record_value").write.parquet(posixpath.join(target, "unreadable"))
+    orders = posixpath.join(target, "orders")
+    parsed.where("order_id is not null").drop("record_value").write.parquet(orders)
+    return spark.read.parquet(orders)
+
+
 def segment_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segments that repeat records, with the repeated stretch and its surplus rows."""
     return audits.segment_overlaps(Tables(spark, tables_dir).log)

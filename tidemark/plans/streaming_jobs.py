@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import posixpath
 import signal
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import StreamingQueryException
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.commits import CommitStore
 from tidemark.operators.positions import polled_bounds
+from tidemark.operators.records import newest_per_key
 from tidemark.plans.defaults import CLICK_ETL, CLICK_ETL_TOPICS, STREAMING_CONFIG_ID
 from tidemark.plans.jobs import config_batch_seconds, config_settings
 from tidemark.schemas import COORD, KEY, Scope
@@ -232,3 +234,24 @@ def micro_batches(spark: SparkSession, tables_dir: str, out: str, source: str |
         max_files_per_trigger=max_files_per_trigger,
     )
     return spark.read.parquet(stats_path)
+
+
+def keep_topic_state(spark: SparkSession, tables_dir: str, out: str, source: str | None = None,
+                     max_files_per_trigger: int | None = None, batch_seconds: int = 5) -> DataFrame:
+    """Keeps the current message of every key, as compacted topics are meant to be read.
+
+    Each batch adds its newest record per key to ``changes``; when the stream has caught up,
+    the state is written as a new table under ``state`` and returned.  A later run with the
+    same ``out`` reads only files that are new since.  A repeated batch replaces its own
+    changes, and tombstones stay among them, so neither repeats nor the order of the
+    batches alter the state."""
+    changes = posixpath.join(out, "changes")
+
+    def add_changes(batch: DataFrame, batch_id: int) -> None:
+        newest_per_key(batch).write.mode("overwrite").parquet(posixpath.join(changes, f"batch_id={batch_id}"))
+
+    run_micro_batches(spark, source or Tables(spark, tables_dir).path("log_records"), add_changes, posixpath.join(out, "stream-checkpoint"),
+                      batch_seconds=batch_seconds, max_files_per_trigger=max_files_per_trigger)
+    version = posixpath.join(out, "state", f"version-{time.time_ns()}")
+    newest_per_key(spark.read.parquet(changes)).where("record_value is not null").write.parquet(version)
+    return spark.read.parquet(version)
