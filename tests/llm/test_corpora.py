@@ -5,8 +5,9 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -144,6 +145,17 @@ def test_token_files_hold_every_document(spark, documents, tmp_path):
         start += r.n_tokens
 
 
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(st.sampled_from(" aBé.,;'s\n\t1中\u3000"), max_size=30) | st.none(), max_size=8))
+def test_words_encoded_once_give_the_ids_of_whole_texts(texts):
+    from tokenizers import Tokenizer
+
+    tool = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids, ends = tokens.encode_texts(tool, pa.array(texts, pa.string()), 0, tokens.token_bytes(tool))
+    want = [[*tool.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
+    assert [ids[a:b].tolist() for a, b in zip([0, *ends], ends)] == want
+
+
 def test_a_reader_fetches_only_the_frames_it_needs():
     import zstandard
 

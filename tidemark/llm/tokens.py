@@ -17,6 +17,7 @@ import io
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import BinaryIO
 
 import numpy as np
@@ -34,33 +35,59 @@ SKIPPABLE = 0x184D2A5E
 NO_ID = -(1 << 63)
 FRAME_IDS = 1 << 16
 FILE_IDS = 1 << 23
+# Words encoded together.
+RUN_WORDS = 1 << 12
 
 # A space before one of these bytes may be part of a longer run of white space.
 _MAY_BE_SPACE = np.zeros(256, bool)
 _MAY_BE_SPACE[[*range(0x00, 0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = True
+# Letters, and marks that always end a word (an apostrophe does not).
+_LETTER, _STOP = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+_STOP[list(b".,;:!?")] = True
 
 
-def encode_texts(tokenizer, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def token_bytes(tokenizer) -> np.ndarray:
+    """The number of text bytes behind each id of a byte-level tokenizer."""
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    # Byte-level vocabularies write each byte as one character; added tokens are plain text.
+    size = {i: len(token) for token, i in vocabulary.items()} | {i: len(token.content.encode()) for i, token in tokenizer.get_added_tokens_decoder().items()}
+    out = np.zeros(max(size, default=0) + 1, np.int64)
+    out[list(size)] = list(size.values())
+    return out
+
+
+def encode_texts(tokenizer, column: pa.Array, end_id: int, sizes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """All ids, and where each text's ids end; ``end_id`` closes each text.
 
-    Byte-level BPE never joins what stands before a single space with the word after it,
-    so each distinct word with its space is encoded once.
+    Byte-level BPE never joins what stands before a single space with the word after it, nor
+    a letter with a punctuation mark, so each distinct word with its space is encoded once.  These words are encoded many at a
+    time, and told apart by the bytes behind each id (``sizes``, from ``token_bytes``).
     """
+    sizes = token_bytes(tokenizer) if sizes is None else sizes
     data, at = text_bytes(column)
     follows = np.concatenate([data[1:], [0x20]])
     cut = (data == 0x20) & ~_MAY_BE_SPACE[follows]
     cut[at[1:-1][at[1:-1] > 0] - 1] = False  # a text's last byte has nothing after it
+    spaced = cut.copy()
+    cut[1:] |= _LETTER[data[:-1]] & _STOP[data[1:]]
     starts = at[:-1][np.diff(at) > 0]
     cut[starts] = True
     start = np.flatnonzero(cut)
     end = np.append(start[1:], len(data))[: len(start)]
     _, sample, word = np.unique(hash_spans(data, start, end), return_index=True, return_inverse=True)
     raw = data.tobytes()
-    found = tokenizer.encode_batch([raw[a:b].decode() for a, b in zip(start[sample].tolist(), end[sample].tolist())], add_special_tokens=False)
-    ids = [x.ids for x in found]
-    size = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter((i for x in ids for i in x), np.uint32, int(size.sum()))
-    first, length = np.cumsum(size) - size, size[word]
+    words = [raw[a:b] for a, b in zip(start[sample].tolist(), end[sample].tolist())]
+    # What has no space before it can only be encoded at the start of a run.
+    runs = np.flatnonzero(~spaced[start[sample]] | (np.arange(len(words)) % RUN_WORDS == 0)).tolist()
+    found = tokenizer.encode_batch_fast([b"".join(words[a:b]).decode() for a, b in zip(runs, [*runs[1:], len(words)])], add_special_tokens=False)
+    flat = np.fromiter(chain.from_iterable(x.ids for x in found), np.uint32)
+    token_ends, word_ends = np.cumsum(sizes[flat]), np.cumsum((end - start)[sample])
+    last = np.searchsorted(token_ends, word_ends, "right")
+    if not np.array_equal(token_ends[last - 1], word_ends):
+        raise ValueError("the tokenizer is not a byte-level one that splits before words")
+    first = np.concatenate([[0], last[:-1]]) if len(last) else last
+    length = (last - first)[word]
     out = flat[np.repeat(first[word] - (np.cumsum(length) - length), length) + np.arange(length.sum())]
     ends = np.concatenate([[0], np.cumsum(length)])[np.searchsorted(start, at[1:])]
     return np.insert(out, ends, end_id), ends + np.arange(1, len(ends) + 1)
@@ -153,10 +180,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, id
         from tokenizers import Tokenizer
 
         tool, part, piece, held, size = Tokenizer.from_str(tokenizer), TaskContext.get().partitionId(), 0, [], 0
+        sizes = token_bytes(tool)
         # The writer ends a row with the line break that the format ends with.
         row = lambda: pa.record_batch([pa.array([pack(held, part, piece)[:-1]], pa.binary())], ["file"])
         for batch in slices(batches, most_bytes=8 << 20):
-            ids, ends = encode_texts(tool, batch.column("text"), end_id)
+            ids, ends = encode_texts(tool, batch.column("text"), end_id, sizes)
             for doc, some in zip(batch.column("id").fill_null(NO_ID).to_pylist(), np.split(ids, ends[:-1])):
                 held.append((doc, some))
                 size += len(some)
