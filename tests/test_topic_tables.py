@@ -20,6 +20,41 @@ def test_topic_state_matches_reference_sql(spark, data_dir, name):
     assert_same(state, duck(folder), reference.load("keep_topic_state"))
 
 
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_hourly_traffic_matches_reference_sql(spark, data_dir, name):
+    folder = os.path.join(data_dir, name)
+    hours = streaming_jobs.hourly_topic_traffic(spark, folder, work_path(spark, "traffic"), batch_seconds=1)
+    assert_same(hours, duck(folder), reference.load("hourly_topic_traffic"))
+
+
+def test_late_records_correct_reported_hours(spark):
+    source, out = work_path(spark, "traffic-log"), work_path(spark, "traffic")
+    run = lambda: [tuple(r)[2:] for r in streaming_jobs.hourly_topic_traffic(spark, "", out, source + "/*", batch_seconds=1).collect()]
+    log_df(spark, [("t", 0, 1, b"xy"), ("t", 0, 1, b"xy"), ("t", 0, 2, None)]).coalesce(1).write.parquet(source + "/1")
+    assert run() == [(2, 1, 2)]
+    log_df(spark, [("t", 0, 3, b"abc")]).coalesce(1).write.parquet(source + "/2")
+    assert run() == [(3, 1, 5)]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_landed_table_matches_reference_sql(spark, data_dir, name):
+    folder = os.path.join(data_dir, name)
+    landed = streaming_jobs.land_exactly_once(spark, folder, work_path(spark, "landing"), fail_in_batch=0)
+    assert_same(landed, duck(folder), reference.load("land_exactly_once"))
+
+
+def test_a_repeated_batch_lands_once_however_it_is_cut(spark):
+    source, out = work_path(spark, "landing-log"), work_path(spark, "landing")
+    for i in range(3):
+        log_df(spark, [("t", 0, 2 * i), ("t", 0, 2 * i + 1), ("t", 1, i)]).coalesce(1).write.parquet(f"{source}/{i}")
+    offsets = lambda df: sorted((r.partition_id, r.log_offset) for r in df.collect())
+    want = [(0, i) for i in range(6)] + [(1, i) for i in range(3)]
+    with pytest.raises(RuntimeError):
+        streaming_jobs.land_exactly_once(spark, "", out + "-short", source + "/*", fail_in_batch=3)
+    assert offsets(streaming_jobs.land_exactly_once(spark, "", out, source + "/*", max_files_per_trigger=1, fail_in_batch=1)) == want
+    assert offsets(streaming_jobs.land_exactly_once(spark, "", out, source + "/*")) == want
+
+
 def test_a_later_run_brings_the_state_up_to_date(spark):
     # Made-up records: (topic, partition, offset, value, key).
     source, out = work_path(spark, "state-log"), work_path(spark, "state")

@@ -17,17 +17,25 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.commits import CommitStore
+from tidemark.operators.commits import CommitStore, path_exists
 from tidemark.operators.positions import polled_bounds
 from tidemark.operators.records import newest_per_key
 from tidemark.plans.defaults import CLICK_ETL, CLICK_ETL_TOPICS, STREAMING_CONFIG_ID
 from tidemark.plans.jobs import config_batch_seconds, config_settings
 from tidemark.schemas import COORD, KEY, Scope
 from tidemark.sources.kafka import read_kafka_stream
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import Tables, read_log
 from tidemark.streaming.batches import run_micro_batches
 from tidemark.streaming.consumer import ResumableConsumer, RunReport
-from tidemark.streaming.sinks import LINES_SCHEMA, RECORDS_SCHEMA, LinesTableSink, RawRecordsSink
+from tidemark.streaming.sinks import LANDED_SCHEMA, LINES_SCHEMA, RECORDS_SCHEMA, LandingSink, LinesTableSink, RawRecordsSink
+
+
+_SCHEMAS = {
+    "lines": LINES_SCHEMA,
+    "records": RECORDS_SCHEMA,
+    "landed": LANDED_SCHEMA,
+    "hours": "topic string, hour_start timestamp, record_count long, tombstones long, payload_bytes long",
+}
 
 
 def _consumer(spark: SparkSession, t: Tables, scope: Scope, topics: Sequence[str], out: str,
@@ -48,11 +56,8 @@ def _consumer(spark: SparkSession, t: Tables, scope: Scope, topics: Sequence[str
 
 def _written(spark: SparkSession, out: str, name: str) -> DataFrame:
     """A run's output table; empty if there was nothing to read."""
-    path = posixpath.join(out, name)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], LINES_SCHEMA if name == "lines" else RECORDS_SCHEMA)
+    path, empty = posixpath.join(out, name), spark.createDataFrame([], _SCHEMAS[name])
+    return spark.read.schema(empty.schema).parquet(path).select(*empty.columns) if path_exists(spark, path) else empty
 
 
 def _checked(report: RunReport, *expected: str) -> RunReport:
@@ -119,6 +124,22 @@ class _PlannedFailure(RuntimeError):
     """Raised between a batch's output and its commit, to show that nothing is lost."""
 
 
+def _fail_once(c: ResumableConsumer, in_batch: int) -> None:
+    """A run that fails between the output and the commit of batch ``in_batch`` (from 0)."""
+
+    def fail(committed: int) -> None:
+        if committed == in_batch:
+            raise _PlannedFailure
+
+    try:
+        c.run(before_commit=fail)
+    except StreamingQueryException as e:
+        if _PlannedFailure.__name__ not in str(e):
+            raise
+    else:
+        raise RuntimeError(f"the log has no batch {in_batch} that could fail")
+
+
 def run_summary(spark: SparkSession, out: str, run_ids: Sequence[str]) -> DataFrame:
     """Per run (numbered 1, 2, ... in ``run_ids`` order) and partition: records
     printed and the first and last offset, from the lines table under ``out``."""
@@ -157,18 +178,7 @@ def resume_after_failure(spark: SparkSession, tables_dir: str, out: str, config_
     t = Tables(spark, tables_dir)
     scope, topics, _ = config_settings(t, config_id, validate=True)
     c = _consumer(spark, t, scope, topics, out, source, max_files_per_trigger=max_files_per_trigger)
-
-    def fail(committed: int) -> None:
-        if committed == fail_in_batch:
-            raise _PlannedFailure
-
-    try:
-        c.run(before_commit=fail)
-    except StreamingQueryException as e:
-        if _PlannedFailure.__name__ not in str(e):
-            raise
-    else:
-        raise RuntimeError(f"the log has no batch {fail_in_batch} that could fail")
+    _fail_once(c, fail_in_batch)
     _checked(c.run(), "finished")
     return _deliveries(spark, out)
 
@@ -255,3 +265,47 @@ def keep_topic_state(spark: SparkSession, tables_dir: str, out: str, source: str
     version = posixpath.join(out, "state", f"version-{time.time_ns()}")
     newest_per_key(spark.read.parquet(changes)).where("record_value is not null").write.parquet(version)
     return spark.read.parquet(version)
+
+
+def land_exactly_once(spark: SparkSession, tables_dir: str, out: str, source: str | None = None,
+                      max_files_per_trigger: int | None = None, fail_in_batch: int | None = None) -> DataFrame:
+    """Streams all topics into the table ``landed`` under ``out``, divided by topic and day,
+    which holds each record exactly once even when a batch is delivered again.
+
+    A later run with the same ``out`` adds what is new.  ``fail_in_batch`` rehearses a
+    failure: a first run breaks off between that batch's rows and its commit."""
+    t = Tables(spark, tables_dir)
+    source = source or t.path("log_records")
+    topics = [r.topic for r in read_log(spark, source).select("topic").distinct().collect()]
+    if not topics:
+        return _written(spark, out, "landed")
+    scope = Scope("landing", "/offsets", "landing")
+    store = CommitStore(spark, posixpath.join(out, "commits"))
+    c = ResumableConsumer(spark, source, store, scope, topics, LandingSink(posixpath.join(out, "landed"), store, scope), out,
+                          max_files_per_trigger=max_files_per_trigger)
+    if fail_in_batch is not None:
+        _fail_once(c, fail_in_batch)
+    _checked(c.run(), "finished")
+    return _written(spark, out, "landed")
+
+
+def hourly_topic_traffic(spark: SparkSession, tables_dir: str, out: str, source: str | None = None,
+                         max_files_per_trigger: int | None = None, batch_seconds: int = 5) -> DataFrame:
+    """Records, tombstones and payload bytes per topic and UTC hour of production.
+
+    Each batch adds its own sums per hour to ``hours`` under ``out``, and the result adds
+    these up, so late records correct hours that were already reported.  A repeated batch
+    replaces its sums.  A later run with the same ``out`` reads only new files.  Copies of a
+    record come from one segment file and so arrive in one batch, where they count once."""
+
+    def add_hours(batch: DataFrame, batch_id: int) -> None:
+        hour = F.expr("timestamp_seconds(floor(unix_seconds(record_ts) / 3600) * 3600)")
+        once = batch.select(*COORD, hour.alias("hour_start"), F.octet_length("record_value").alias("size")).dropDuplicates(COORD)
+        once.groupBy("topic", "hour_start").agg(
+            F.count(F.lit(1)).alias("record_count"), F.count_if(F.col("size").isNull()).alias("tombstones"),
+            F.coalesce(F.sum("size"), F.lit(0)).alias("payload_bytes"),
+        ).write.mode("overwrite").parquet(posixpath.join(out, "hours", f"batch_id={batch_id}"))
+
+    run_micro_batches(spark, source or Tables(spark, tables_dir).path("log_records"), add_hours, posixpath.join(out, "stream-checkpoint"),
+                      batch_seconds=batch_seconds, max_files_per_trigger=max_files_per_trigger)
+    return _written(spark, out, "hours").groupBy("topic", "hour_start").agg(*(F.sum(c).alias(c) for c in ("record_count", "tombstones", "payload_bytes")))

@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import printed_line, utf8_text
-from tidemark.schemas import COORD
+from tidemark.operators.commits import CommitStore, path_exists
+from tidemark.operators.joins import bounded_broadcast, snapshot
+from tidemark.schemas import COORD, KEY, Scope
 
 _PLACE = "run_id string, batch_id long, topic string, partition_id int, log_offset long"
 LINES_SCHEMA = f"{_PLACE}, message string, line string"
 RECORDS_SCHEMA = f"{_PLACE}, record_key binary, record_value binary"
+LANDED_SCHEMA = "topic string, partition_id int, log_offset long, record_key binary, record_value binary, record_ts timestamp, record_day date"
 
 
 class LinesTableSink:
@@ -70,3 +73,33 @@ class RawRecordsSink:
             "record_key",
             "record_value",
         ).write.mode("append").parquet(self.path)
+
+
+class LandingSink:
+    """Adds records to a table divided by topic and UTC day, where each stands exactly once.
+
+    What a failed run wrote but did not commit lies at or past the positions that the next
+    run starts from.  Its coordinates are looked up once per run, and records that are
+    already there are left out, wherever the new batches begin and end.
+    """
+
+    def __init__(self, path: str, store: CommitStore, scope: Scope):
+        self.path, self.store, self.scope = path, store, scope
+        self._run_id, self._landed = None, None
+
+    def _uncommitted(self) -> DataFrame | None:
+        spark = self.store.spark
+        if not path_exists(spark, self.path):
+            return None
+        landed = spark.read.schema(LANDED_SCHEMA).parquet(self.path).select(*COORD)
+        committed = self.store.positions(self.scope).select(*KEY, "next_offset")
+        return snapshot(landed.join(committed, KEY).where("log_offset >= next_offset").select(*COORD), "landed")
+
+    def __call__(self, records: DataFrame, run_id: str, batch_id: int) -> None:
+        if run_id != self._run_id:
+            self._run_id, self._landed = run_id, self._uncommitted()
+        if self._landed is not None:
+            records = records.join(bounded_broadcast(self._landed), COORD, "left_anti")
+        day = F.expr("date_from_unix_date(cast(floor(unix_seconds(record_ts) / 86400) as int))")
+        rows = records.select(*COORD, "record_key", "record_value", "record_ts", day.alias("record_day"))
+        rows.write.mode("append").partitionBy("topic", "record_day").parquet(self.path)
