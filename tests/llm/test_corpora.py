@@ -72,6 +72,17 @@ def test_leaks_are_found_with_other_values_but_only_consistently(spark, document
     assert decontaminate.find_leaks(documents(rows), items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_at_every_place(spark, documents):
+    # Made-up benchmark questions of 2, 5, 8, 10, 12 and 13 words, and one of numbers.
+    words = "Which of these old ships carried salt and 12 goats over Lake Mirra".split()
+    asks = {n: " ".join(words[:n]) for n in (2, 5, 8, 10, 12, 13)} | {20: "7 12"}
+    items = spark.createDataFrame(list(asks.items()), "item_id long, text string")
+    rows = [(100 * n + i, f"{prose(i, 1)} {lead} {ask}. {prose(9, 2)}") for n, ask in asks.items() for i, lead in enumerate(["Question:", "then", "End."] * 2)]
+    rows += [(1, "8 13 and 9 14"), (2, "Whose of these old ships carried salt and 12 goats")]
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(documents(rows), items).collect()}
+    assert found == {(100 * n + i, m) for n in asks for m in asks for i in range(6) if m == n or m < n < 20}
+
+
 def test_mix_meets_its_targets(documents):
     rows = [(i, prose(5 + i * 7 % 50, i), "en", "abc"[i % 3 if i % 5 else 0]) for i in range(300)] + [(400, prose(9, 1), "en", None)]
     docs = documents([*rows, *ODD])

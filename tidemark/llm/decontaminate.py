@@ -16,7 +16,8 @@ from tidemark.llm.quality import SPACE, SPACES
 from tidemark.operators.joins import bounded_broadcast, snapshot
 
 # A run of matching words that shows a leak.  Every such run holds a window of ``WINDOW``
-# words that starts at a multiple of ``STRIDE`` in the document.
+# words that starts at a multiple of ``STRIDE`` in the document.  Items of up to ``RUN``
+# words must match as a whole instead.
 RUN, WINDOW, STRIDE = 13, 8, 6
 
 UNITS = "km|m|cm|mm|kg|g|mg|l|ml|km/h|mph|miles?|feet|inch(?:es)?|hours?|minutes?|seconds?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent|degrees?"
@@ -38,10 +39,25 @@ def _words(text: Column) -> Column:
     return F.split(F.btrim(text, F.lit(SPACES)), SPACE)
 
 
-def _windows(words: Column, stride: int) -> Column:
-    """(place, hash) of windows of ``words`` at multiples of ``stride``."""
-    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW, F.lit(stride))).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice(words, i + 1, WINDOW)).alias("hash")))
+def _values(text: Column) -> Column:
+    """The words as they stand in ``text``, without the marks after them."""
+    return _words(F.regexp_replace(text, r"(?<=[\p{L}\p{N}])[.,;:!?]+(?=\s|$)", ""))
+
+
+def _windows(words: Column, stride: int, size: int = WINDOW) -> Column:
+    """(place, hash) of windows of ``size`` words at multiples of ``stride``."""
+    starts = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size, F.lit(stride))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice(words, i + 1, size)).alias("hash")))
+
+
+def _openings(text: Column) -> Column:
+    """The template words of ``text``, once for each form that its first word can take after others.
+
+    After a lower-case word or a colon a capitalised word counts as a name, and after a number some are units.
+    """
+    words, trimmed = _words(template(text)), F.btrim(text, F.lit(SPACES))
+    after = [F.get(_words(template(F.concat(F.lit(lead), trimmed))), F.lit(1)) for lead in ("a ", "1 ")]
+    return F.transform(F.array_distinct(F.array(F.get(words, F.lit(0)), *after)), lambda first: F.concat(F.array(first), F.slice(words, F.lit(2), F.size(words))))
 
 
 def _once(value: Column) -> Column:
@@ -54,36 +70,51 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
     Columns: both ids, ``key`` (of id and text, for joins with ``docs``), ``run`` (matching
     words in a row: ``RUN`` at least, or the whole of a shorter item) and ``slots`` (values
-    in placeholders).  Items under ``WINDOW`` words can't be told from ordinary text and find
-    nothing, like null and empty texts.  At least half of the matching words must be the same
-    in both texts, and windows with less than two words besides placeholders don't start a
-    match, so rows of numbers don't match each other.  Repeated rows count once.
+    in placeholders).  Null and empty texts find nothing.  At least half of the matching words
+    must be the same in both texts, and windows with less than two words besides placeholders
+    don't start a match, so rows of numbers don't match each other; an item of up to ``RUN``
+    words with less than two such words must stand there with its own values.  The first word
+    of an item is never a name, wherever the item stands.  Repeated rows count once.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).withColumn("key", F.xxhash64("id", "text"))
-    items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text).alias("item_text")).where("item_text is not null").distinct()
-    items = items.withColumns({"item_raw": _words(F.col("item_text")), "item_words": _words(template(F.col("item_text")))}).drop("item_text")
-    items = snapshot(items.withColumn("item_key", F.xxhash64("item", "item_raw")), "benchmark")
-    literal = F.size(F.filter(F.slice("item_words", F.col("w.place") + 1, WINDOW), lambda x: ~x.contains("<"))) >= 2
-    probes = items.withColumn("w", F.explode(_windows(F.col("item_words"), 1))).where(literal).select("item_key", F.col("w.place").alias("item_place"), F.col("w.hash").alias("hash")).distinct()
+    items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text).alias("item_text")).where(F.btrim("item_text", F.lit(SPACES)) != "").distinct()
+    items = items.withColumns({"item_raw": _values(F.col("item_text")), "item_words": _words(template(F.col("item_text"))), "openings": _openings(F.col("item_text"))}).drop("item_text")
+    items = snapshot(items.withColumns({"item_key": F.xxhash64("item", "item_raw"), "size": F.size("item_words")}), "benchmark")
+    literals = lambda words: F.size(F.filter(words, lambda x: ~x.contains("<")))
+    opened = items.select("item_key", "size", "item_words", F.explode("openings").alias("opening"))
+    long = opened.where(F.col("size") > RUN).withColumn("w", F.explode(_windows(F.col("opening"), 1))).where(literals(F.slice("item_words", F.col("w.place") + 1, WINDOW)) >= 2)
+    short = opened.where(F.col("size") <= RUN).select("item_key", "size", F.lit(0).alias("item_place"), F.xxhash64("opening").alias("hash"))
+    probes = long.select("item_key", "size", F.col("w.place").alias("item_place"), F.col("w.hash").alias("hash")).union(short).distinct()
     probes = bounded_broadcast(snapshot(probes, "benchmark-windows"))
 
-    windows = rows.select("key", _once(_words(template(F.col("text")))).alias("words")).select("key", F.explode(_windows(F.col("words"), STRIDE)).alias("w"))
+    # Short items must match as a whole, so windows of their sizes are looked up at every word.
+    strides = {WINDOW: STRIDE} | {r.size: 1 for r in items.where(F.col("size") <= RUN).select(F.col("size").alias("size")).distinct().collect()}
+    windows = rows.select("key", _once(_words(template(F.col("text")))).alias("words"))
+    windows = windows.select("key", F.explode(F.concat(*[_windows(F.col("words"), stride, size) for size, stride in strides.items()])).alias("w"))
     windows = windows.select("key", F.col("w.place").alias("place"), F.col("w.hash").alias("hash"))
-    matches = windows.join(probes, "hash").select("key", "item_key", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
-    matches = matches.join(bounded_broadcast(items), "item_key")
-
-    both = rows.join(matches, "key").withColumns({"words": _once(_words(template(F.col("text")))), "raw": _once(_words(F.col("text")))})
-    pair = lambda word, i: F.struct(
-        (F.get("words", F.col("shift") + i) == word).alias("same"), word.contains("<").alias("slot"), F.get("item_raw", i).alias("asked"), F.get("raw", F.col("shift") + i).alias("found")
-    )
-    aligned = both.select("id", "item", "key", F.size("item_words").alias("size"), _once(F.transform("item_words", pair)).alias("pairs"))
+    matches = windows.join(probes, "hash").select("key", F.struct("item_key", "size", (F.col("place") - F.col("item_place")).alias("shift")).alias("match"))
+    matches = matches.groupBy("key").agg(F.collect_set("match").alias("matches"))
+
+    # Each text is split once, and only the words beside an item go on.
+    both = rows.join(matches, "key").withColumns({"words": _once(_words(template(F.col("text")))), "raw": _once(_values(F.col("text")))})
+    beside = lambda m: F.transform(F.sequence(F.lit(0), m["size"] - 1), lambda i: F.struct(F.get("words", m["shift"] + i).alias("word"), F.get("raw", m["shift"] + i).alias("value")))
+    passages = both.select("id", "key", F.explode(F.transform("matches", lambda m: F.struct(m["item_key"].alias("item_key"), beside(m).alias("there")))).alias("m"))
+    passages = passages.select("id", "key", "m.item_key", "m.there").join(bounded_broadcast(items.drop("openings")), "item_key")
+
+    def pair(word: Column, i: Column) -> Column:
+        there, asked = F.get("there", i), F.get("item_raw", i)
+        same = (there["word"] == word) | ((i == 0) & (F.lower(there["value"]) == F.lower(asked)))
+        return F.struct(F.coalesce(same, F.lit(False)).alias("same"), word.contains("<").alias("slot"), asked.alias("asked"), there["value"].alias("found"))
+
+    aligned = passages.select("id", "item", "key", "size", literals("item_words").alias("literals"), _once(F.transform("item_words", pair)).alias("pairs"))
     start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("best"))
     step = lambda a, p: F.struct(F.when(p.same, a.now + 1).otherwise(0).alias("now"), F.greatest(a.best, F.when(p.same, a.now + 1).otherwise(0)).alias("best"))
     slots = F.filter("pairs", lambda p: p.same & p.slot)
     judged = aligned.withColumns({"run": _once(F.aggregate("pairs", start, step, lambda a: a.best)), "values": _once(F.array_distinct(slots))})
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda p: p.asked)))
     same = F.size(F.filter("pairs", lambda p: p.same & (~p.slot | (p.asked == p.found))))
-    leaks = judged.where((F.col("run") >= F.least(F.lit(RUN), F.col("size"))) & consistent & (2 * same >= F.size(F.filter("pairs", lambda p: p.same))))
+    enough = (2 * same >= F.size(F.filter("pairs", lambda p: p.same))) & ((F.col("literals") >= 2) | (same == F.col("size")) | (F.col("size") > RUN))
+    leaks = judged.where((F.col("run") >= F.least(F.lit(RUN), F.col("size"))) & consistent & enough)
     return leaks.groupBy("id", "item", "key").agg(F.max("run").alias("run"), F.max(F.size("values")).alias("slots")).withColumnsRenamed({"id": id_column, "item": item_column})
 
 
