@@ -39,6 +39,17 @@ def test_near_duplicates_form_classes(documents):
     assert neardup.find_duplicates(documents([])).count() == 0
 
 
+def test_copies_among_pages_of_one_template_are_found(documents, monkeypatch):
+    # All pages share one bucket and most of their text, but only the two of a pair are similar enough.
+    one = lambda docs: docs.select("id", "content", F.array(F.lit(1).cast("long")).alias("bands"))
+    monkeypatch.setattr(neardup, "_band_hashes", one)
+    monkeypatch.setattr(neardup, "BLOCK", 20_000)
+    page = prose(170, 1)
+    rows = [(2 * i + k, f"{page} {prose(32, 10 + i)} {prose(6, 1000 + 2 * i + k)}") for i in range(60) for k in (0, 1)]
+    groups = {r.doc_id: r.group for r in neardup.find_duplicates(documents(rows), least=0.85).collect()}
+    assert groups == {i: i - i % 2 for i in range(120)}
+
+
 def test_registers_estimate_the_exact_similarity():
     rng = np.random.default_rng(3)
     hashes = rng.integers(0, 2**63, 120).astype(np.uint64)

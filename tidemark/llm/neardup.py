@@ -4,8 +4,9 @@ A text is the multiset of its five-word shingles.  Each shingle sends points of
 process, as dense as its weight, to random registers; a register keeps the shingle whose
 point arrives first.  Two texts agree in a register with the probability Jaccard similarity
 of their weighted shingles.  Points are drawn in order of arrival and only until every
-register of a text is settled.  Bands of registers propose pairs, which are then verified
-on the texts themselves, and verified pairs are joined to classes.
+register of a text is settled.  Texts that share a band of registers are a bucket.  They are
+verified on the texts themselves, first against central texts of the bucket, and then all
+pairs that are not in one class yet.  Verified pairs are joined to classes.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from tidemark.operators.joins import snapshot
 SHINGLE = 5
 BANDS, ROWS = 24, 5
 
+# Bytes of text in a block when the texts of a bucket are compared with each other.
+BLOCK = 1 << 20
+
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -122,15 +126,19 @@ def _band_hashes(docs: DataFrame) -> DataFrame:
     return docs.select("id", "content", "text").mapInArrow(sign, f"id {docs.schema['id'].dataType.simpleString()}, content string, bands array<long>")
 
 
-def _candidates(contents: DataFrame) -> DataFrame:
-    """Pairs of different texts to verify: ``a``, ``b``.
+def _members(contents: DataFrame) -> DataFrame:
+    """``bucket``, ``content`` and the bucket's size ``n``, for buckets of two texts or more."""
+    members = contents.select("content", F.explode("bands").alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    return members.join(sizes, "bucket")
+
+
+def _central_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of different texts to verify first: ``a``, ``b``.
 
     Within a bucket every text is paired with two others only: the one that shares most
     buckets with others, which is the original among edited copies, and the smallest.
     """
-    members = contents.select("content", F.explode("bands").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = snapshot(members.join(sizes, "bucket"), "band-members")
     central = members.groupBy("content").agg(F.sum("n").alias("links"))
     ranked = members.join(central, "content")
     hubs = ranked.groupBy("bucket").agg(F.max(F.struct("links", "content")).alias("top"), F.min("content").alias("low"))
@@ -155,6 +163,60 @@ def _verify(pairs: DataFrame, least: float) -> DataFrame:
     return pairs.select("a", "b", "a_text", "b_text").mapInArrow(similar, "a string, b string")
 
 
+def similar_pairs(text: np.ndarray, hashes: np.ndarray, weight: np.ndarray, root: np.ndarray, outer: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Pairs of an ``outer`` text and any other with a similarity of ``least`` or more and different roots.
+
+    The similarity is never above the common part of the two texts' shares of weight, which
+    is summed for all texts at once, so few pairs need the exact formula.
+    """
+    n = len(root)
+    first = np.searchsorted(text, np.arange(n + 1))
+    share = weight / np.bincount(text, weight, n)[text]
+    known, number = np.unique(hashes, return_inverse=True)
+    own, out = np.zeros(len(known)), []
+    for i in np.flatnonzero(outer):
+        mine = slice(first[i], first[i + 1])
+        own[number[mine]] = share[mine]
+        common = np.bincount(text, np.minimum(own[number], share), n)
+        own[number[mine]] = 0
+        for j in np.flatnonzero((common >= least - 1e-9) & (root != root[i])):
+            other = slice(first[j], first[j + 1])
+            if probability_jaccard(hashes[mine], weight[mine], hashes[other], weight[other]) >= least:
+                out.append((int(i), int(j)))
+    return out
+
+
+def _remaining_links(members: DataFrame, roots: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Pairs of roots (``a``, ``b``) whose classes a pair of similar texts in one bucket joins.
+
+    In each bucket the texts outside its largest class are compared with all others.  Both
+    sides are dealt into blocks by their bytes, and each pair of blocks is a group of its own,
+    so a large bucket is spread over many tasks.
+    """
+    sized = texts.select("content", F.octet_length("text").alias("bytes"))
+    rooted = members.select("bucket", "content").join(sized, "content").join(roots.withColumnRenamed("node", "content"), "content", "left")
+    rooted = snapshot(rooted.withColumn("root", F.coalesce("root", "content")), "rooted-members")
+    classes = rooted.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    buckets = classes.groupBy("bucket").agg(F.max(F.struct("n", "bytes", "root")).alias("main"), F.sum("bytes").alias("bytes"), F.count("*").alias("classes")).where("classes > 1")
+    blocks = lambda size: F.ceil(size / BLOCK).cast("int")
+    buckets = buckets.select("bucket", "main.root", blocks(F.col("bytes")).alias("n_all"), blocks(F.col("bytes") - F.col("main.bytes")).alias("n_outer")).withColumnRenamed("root", "main")
+    dealt = rooted.join(buckets, "bucket").withColumn("outer", F.col("root") != F.col("main"))
+    place = lambda n: F.pmod(F.xxhash64("content"), n).cast("int")
+    upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    inner = dealt.select("bucket", "content", "root", F.explode(upto("n_outer")).alias("i"), place(F.col("n_all")).alias("j"), F.lit(False).alias("outer"))
+    outer = dealt.where("outer").select("bucket", "content", "root", place(F.col("n_outer")).alias("i"), F.explode(upto("n_all")).alias("j"), F.lit(True).alias("outer"))
+    # A text that is on both sides of a pair of blocks comes once.
+    cells = inner.union(outer).groupBy("bucket", "i", "j", "content", "root").agg(F.max("outer").alias("outer"))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        root = cell.column("root").to_numpy()
+        pairs = similar_pairs(*shingles(cell.column("text")), root, cell.column("outer").to_numpy(), least)
+        found = {(min(root[i], root[j]), max(root[i], root[j])) for i, j in pairs}
+        return pa.table({"a": pa.array([a for a, _ in found], pa.string()), "b": pa.array([b for _, b in found], pa.string())})
+
+    return cells.join(texts, "content").groupBy("bucket", "i", "j").applyInArrow(compare, "a string, b string").distinct()
+
+
 def connected(pairs: DataFrame, most_rounds: int = 60) -> DataFrame:
     """``node`` and the smallest node of its component, ``root``, for all nodes in ``pairs`` (a, b).
 
@@ -188,14 +250,17 @@ def find_duplicates(docs: DataFrame, least: float = 0.8, id_column: str = "doc_i
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).withColumn("content", F.md5(F.coalesce("text", F.lit(""))))
     signed = snapshot(_band_hashes(rows), "signatures")
     contents = snapshot(signed.where("size(bands) > 0").groupBy("content").agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "contents")
-    pairs = snapshot(_candidates(contents), "candidates")
+    members = snapshot(_members(contents), "band-members")
+    pairs = snapshot(_central_pairs(members), "candidates")
     # The texts of one document per content that takes part in a pair.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(contents.select("content", "id"), "content")
     texts = snapshot(rows.join(wanted, ["content", "id"]).select("content", "text").dropDuplicates(["content"]), "texts")
     side = lambda name: texts.select(F.col("content").alias(name), F.col("text").alias(f"{name}_text"))
     links = _verify(pairs.join(side("a"), "a").join(side("b"), "b"), least)
     roots = connected(links)
+    joined = connected(_remaining_links(members, roots, texts, least)).select(F.col("node").alias("root"), F.col("root").alias("joined"))
     classes = contents.select("content", "id").join(roots.withColumnRenamed("node", "content"), "content", "left").withColumn("root", F.coalesce("root", "content"))
+    classes = classes.join(joined, "root", "left").select("content", "id", F.coalesce("joined", "root").alias("root"))
     groups = classes.join(classes.groupBy("root").agg(F.min("id").alias("group")), "root").select("content", "group")
     out = signed.select("id", "content").join(groups, "content", "left").withColumn("group", F.coalesce("group", "id"))
     return out.select(F.col("id").alias(id_column), "content", "group", F.col("id").eqNullSafe(F.col("group")).alias("kept"))
