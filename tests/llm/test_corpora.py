@@ -150,6 +150,12 @@ def test_urls_by_rule_and_by_links(spark):
     }
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    rows = [(i, f"https://h{i}.io/", f'<a href="https://h{i - 1}.io/">') for i in range(1, 19)] + [(0, "https://h0.io/", "")]
+    out = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), [("block", "h0.io", "/")]).collect()
+    assert {r.verdict for r in out} == {"block"} and all(r.distrust > 0 for r in out)
+
+
 def test_token_files_hold_every_document(spark, documents, tmp_path):
     from tokenizers import Tokenizer
 

@@ -51,23 +51,30 @@ def host_links(pages: DataFrame, host: str = "host", html: str = "html") -> Data
     return absolute.union(both).where("src <> '' and dst <> '' and src <> dst").distinct()
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 12, keep_every: int = 4) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, keep_every: int = 4) -> DataFrame:
     """Personalised PageRank of several kinds at once: ``kind``, ``host``, ``rank``.
 
     ``links``: ``kind``, ``src``, ``dst``; ``seeds``: ``kind``, ``host``, ``weight`` with a
-    sum of 1 per kind.  Only sums per host move between tasks, and the ranks are written
-    every ``keep_every`` steps, which keeps the plan short and survives lost executors.
+    sum of 1 per kind.  Steps are repeated until they reach no new host and the ranks change
+    by less than ``tolerance`` in all.  Only sums per host move between tasks, and the ranks
+    are written every ``keep_every`` steps, which keeps the plan short and survives lost
+    executors.
     """
     out = links.groupBy("kind", "src").agg(F.count("*").alias("links"))
     edges = snapshot(links.join(out, ["kind", "src"]), "host-links")
     start = snapshot(seeds, "host-seeds")
     ranks = start.withColumnRenamed("weight", "rank")
-    for step in range(1, steps + 1):
-        flow = edges.join(ranks.withColumnRenamed("host", "src"), ["kind", "src"]).select("kind", F.col("dst").alias("host"), (damping * F.col("rank") / F.col("links")).alias("rank"))
-        ranks = flow.union(start.select("kind", "host", (1 - damping) * F.col("weight"))).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if step % keep_every == 0 or step == steps:
-            ranks = snapshot(ranks, "host-ranks")
-    return ranks
+    while True:
+        before = ranks
+        for _ in range(keep_every):
+            flow = edges.join(ranks.withColumnRenamed("host", "src"), ["kind", "src"]).select("kind", F.col("dst").alias("host"), (damping * F.col("rank") / F.col("links")).alias("rank"))
+            ranks = flow.union(start.select("kind", "host", (1 - damping) * F.col("weight"))).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = snapshot(ranks, "host-ranks")
+        # Seeds keep a rank, so a host once reached stays reached.
+        both = ranks.join(before.withColumnRenamed("rank", "old"), ["kind", "host"], "left")
+        change, new = both.agg(F.sum(F.abs(F.col("rank") - F.coalesce("old", F.lit(0.0)))), F.count(F.when(F.col("old").isNull(), 1))).first()
+        if not new and (change or 0) < tolerance:
+            return ranks
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], threshold: float = 1.0, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
