@@ -71,6 +71,18 @@ def test_scan_finds_a_changed_passage_and_keeps_every_row(documents):
     assert {r.doc_id: r.labels for r in out if r.labels} == {70: "mit"}
 
 
+def test_words_that_tell_licenses_apart_must_stand_there(documents):
+    gpl = "This work is licensed under the GNU General Public License"
+    apache = next(t.text for t in licenses.PASSAGES if t.label == "apache-2")
+    texts = {
+        f"{gpl}, version 3.": "gpl-3", f"{gpl} (GPL) version 3 or later": "gpl-3", f"{gpl} v3": "gpl-3", f"{gpl} as published by the Free Software Foundation, either version 3 of it": "gpl-3",
+        f"{gpl}, version 2": "", gpl: "", f"{gpl}, version 2, see section 3": "", gpl.replace("GNU", "GNU Lesser") + ", version 3": "",
+        apache: "apache-2", apache.replace("apache.org/licenses/LICENSE-2.0", "mozilla.org/MPL/"): "",
+    }
+    out = licenses.scan(documents(list(enumerate(texts)))).collect()
+    assert {r.doc_id: r.labels for r in out} == dict(enumerate(texts.values()))
+
+
 def _without_repeats(texts, k=repeats.WINDOW):
     words = [(t or "").split() for t in texts]
     seen = Counter(tuple(w[i : i + k]) for w in words for i in range(len(w) - k + 1))
