@@ -33,7 +33,8 @@ def test_record_path_broadcasts_positions_and_pushes_filters(spark, data_dir):
     p = plan(batch)
     assert "BroadcastHashJoin" in p
     assert "SortMergeJoin" not in p
-    assert "In(topic, [clickstream,orders.v1])" in p
+    pushed = p.split("PushedFilters:")[1].split("\n")[0]
+    assert all(f"EqualTo(topic,{t})" in pushed for t in topics)
     assert "GreaterThanOrEqual(log_offset," in p
     assert "Python" not in p and "ArrowEval" not in p
 
@@ -81,3 +82,19 @@ def test_topic_partitioned_log_prunes_directories(spark):
     assert "IN (a,c)" in p.split("PartitionFilters:")[1].split("\n")[0]
     assert sorted((r.topic, r.log_offset) for r in df.collect()) == [("a", 1), ("c", 3)]
     assert log.columns[:3] == ["topic", "partition_id", "log_offset"]
+
+
+def test_bounds_of_a_divided_log_come_from_footers(spark):
+    from tests.helpers import log_df
+    from tidemark.session import work_path
+    from tidemark.sources.segments import SegmentIndex, stored_bounds
+
+    folder = work_path(spark, "divided-log")
+    log_df(spark, [("a", 0, 1), ("a", 0, 9), ("a", 1, 4), ("b", 0, 7)]).write.partitionBy("topic", "partition_id").parquet(folder)
+    bounds = stored_bounds(spark, folder)
+    assert "PushedAggregation: [MIN(log_offset), MAX(log_offset)]" in plan(bounds)
+    assert sorted(map(tuple, bounds.collect())) == [("a", 0, 1, 10), ("a", 1, 4, 5), ("b", 0, 7, 8)]
+    index = SegmentIndex(spark, folder, work_path(spark, "divided-index"))
+    assert {(r.topic, r.partition_id, r.first_offset, r.last_offset) for r in index.refresh().collect()} == {("a", 0, 1, 9), ("a", 1, 4, 4), ("b", 0, 7, 7)}
+    log_df(spark, [("c", 0, 1)]).write.partitionBy("topic", "partition_id").mode("append").parquet(folder)
+    assert {r.topic for r in index.refresh().collect()} == {"a", "b", "c"}

@@ -36,6 +36,16 @@ def test_late_records_correct_reported_hours(spark):
     assert run() == [(3, 1, 5)]
 
 
+def test_a_segment_exported_again_counts_once(spark):
+    source, out = work_path(spark, "traffic-log"), work_path(spark, "traffic")
+    log_df(spark, [("t", 0, 1), ("t", 0, 2)]).coalesce(1).write.parquet(source + "/1")
+    log_df(spark, [("t", 0, 2), ("t", 0, 3)]).coalesce(1).write.parquet(source + "/2")
+    hours = streaming_jobs.hourly_topic_traffic(spark, "", out, source + "/*", max_files_per_trigger=1, batch_seconds=1)
+    assert [r.record_count for r in hours.collect()] == [3]
+    landed = streaming_jobs.land_exactly_once(spark, "", work_path(spark, "landed"), source + "/*", max_files_per_trigger=1)
+    assert sorted(r.log_offset for r in landed.collect()) == [1, 2, 3]
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_landed_table_matches_reference_sql(spark, data_dir, name):
     folder = os.path.join(data_dir, name)

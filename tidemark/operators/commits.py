@@ -1,12 +1,11 @@
-"""The offset store as append-only Parquet: commits, compaction, position tables.
+"""The offset store: commits, compaction, position tables.
 
 Every commit is a new row; nothing is rewritten, so a crash can lose at
 most the commit being written, never an earlier one.  A batch of commits
 is written as one file by one task, with ``commit_id`` values above every
-existing one, which makes "newest commit wins" well defined.  Ids are drawn
-from the store's current maximum, so a store takes one writer at a time;
-consumers that commit concurrently keep separate stores (one per namespace or
-group), as each group's single consumer does.
+existing one, which makes "newest commit wins" well defined.  A store takes
+one writer at a time; consumers that commit concurrently keep separate stores
+(one per namespace or group), as each group's single consumer does.
 """
 
 from __future__ import annotations
@@ -16,50 +15,36 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.growing import GrowingTable, file_system, path_exists
 from tidemark.operators.positions import scope_positions, stored_positions, winning_commits
 from tidemark.schemas import COMMIT_SCHEMA, KEY, SCOPE, STORE_KEY, Scope
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 class CommitStore:
-    """Commit history at ``path``, optionally on top of a read-only ``base`` history.
+    """Commits at ``path``, optionally on top of a read-only ``base`` history.
 
     ``base`` lets a job start from a table it may not write to (an archive,
     another cluster's export): reads see ``base`` plus this store's own
-    appends, and appends go to ``path`` only.
+    commits, and new ones go to ``path`` only.  After every ``merge_after`` batches of
+    commits only the deciding commit of each key is kept, so the store's size depends
+    on its keys and not on how long its consumer has run.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None, base: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str | None, base: DataFrame | None = None, merge_after: int = 50):
         self.spark = spark
         self.path = path
         self.base = base
+        self._table = None if path is None else GrowingTable(spark, path, COMMIT_SCHEMA, winning_commits, merge_after)
         self._last_id: int | None = None
 
-    def own(self) -> DataFrame | None:
-        if self.path is None or not path_exists(self.spark, self.path):
-            return None
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path)
-
     def history(self) -> DataFrame:
-        """All commits, oldest to newest by ``commit_id`` order (not sorted)."""
-        own = self.own()
-        parts = [d for d in (self.base, own) if d is not None]
+        """The commits that are kept, in no order."""
+        parts = [] if self.base is None else [self.base.select(*COMMIT_SCHEMA.fieldNames())]
+        if self._table is not None:
+            parts.append(self._table.read())
         if not parts:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        out = parts[0].select(*COMMIT_SCHEMA.fieldNames())
-        for d in parts[1:]:
-            out = out.unionByName(d.select(*COMMIT_SCHEMA.fieldNames()))
-        return out
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def positions(self, scope: Scope | None = None, topics=None) -> DataFrame:
         """Current positions: all scopes (``stored_positions``) or one scope's topics."""
@@ -83,7 +68,7 @@ class CommitStore:
         written as a single file.  ``row_count``, when the caller knows it,
         saves reading the new high-water mark back.
         """
-        if self.path is None:
+        if self._table is None:
             raise ValueError("this store is read-only: it has no path to append to")
         base_id = self.last_commit_id()
         numbered = (
@@ -97,12 +82,7 @@ class CommitStore:
                 F.current_timestamp().alias("committed_at"),
             )
         )
-        numbered.write.mode("append").parquet(self.path)
-        appended = (
-            self.spark.read.schema(COMMIT_SCHEMA)
-            .parquet(self.path)
-            .where(F.col("commit_id") > F.lit(base_id))
-        )
+        appended = self._table.add(numbered)
         if row_count is None:
             top = appended.agg(F.max("commit_id")).first()[0]
             self._last_id = int(top) if top is not None else base_id
@@ -128,8 +108,11 @@ class CommitStore:
         Loading positions from the result equals loading them from the full
         history; later commits append to the new store.
         """
-        winning_commits(self.history()).write.mode("errorifexists").parquet(path)
-        return CommitStore(self.spark, path)
+        if path_exists(self.spark, path):
+            raise FileExistsError(path)
+        store = CommitStore(self.spark, path)
+        store._table.add(winning_commits(self.history()))
+        return store
 
 
 def split_unfilled(commits: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -157,7 +140,7 @@ class PositionsTable:
     def versions(self) -> list[int]:
         if not path_exists(self.spark, self.path):
             return []
-        fs, p = _fs(self.spark, self.path)
+        fs, p = file_system(self.spark, self.path)
         out = []
         for st in fs.listStatus(p):
             name = st.getPath().getName()

@@ -42,6 +42,7 @@ from tidemark.plans.defaults import (
 from tidemark.schemas import COORD, KEY, STORE_KEY, Scope
 from tidemark.session import work_path
 from tidemark.sources.kafka import assign_specs, offsets_spec
+from tidemark.sources.segments import stored_bounds
 from tidemark.sources.tables import Tables
 
 
@@ -96,12 +97,12 @@ def config_batch_seconds(t: Tables, config_id: int) -> int:
 
 def earliest_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First retained offset of each partition in the log."""
-    return bnd.earliest_offsets(Tables(spark, tables_dir).log)
+    return stored_bounds(spark, Tables(spark, tables_dir).path("log_records")).select(*KEY, "earliest_offset")
 
 
 def latest_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End of the log per partition: the next offset to be written."""
-    return bnd.latest_offsets(Tables(spark, tables_dir).log)
+    return stored_bounds(spark, Tables(spark, tables_dir).path("log_records")).select(*KEY, "latest_offset")
 
 
 def list_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,32 +9,32 @@ resumes from: give every run of a group the same one.
 from __future__ import annotations
 
 import posixpath
-import signal
-import time
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.commits import CommitStore, path_exists
+from tidemark.operators.commits import CommitStore
+from tidemark.operators.growing import GrowingTable, path_exists
 from tidemark.operators.positions import polled_bounds
 from tidemark.operators.records import newest_per_key
 from tidemark.plans.defaults import CLICK_ETL, CLICK_ETL_TOPICS, STREAMING_CONFIG_ID
 from tidemark.plans.jobs import config_batch_seconds, config_settings
 from tidemark.schemas import COORD, KEY, Scope
 from tidemark.sources.kafka import read_kafka_stream
-from tidemark.sources.tables import Tables, read_log
+from tidemark.sources.tables import Tables
 from tidemark.streaming.batches import run_micro_batches
 from tidemark.streaming.consumer import ResumableConsumer, RunReport
-from tidemark.streaming.sinks import LANDED_SCHEMA, LINES_SCHEMA, RECORDS_SCHEMA, LandingSink, LinesTableSink, RawRecordsSink
+from tidemark.streaming.runs import StopRequest
+from tidemark.streaming.sinks import LANDED_SCHEMA, LINES_SCHEMA, RECORDS_SCHEMA, HourlyTraffic, LandingSink, LinesTableSink, RawRecordsSink
 
 
 _SCHEMAS = {
     "lines": LINES_SCHEMA,
     "records": RECORDS_SCHEMA,
     "landed": LANDED_SCHEMA,
-    "hours": "topic string, hour_start timestamp, record_count long, tombstones long, payload_bytes long",
+    "segments_read": "run_id string, topic string, partition_id int, segment_base long, first_unread long, record_count long",
 }
 
 
@@ -85,8 +85,7 @@ def resume_consume(spark: SparkSession, tables_dir: str, out: str, config_id: in
 
 
 def _run_until_stopped(c: ResumableConsumer) -> RunReport:
-    for name in (signal.SIGTERM, signal.SIGINT):
-        signal.signal(name, lambda *_: c.stop())
+    c.stop_request.on_signals()
     return _checked(c.run(available_now=False, until_caught_up=False), "stopped")
 
 
@@ -94,6 +93,27 @@ def _printed(spark: SparkSession, out: str, report: RunReport) -> DataFrame:
     return _written(spark, out, "lines").where(F.col("run_id") == report.run_id).select("topic", "message")
 
 
+def resume_on_long_log(spark: SparkSession, tables_dir: str, out: str, source: str, scope: Scope = CLICK_ETL,
+                       topics: Sequence[str] = CLICK_ETL_TOPICS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Resumes a group on a log that keeps months of segments and reads it to its end.
+
+    Only segments with unread records are opened.  Returns these, with the first record read
+    of each and how many there were; a second run returns none."""
+    t = Tables(spark, tables_dir)
+    c = _consumer(spark, t, scope, topics, out, source, max_files_per_trigger=max_files_per_trigger)
+    lines, read = c.sink, posixpath.join(out, "segments_read")
+
+    def print_and_count(records: DataFrame, run_id: str, batch_id: int) -> None:
+        lines(records, run_id, batch_id)
+        records.groupBy(*KEY, "segment_base").agg(F.min("log_offset").alias("first_unread"), F.count(F.lit(1)).alias("record_count")).write.mode(
+            "overwrite").parquet(posixpath.join(read, f"run_id={run_id}", f"batch_id={batch_id}"))
+
+    c.sink = print_and_count
+    report = _checked(c.run(), "finished")
+    return _written(spark, out, "segments_read").where(F.col("run_id") == report.run_id).groupBy(*KEY, "segment_base").agg(
+        F.min("first_unread").alias("first_unread"), F.sum("record_count").alias("record_count"))
+
+
 def consume_from_brokers(spark: SparkSession, tables_dir: str, out: str, config_id: int = STREAMING_CONFIG_ID,
                          source_options: dict[str, str] | None = None) -> DataFrame:
     """Consumes one configured app's topics from its own brokers until SIGTERM or SIGINT,
@@ -219,10 +239,14 @@ def stream_lag_per_batch(spark: SparkSession, tables_dir: str, out: str, scope:
     )
 
 
+def _until(until_stopped: bool) -> StopRequest | None:
+    return StopRequest().on_signals() if until_stopped else None
+
+
 def micro_batches(spark: SparkSession, tables_dir: str, out: str, source: str | None = None, max_files_per_trigger: int | None = None,
-                  batch_seconds: int = 5) -> DataFrame:
+                  batch_seconds: int = 5, until_stopped: bool = False) -> DataFrame:
     """Runs a per-batch action on 5-second processing-time batches of the log stream
-    until it has caught up: each batch's records, partitions and offset span per
+    until it has caught up, or with ``until_stopped`` until SIGTERM or SIGINT: each batch's records, partitions and offset span per
     topic are appended to a table, which is returned."""
     t = Tables(spark, tables_dir)
     stats_path = posixpath.join(out, "batch_stats")
@@ -242,29 +266,36 @@ def micro_batches(spark: SparkSession, tables_dir: str, out: str, source: str |
         posixpath.join(out, "stream-checkpoint"),
         batch_seconds=batch_seconds,
         max_files_per_trigger=max_files_per_trigger,
+        stop=_until(until_stopped),
     )
     return spark.read.parquet(stats_path)
 
 
+def _state_table(spark: SparkSession, out: str) -> GrowingTable:
+    schema = "topic string, partition_id int, record_key binary, log_offset long, record_value binary, record_ts timestamp"
+    return GrowingTable(spark, posixpath.join(out, "state"), schema, newest_per_key)
+
+
+def topic_state(spark: SparkSession, out: str) -> DataFrame:
+    """The current message of every key, as of the last batch that :func:`keep_topic_state`
+    finished under ``out``; it can be read while the stream runs."""
+    return newest_per_key(_state_table(spark, out).read()).where("record_value is not null")
+
+
 def keep_topic_state(spark: SparkSession, tables_dir: str, out: str, source: str | None = None,
-                     max_files_per_trigger: int | None = None, batch_seconds: int = 5) -> DataFrame:
+                     max_files_per_trigger: int | None = None, batch_seconds: int = 5, until_stopped: bool = False) -> DataFrame:
     """Keeps the current message of every key, as compacted topics are meant to be read.
 
-    Each batch adds its newest record per key to ``changes``; when the stream has caught up,
-    the state is written as a new table under ``state`` and returned.  A later run with the
-    same ``out`` reads only files that are new since.  A repeated batch replaces its own
-    changes, and tombstones stay among them, so neither repeats nor the order of the
+    Each batch adds its newest record per key to a table that merges them into one state from time
+    to time; :func:`topic_state` reads it.  A later run with the
+    same ``out`` reads only files that are new since.  A repeated batch is added once, and
+    tombstones stay in the table, so neither repeats nor the order of the
     batches alter the state."""
-    changes = posixpath.join(out, "changes")
-
-    def add_changes(batch: DataFrame, batch_id: int) -> None:
-        newest_per_key(batch).write.mode("overwrite").parquet(posixpath.join(changes, f"batch_id={batch_id}"))
-
-    run_micro_batches(spark, source or Tables(spark, tables_dir).path("log_records"), add_changes, posixpath.join(out, "stream-checkpoint"),
-                      batch_seconds=batch_seconds, max_files_per_trigger=max_files_per_trigger)
-    version = posixpath.join(out, "state", f"version-{time.time_ns()}")
-    newest_per_key(spark.read.parquet(changes)).where("record_value is not null").write.parquet(version)
-    return spark.read.parquet(version)
+    state = _state_table(spark, out)
+    run_micro_batches(spark, source or Tables(spark, tables_dir).path("log_records"), lambda batch, n: state.add(newest_per_key(batch), n + 1),
+                      posixpath.join(out, "stream-checkpoint"), batch_seconds=batch_seconds, max_files_per_trigger=max_files_per_trigger,
+                      stop=_until(until_stopped))
+    return topic_state(spark, out)
 
 
 def land_exactly_once(spark: SparkSession, tables_dir: str, out: str, source: str | None = None,
@@ -274,15 +305,10 @@ def land_exactly_once(spark: SparkSession, tables_dir: str, out: str, source: st
 
     A later run with the same ``out`` adds what is new.  ``fail_in_batch`` rehearses a
     failure: a first run breaks off between that batch's rows and its commit."""
-    t = Tables(spark, tables_dir)
-    source = source or t.path("log_records")
-    topics = [r.topic for r in read_log(spark, source).select("topic").distinct().collect()]
-    if not topics:
-        return _written(spark, out, "landed")
     scope = Scope("landing", "/offsets", "landing")
     store = CommitStore(spark, posixpath.join(out, "commits"))
-    c = ResumableConsumer(spark, source, store, scope, topics, LandingSink(posixpath.join(out, "landed"), store, scope), out,
-                          max_files_per_trigger=max_files_per_trigger)
+    c = ResumableConsumer(spark, source or Tables(spark, tables_dir).path("log_records"), store, scope, None,
+                          LandingSink(posixpath.join(out, "landed"), store, scope), out, max_files_per_trigger=max_files_per_trigger)
     if fail_in_batch is not None:
         _fail_once(c, fail_in_batch)
     _checked(c.run(), "finished")
@@ -290,22 +316,17 @@ def land_exactly_once(spark: SparkSession, tables_dir: str, out: str, source: st
 
 
 def hourly_topic_traffic(spark: SparkSession, tables_dir: str, out: str, source: str | None = None,
-                         max_files_per_trigger: int | None = None, batch_seconds: int = 5) -> DataFrame:
+                         max_files_per_trigger: int | None = None, batch_seconds: int = 5, until_stopped: bool = False) -> DataFrame:
     """Records, tombstones and payload bytes per topic and UTC hour of production.
 
-    Each batch adds its own sums per hour to ``hours`` under ``out``, and the result adds
-    these up, so late records correct hours that were already reported.  A repeated batch
-    replaces its sums.  A later run with the same ``out`` reads only new files.  Copies of a
-    record come from one segment file and so arrive in one batch, where they count once."""
-
-    def add_hours(batch: DataFrame, batch_id: int) -> None:
-        hour = F.expr("timestamp_seconds(floor(unix_seconds(record_ts) / 3600) * 3600)")
-        once = batch.select(*COORD, hour.alias("hour_start"), F.octet_length("record_value").alias("size")).dropDuplicates(COORD)
-        once.groupBy("topic", "hour_start").agg(
-            F.count(F.lit(1)).alias("record_count"), F.count_if(F.col("size").isNull()).alias("tombstones"),
-            F.coalesce(F.sum("size"), F.lit(0)).alias("payload_bytes"),
-        ).write.mode("overwrite").parquet(posixpath.join(out, "hours", f"batch_id={batch_id}"))
-
-    run_micro_batches(spark, source or Tables(spark, tables_dir).path("log_records"), add_hours, posixpath.join(out, "stream-checkpoint"),
-                      batch_seconds=batch_seconds, max_files_per_trigger=max_files_per_trigger)
-    return _written(spark, out, "hours").groupBy("topic", "hour_start").agg(*(F.sum(c).alias(c) for c in ("record_count", "tombstones", "payload_bytes")))
+    Every record counts once, also if its segment is exported again or its batch repeated, and
+    late records correct hours that were already reported.  A later run with the same
+    ``out`` reads only what is new.  ``until_stopped`` keeps the sums current until SIGTERM or SIGINT."""
+    traffic = HourlyTraffic(spark, posixpath.join(out, "hours"))
+    c = ResumableConsumer(spark, source or Tables(spark, tables_dir).path("log_records"), traffic, Scope("traffic", "/offsets", "traffic"), None,
+                          traffic, out, batch_seconds=batch_seconds, max_files_per_trigger=max_files_per_trigger)
+    if until_stopped:
+        _run_until_stopped(c)
+    else:
+        _checked(c.run(available_now=False), "finished")
+    return traffic.totals()

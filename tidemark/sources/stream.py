@@ -10,9 +10,13 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tidemark.schemas import LOG_SCHEMA
 
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """``path`` as the file source accepts it: folders as they are, a single file
@@ -26,9 +30,16 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def _reader(spark: SparkSession, max_files_per_trigger: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else spark.readStream
+
+
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The log read as a stream with the explicit log schema (no inference)."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(spark, path))
+    return _reader(spark, max_files_per_trigger).schema(LOG_SCHEMA).parquet(stream_path(spark, path))
+
+
+def read_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``file``, the paths of the log's files as they arrive; none is opened."""
+    files = _reader(spark, max_files_per_trigger).schema(FILE_SCHEMA).format("binaryFile").load(stream_path(spark, path))
+    return files.select(F.col("_metadata.file_path").alias("file"))

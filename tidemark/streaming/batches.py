@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources.stream import read_log_stream
+from tidemark.streaming.runs import StopRequest, await_end
+
+
+class _Ended(RuntimeError):
+    """Keeps a batch from starting once the run is over."""
 
 
 def run_micro_batches(
@@ -17,30 +24,40 @@ def run_micro_batches(
     *,
     batch_seconds: int = 5,
     max_files_per_trigger: int | None = None,
-    until_caught_up: bool = True,
+    stop: StopRequest | None = None,
     timeout_seconds: float | None = None,
 ) -> int:
     """Streams ``source`` with a ``batch_seconds`` processing-time trigger and calls
     ``action(batch, batch_id)`` per batch.
 
-    With ``until_caught_up`` the query stops once everything the source held is
-    processed; otherwise it runs for ``timeout_seconds``, or until the query is stopped
-    if that is not given.  Returns the number of
+    Without ``stop`` the run ends once everything the source held is processed; with
+    it, files that arrive later are read too, until the request is made.  Either way the
+    current batch is finished first, also after ``timeout_seconds``.  Returns the number of
     batches that ran.
     """
+    ran, closed, in_batch = [0], threading.Event(), threading.Lock()
+
+    def counted(batch: DataFrame, batch_id: int) -> None:
+        with in_batch:
+            if closed.is_set():
+                raise _Ended
+            action(batch, batch_id)
+            ran[0] += 1
+
     query = (
         read_log_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(action)
+        .writeStream.foreachBatch(counted)
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=f"{batch_seconds} seconds")
         .start()
     )
     try:
-        if until_caught_up:
-            query.processAllAvailable()
-        else:
-            query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
-        progress = query.recentProgress
+        await_end(query, stop or StopRequest(), until_caught_up=stop is None, timeout_seconds=timeout_seconds)
+        with in_batch:
+            closed.set()
+    except StreamingQueryException as e:
+        if _Ended.__name__ not in str(e):
+            raise
     finally:
         query.stop()
-    return sum(1 for p in progress if p.get("numInputRows", 0) > 0)
+    return ran[0]
