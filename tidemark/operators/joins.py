@@ -17,16 +17,16 @@ from tidemark.session import work_path
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def snapshot(df: DataFrame, name: str = "snapshot") -> DataFrame:
+def snapshot(df: DataFrame, name: str = "snapshot", **options: str | int) -> DataFrame:
     """Materialize a small derived table once, cutting its lineage.
 
     The table is written as Parquet under the shared folder and read back, so
     it survives executor loss, later appends to its inputs cannot change it,
     and it is computed by exactly one job (an eager ``checkpoint()`` computes
-    its input twice: once to count, once to write).
+    its input twice: once to count, once to write).  ``options`` go to the Parquet writer.
     """
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
