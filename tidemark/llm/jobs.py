@@ -11,7 +11,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, language, licenses, mixing, neardup, quality, repeats, tokens, urls
+from tidemark.llm import collocations, decontaminate, language, licenses, mixing, neardup, pages, quality, repeats, tokens, urls
 from tidemark.session import work_path
 
 # Which urls may be used: (verdict, host, path), the longest fitting one decides.
@@ -81,3 +81,13 @@ def group_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that contain a benchmark item, with the items."""
     return decontaminate.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark")).select("doc_id", "item_id", "run", "slots")
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read(spark, folder, "documents"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return pages.extract_text(read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
