@@ -6,6 +6,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from tests.helpers import log_df
 from tidemark.operators.records import dedupe_log
 from tidemark.plans import jobs
 from tidemark.session import work_path
@@ -123,16 +124,27 @@ def test_backlog_estimate_from_a_kept_summary(spark, folder):
     assert kept == fresh and kept
 
 
-@pytest.mark.parametrize("limit", [1_000_000, 7])
+@pytest.mark.parametrize("limit", [1 << 20, 300])
 def test_copies_go_without_shuffling_payloads(spark, folder, records, limit):
     log = jobs.Tables(spark, folder).log
-    # Several folders, so that the files can fall into several groups.
+    # Several files, so that they can fall into several groups.
     path = work_path(spark, "log-files")
     log.repartition(6).write.parquet(path)
-    clean = dedupe_log(spark.read.parquet(path), max_broadcast_rows=limit)
+    clean = dedupe_log(spark.read.parquet(path), max_broadcast_bytes=limit)
     got = [(r.topic, r.partition_id, r.log_offset) for r in clean.select("topic", "partition_id", "log_offset").collect()]
     assert len(got) == len(set(got)) and set(got) == set(records)
-    if limit > 7:
-        plan = clean._jdf.queryExecution().executedPlan().toString()
-        assert len([x for x in plan.split("\n") if "FileScan" in x and "record_value" in x]) == 1
-        assert not [x for x in plan.split("\n") if "Exchange" in x and ("record_value" in x or "hashpartitioning" in x)]
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    scans = [x for x in plan.split("\n") if "FileScan" in x and "record_value" in x]
+    # Each file is read once: by the only scan, or by the one whose range of paths it falls into.
+    assert len(scans) == 1 if limit > 300 else len(scans) > 1
+    assert not [x for x in plan.split("\n") if "Exchange" in x and ("record_value" in x or "hashpartitioning" in x)]
+
+
+def test_all_copies_in_one_file_take_one_scan(spark):
+    rows = [("t", 0, o // 2) for o in range(2000)]
+    path = work_path(spark, "one-file")
+    log_df(spark, rows).coalesce(1).write.parquet(path)
+    clean = dedupe_log(spark.read.parquet(path), max_broadcast_bytes=1)
+    assert sorted(r.log_offset for r in clean.select("log_offset").collect()) == list(range(1000))
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert len([x for x in plan.split("\n") if "FileScan" in x and "record_value" in x]) == 1

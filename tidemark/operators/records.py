@@ -7,14 +7,13 @@ files.  Range and position tables are broadcast after a size check.
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import printed_line, utf8_text
@@ -57,24 +56,40 @@ def surplus_copies(placed: DataFrame) -> DataFrame:
     return rows.join(snapshot(copied.drop("_n"), "copied"), COORD).where("_id <> _kept").select("_file", "_row")
 
 
-def dedupe_log(log: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def surplus_sets(surplus: DataFrame) -> DataFrame:
+    """The surplus rows of each ``_file`` as one bit per row: bit ``r % 64`` of ``bits[r / 64]``.
+
+    However many copies a file holds, its set takes an eighth of a byte per row of the file."""
+    words = surplus.groupBy("_file", F.expr("_row div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(_row % 64 as int)))").alias("word"))
+    in_order = words.groupBy("_file").agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("words"))
+    filled = "transform(words, (w, i) -> concat(array_repeat(0L, cast(w.at - if(i = 0, -1, words[i - 1].at) - 1 as int)), array(w.word)))"
+    return in_order.select("_file", F.flatten(F.expr(filled)).alias("bits"))
+
+
+def dedupe_log(log: DataFrame, max_broadcast_bytes: int = 64 << 20) -> DataFrame:
     """One row per log coordinate; payloads are read once and not shuffled.
 
-    The places of surplus copies are broadcast to the scan, which skips them.  If there
-    are more than ``max_broadcast_rows``, the files are read in as many groups as it
-    takes, each with the places in its own files.
+    The sets of surplus copies are broadcast to the scan, which skips these rows.  If they take
+    more than ``max_broadcast_bytes``, the files are read in several groups, each with the
+    sets of its own files: at most that size and one file's set.
     """
     placed = log if "_file" in log.columns else with_places(log)
-    surplus = snapshot(surplus_copies(placed), "surplus")
-    groups = math.ceil(surplus.count() / max_broadcast_rows)
-    if groups == 0:
+    sets = snapshot(surplus_sets(surplus_copies(placed)).withColumn("_bytes", 8 * F.size("bits") + F.length("_file")), "surplus")
+    so_far = F.sum("_bytes").over(Window.orderBy("_file")) - F.col("_bytes")
+    groups = sets.select("_file", F.floor(so_far / max_broadcast_bytes).alias("group"))
+    firsts = [r.first for r in groups.groupBy("group").agg(F.min("_file").alias("first")).orderBy("group").collect()]
+    if not firsts:
         return placed.drop("_file", "_row")
 
-    def kept(group: int) -> DataFrame:
-        mine = F.pmod(F.xxhash64("_file"), F.lit(groups)) == group
-        return placed.where(mine).join(F.broadcast(surplus.where(mine)), ["_file", "_row"], "left_anti")
+    def kept(n: int) -> DataFrame:
+        """The rows of the files from the ``n``-th group's first to the next one's; the path alone decides, so no other file is opened."""
+        mine = F.lit(True) if n == 0 else F.col("_file") >= firsts[n]
+        if n + 1 < len(firsts):
+            mine &= F.col("_file") < firsts[n + 1]
+        is_surplus = F.expr("getbit(get(bits, cast(_row div 64 as int)), cast(_row % 64 as int)) = 1")
+        return placed.where(mine).join(F.broadcast(sets.where(mine).drop("_bytes")), "_file", "left").where(~F.coalesce(is_surplus, F.lit(False))).drop("bits")
 
-    return reduce(DataFrame.unionByName, map(kept, range(groups))).drop("_file", "_row")
+    return reduce(DataFrame.unionByName, map(kept, range(len(firsts)))).drop("_file", "_row")
 
 
 def newest_per_key(log: DataFrame) -> DataFrame:
