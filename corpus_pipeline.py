@@ -1,12 +1,14 @@
 """From raw documents to token files, in five stages.
 
 Each stage takes what the one before it kept and is written as a table, so a run that loses
-executors repeats one stage at most.
+executors repeats one stage at most.  Columns besides id, text, source and language are passed on as
+they are.  A document without text fails the quality rules; an empty table passes through all stages.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm import decontaminate, mixing, neardup, quality, tokens
 from tidemark.llm.jobs import read, read_tokenizer
@@ -17,7 +19,7 @@ from tidemark.session import work_path
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop what the base rules or the rules learned from the labels reject."""
     rules = quality.fit_rules(docs, read(spark, folder, "labels"))
-    return quality.judge(docs, rules).where("kept").select(*docs.columns)
+    return quality.judge(docs.select(F.struct("*").alias("document"), "text"), rules).where("kept").select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

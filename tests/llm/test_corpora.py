@@ -94,6 +94,30 @@ def test_short_items_are_found_at_every_place(spark, documents):
     assert found == {(100 * n + i, m) for n in asks for m in asks for i in range(6) if m == n or m < n < 20}
 
 
+def test_items_are_found_in_any_layout(spark, documents):
+    # Made-up benchmark questions of 10 and 21 words, with a name in the middle.
+    asks = ["Which old ship carried salt for Mirra over the lake", "Which of these two old ships carried the salt that Mirra had bought in the harbour over the lake at night"]
+    items = spark.createDataFrame(list(enumerate(asks)), "item_id long, text string")
+    layouts = [lambda q: q.replace(" ", "\n"), lambda q: q.replace(" ", "  "), lambda q: f'"{q}?"', lambda q: f"({q})", lambda q: f"«{q}», he said", lambda q: f"Question:\n{q}", lambda q: q.replace("Mirra", '"Mirra"')]
+    rows = [(10 * i + n, f"{prose(4 + i, 1)} {layout(q)} {prose(9, 2)}") for i, layout in enumerate(layouts) for n, q in enumerate(asks)]
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(documents(rows), items).collect()}
+    assert found == {(r[0], r[0] % 10) for r in rows}
+
+
+def test_columns_of_any_name_stay(spark):
+    schema = "doc_id long, text string, source string, lang string, _key string, key string, row string, _copy string, _n string, kept string, rule string"
+    docs = spark.createDataFrame([(i, prose(30, i), "s", "en", *"abcdefg") for i in range(4)], schema)
+    items = spark.createDataFrame([(1, prose(20, 99))], "item_id long, text string")
+    for out in (neardup.drop_duplicates(docs), decontaminate.drop_leaks(docs, items), mixing.apply_mix(docs)):
+        assert out.columns == docs.columns and {tuple(r) for r in out.collect()} <= {tuple(r) for r in docs.collect()}
+
+
+def test_owners_under_a_shared_suffix_are_not_linked(spark):
+    hosts = [("shop.co.uk",), ("bad.co.uk",), ("www.bad.co.uk",), ("a.example.org",)]
+    links = urls.host_links(spark.createDataFrame([(h, None) for (h,) in hosts], "host string, html string")).collect()
+    assert {(r.src, r.dst) for r in links if r.src < r.dst} == {("bad.co.uk", "www.bad.co.uk"), ("a.example.org", "example.org")}
+
+
 def test_mix_meets_its_targets(documents):
     rows = [(i, prose(5 + i * 7 % 50, i), "en", "abc"[i % 3 if i % 5 else 0]) for i in range(300)] + [(400, prose(9, 1), "en", None)]
     docs = documents([*rows, *ODD])

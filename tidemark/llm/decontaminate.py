@@ -23,13 +23,22 @@ RUN, WINDOW, STRIDE = 13, 8, 6
 UNITS = "km|m|cm|mm|kg|g|mg|l|ml|km/h|mph|miles?|feet|inch(?:es)?|hours?|minutes?|seconds?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent|degrees?"
 
 
+def _plain(text: Column) -> Column:
+    """``text`` without quotes and brackets around words and with one space between them.
+
+    So an item is found however it is laid out; a line break before a name doesn't hide it."""
+    out = F.regexp_replace(text, r"\s+", " ")
+    out = F.regexp_replace(out, r"(?<![^ ])[\"'“”„‘’«»‹›(\[{]+(?=[\p{L}\p{N}])", "")
+    return F.regexp_replace(out, r"(?<=[\p{L}\p{N}.,;:!?%])[\"'“”‘’«»‹›)\]}]+(?=[ .,;:!?]|$)", "")
+
+
 def template(text: Column) -> Column:
     """``text`` in lower case with ``<num>``, ``<unit>`` and ``<name>`` for such words.
 
-    White space is left alone, so words of the text and its template correspond.  A name is
-    a capitalised word inside a sentence; marks after a word are dropped.
+    Words of the text and its template correspond.  A name is
+    a capitalised word inside a sentence; marks around a word are dropped.
     """
-    out = F.regexp_replace(text, r"(?<=[\p{Ll}\d,;:] )\p{Lu}[\p{Ll}'’-]+", "<name>")
+    out = F.regexp_replace(_plain(text), r"(?<=[\p{Ll}\d,;:] )\p{Lu}[\p{Ll}'’-]+", "<name>")
     out = F.regexp_replace(out, r"(?<![\p{L}\p{N}])\d(?:[\d.,:/]*\d)?(?![\p{L}\p{N}])", "<num>")
     out = F.regexp_replace(out, rf"<num>(\s?)(?i:{UNITS})(?![\p{{L}}\p{{N}}])", "<num>$1<unit>")
     return F.lower(F.regexp_replace(out, r"(?<=[\p{L}>])[.,;:!?]+(?=\s|$)", ""))
@@ -40,8 +49,8 @@ def _words(text: Column) -> Column:
 
 
 def _values(text: Column) -> Column:
-    """The words as they stand in ``text``, without the marks after them."""
-    return _words(F.regexp_replace(text, r"(?<=[\p{L}\p{N}])[.,;:!?]+(?=\s|$)", ""))
+    """The words as they stand in ``text``, without the marks around them."""
+    return _words(F.regexp_replace(_plain(text), r"(?<=[\p{L}\p{N}])[.,;:!?]+(?=\s|$)", ""))
 
 
 def _windows(words: Column, stride: int, size: int = WINDOW) -> Column:
@@ -119,7 +128,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, **columns: str) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item."""
-    leaks = snapshot(find_leaks(docs, benchmark, **columns).select(F.col("key").alias("_key")).distinct(), "leaks")
+    """``docs`` without the documents that contain a benchmark item.
+
+    Columns stay as they are, whatever their names.  Null and empty texts stay, and so do all
+    rows if there are no items; repeated rows go or stay together.
+    """
+    leaks = snapshot(find_leaks(docs, benchmark, **columns).select("key").distinct(), "leaks")
     key = F.xxhash64(F.col(columns.get("id_column", "doc_id")), F.col(columns.get("text", "text")))
-    return docs.withColumn("_key", key).join(bounded_broadcast(leaks), "_key", "left_anti").drop("_key")
+    return docs.select(F.struct("*").alias("row"), key.alias("key")).join(bounded_broadcast(leaks), "key", "left_anti").select("row.*")

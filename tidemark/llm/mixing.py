@@ -115,8 +115,12 @@ def mix(docs: DataFrame, key: Column, weights: tuple[float, ...] = (1, 2, 3), mo
 
 
 def apply_mix(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with every row as often as the mix takes it; columns stay as they are."""
+    """``docs`` with every row as often as the mix takes it.
+
+    Columns stay as they are, whatever their names.  Repeated rows are taken equally often; a
+    null source is a source, and rows without words are left out or taken like the rest of theirs.
+    """
     key = F.concat_ws(":", F.col(id_column), F.xxhash64("text"), F.xxhash64("source"))
-    taken = mix(docs, key, **options).where("copies > 0").select(F.col("key").alias("_key"), "copies")
-    rows = docs.withColumn("_key", key).join(taken, "_key")
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    taken = mix(docs, key, **options).where("copies > 0").select("key", "copies")
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key")).join(taken, "key")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -267,7 +267,11 @@ def find_duplicates(docs: DataFrame, least: float = 0.8, id_column: str = "doc_i
 
 
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each class of near duplicates; columns stay as they are."""
-    kept = find_duplicates(docs, id_column=id_column, text=text, **options).where("kept").select(F.xxhash64(id_column, "content").alias("_key")).distinct()
+    """``docs`` with one document of each class of near duplicates.
+
+    Columns stay as they are, whatever their names.  Of repeated rows one is kept, and so is one of all
+    documents without text.
+    """
+    kept = find_duplicates(docs, id_column=id_column, text=text, **options).where("kept").select(F.xxhash64(id_column, "content").alias("key")).distinct()
     key = F.xxhash64(F.col(id_column), F.md5(F.coalesce(F.col(text), F.lit(""))))
-    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    return docs.select(F.struct("*").alias("row"), key.alias("key")).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -37,16 +37,21 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return out
 
 
-def host_links(pages: DataFrame, host: str = "host", html: str = "html") -> DataFrame:
+# Domains under which anyone can have a name: registries' second level, such as co.uk, and hosting services.
+SHARED_SUFFIXES = r"(ac|co|com|edu|gob|gov|go|ltd|me|mil|ne|net|nom|or|org|plc|sch)\.[a-z]{2}|(github|gitlab)\.io|(blogspot|wordpress|tumblr|herokuapp)\.com|(netlify|vercel)\.app|pages\.dev"
+
+
+def host_links(pages: DataFrame, host: str = "host", html: str = "html", shared: str = SHARED_SUFFIXES) -> DataFrame:
     """Distinct links between different hosts: ``src``, ``dst``.
 
     They come from absolute links in the pages.  A host and the domain above it also count
-    as linked to each other, since one owner runs both.
+    as linked to each other, since one owner runs both, unless ``shared`` (a pattern) fits all of that domain.
     """
     link = F.explode(F.regexp_extract_all(F.coalesce(F.col(html), F.lit("")), F.lit(r"""(?i)\bhref\s*=\s*["']?\s*([a-z][a-z0-9+.-]*://[^\s"'<>]+)"""), F.lit(1)))
     absolute = pages.select(F.col(host).alias("src"), link.alias("url")).select("src", host_and_path(F.col("url"))[0].alias("dst"))
     hosts = pages.select(F.col(host).alias("src")).distinct()
     above = hosts.select("src", F.regexp_extract("src", r"^[^.]+\.(.+\..+)$", 1).alias("dst"))
+    above = above.where(~F.col("dst").rlike(f"^({shared})$"))
     both = above.union(above.select("dst", "src"))
     return absolute.union(both).where("src <> '' and dst <> '' and src <> dst").distinct()
 
