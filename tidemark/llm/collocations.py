@@ -1,7 +1,7 @@
 """Frequent phrases whose words stand together more often than chance would have it.
 
 Texts are lower-cased (A-Z) and cut at ``. , ; : ! ?`` and line breaks into pieces, and those at
-spaces and tabs into words.  One language's part of about 16 MB of text forms a shard, indexed
+spaces and tabs into words.  One language's part of about 4 MB of text forms a shard, indexed
 by a Burrows-Wheeler transform over word numbers (an FM-index).  An interval of the transform
 holds all places of a phrase.  Extending it to the left by one word gives a longer phrase and its
 count without looking at the text, and the interval around the result that belongs to the same words
@@ -55,7 +55,7 @@ def _transform(words: np.ndarray, depth: int) -> np.ndarray:
 
 
 def _index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, most_bytes=16 << 20):
+    for batch in slices(batches, most_bytes=4 << 20):
         langs = batch.column("lang")
         for lang in pc.unique(langs).to_pylist():
             found = split_words(batch.column("text").filter(pc.equal(langs, lang)), NOT_SPACE & ~_CUTS, lower=True)
