@@ -23,18 +23,16 @@ from pyspark.sql import functions as F
 from tidemark.operators.joins import snapshot
 
 RUN = 3
-TOP = -1  # number of the tree that joins the sources' trees
+TOP = 64  # level at which the tree that joins the sources' trees begins
 
-_LINK = "struct<tree: long, level: int, run: long, slot: int>"
-
-# Without LIMIT ALL a query may recurse over a million rows at most.
+# Hashes are kept as 32 bytes, but hashed as text.  Without LIMIT ALL a query may recurse over a million rows at most.
 _CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT row, 0 AS step, up, '' AS others, start AS folded FROM {leaves}
+  SELECT row, 0 AS step, run, slot, X'' AS others, start AS folded FROM {leaves}
   UNION ALL
-  SELECT c.row, c.step + 1, r.up, array_join(filter(r.hashes, (h, i) -> i <> c.up.slot), ''),
-         sha2(array_join(transform(r.hashes, (h, i) -> if(i = c.up.slot, c.folded, h)), ''), 256)
-  FROM climb c JOIN {runs} r ON c.up.tree = r.tree AND c.up.level = r.level AND c.up.run = r.run
+  SELECT c.row, c.step + 1, r.next_run, r.next_slot, aggregate(filter(r.hashes, (h, i) -> i <> c.slot), X'', (all, h) -> all || h),
+         unhex(sha2(lower(hex(aggregate(transform(r.hashes, (h, i) -> if(i = c.slot, c.folded, h)), X'', (all, h) -> all || h))), 256))
+  FROM climb c JOIN {runs} r ON c.run = r.run
 )
 SELECT row, step, others, folded FROM climb LIMIT ALL"""
 
@@ -47,7 +45,7 @@ def row_hash(columns: Sequence[str | Column]) -> Column:
 
 def _numbered(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """``rows`` with ``pos``, each row's place in its group (from 0), ``size``, the group's number of
-    rows, ``tree``, the group's place among all groups, and ``row``, a number of its own.
+    rows, ``tree``, the group's place among all groups, ``begin``, the number of rows in earlier groups, and ``row``, a number of its own.
 
     Rows are sorted in parts; only counts per part and group meet in one place."""
     parts = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
@@ -56,39 +54,43 @@ def _numbered(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     counts = parts.groupBy(group, part.alias("part")).agg(F.count(F.lit(1)).alias("here"), F.min("row").alias("first_row"))
     of_group = Window.partitionBy(group)
     spans = counts.withColumns({"size": F.sum("here").over(of_group), "before": F.sum("here").over(of_group.orderBy("part")) - F.col("here")})
-    trees = snapshot(spans.select(group).distinct(), "groups")
-    trees = trees.withColumn("tree", F.row_number().over(Window.orderBy(group)).cast("long") - 1)
+    trees = snapshot(spans.select(group, "size").distinct(), "groups")
+    in_order = Window.orderBy(group)
+    trees = trees.select(group, (F.row_number().over(in_order).cast("long") - 1).alias("tree"), (F.sum("size").over(in_order) - F.col("size")).alias("begin"))
     spans = spans.alias("s").join(trees.alias("t"), F.col(f"s.{group}").eqNullSafe(F.col(f"t.{group}"))).select(
-        F.col(f"s.{group}").alias("_group"), "part", "first_row", "size", "before", "tree")
+        F.col(f"s.{group}").alias("_group"), "part", "first_row", "size", "before", "tree", "begin")
     same = F.col(group).eqNullSafe(F.col("_group")) & (part == F.col("part"))
     return parts.join(snapshot(spans, "spans"), same).withColumn("pos", F.col("before") + F.col("row") - F.col("first_row")).drop("_group", "part", "first_row", "before")
 
 
-def _up(n_trees: int) -> Column:
-    """The run that the node ``tree, level, pos`` belongs to, in a level of ``size`` nodes; null for the root."""
-    place = lambda tree, level, pos: F.struct(
-        tree.cast("long").alias("tree"), level.cast("int").alias("level"), F.floor(pos / RUN).cast("long").alias("run"), (pos % RUN).cast("int").alias("slot"))
-    above = F.when(F.col("size") > 1, place(F.col("tree"), F.col("level"), F.col("pos")))
+def _with_run(nodes: DataFrame, n_trees: int) -> DataFrame:
+    """``nodes`` with the ``run`` that each belongs to and its ``slot`` there; null for the root.
+
+    A run's number holds its level and the place of its first leaf among all rows."""
+    number = lambda level, begin, pos: F.shiftleft(level.cast("long"), 56) + begin + F.floor(pos / RUN) * F.pow(F.lit(RUN), level % TOP + 1).cast("long")
+    run = F.when(F.col("size") > 1, number(F.col("level"), F.col("begin"), F.col("pos")))
+    slot = F.when(F.col("size") > 1, F.col("pos") % RUN)
     if n_trees > 1:
-        above = above.when(F.col("tree") != TOP, place(F.lit(TOP), F.lit(0), F.col("tree")))
-    return above.cast(_LINK)
+        below = F.col("level") < TOP
+        run = run.when(below, number(F.lit(TOP), F.lit(0), F.col("tree")))
+        slot = slot.when(below, F.col("tree") % RUN)
+    return nodes.withColumns({"run": run, "slot": slot.cast("int")})
 
 
 def _build(nodes: DataFrame, n_trees: int) -> tuple[list[DataFrame], list[DataFrame]]:
-    """The runs above ``nodes`` (``tree, level, pos, size, hash``), level by level, and the topmost node of each tree."""
+    """The runs above ``nodes`` (``tree, level, begin, pos, size, hash``), level by level, and the topmost node of each tree."""
     runs, tops = [], []
     while True:
         tops.append(nodes.where("size = 1").select("tree", "hash"))
-        grouped = nodes.where("size > 1").groupBy("tree", "level", F.floor(F.col("pos") / RUN).cast("long").alias("run"), "size").agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("pos", "hash"))), lambda n: n.hash).alias("hashes"))
+        grouped = _with_run(nodes.where("size > 1"), n_trees).groupBy("run", "tree", "level", "begin", "size", F.floor(F.col("pos") / RUN).alias("pos")).agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("slot", "hash"))), lambda n: n.hash).alias("hashes"))
+        text = F.array_join(F.transform("hashes", lambda h: F.lower(F.hex(h))), "")
         above = grouped.select(
-            "tree", "level", "run", "hashes", F.col("run").alias("pos"), F.ceil(F.col("size") / RUN).alias("size"), F.sha2(F.array_join("hashes", ""), 256).alias("hash"))
-        level = snapshot(above, "merkle-level")
-        if level.isEmpty():
+            F.col("run").alias("of"), "hashes", "tree", (F.col("level") + 1).alias("level"), "begin", "pos", F.ceil(F.col("size") / RUN).alias("size"), F.unhex(F.sha2(text, 256)).alias("hash"))
+        nodes = snapshot(above, "merkle-level")
+        if nodes.isEmpty():
             return runs, tops
-        nodes = level.select("tree", (F.col("level") + 1).alias("level"), "pos", "size", "hash")
-        runs.append(nodes.withColumn("up", _up(n_trees)).select("tree", (F.col("level") - 1).alias("level"), F.col("pos").alias("run"), "up").join(
-            level.select("tree", "level", "run", "hashes"), ["tree", "level", "run"]))
+        runs.append(_with_run(nodes, n_trees).select(F.col("of").alias("run"), "hashes", F.col("run").alias("next_run"), F.col("slot").alias("next_slot")))
 
 
 def _together(parts: Sequence[DataFrame]) -> DataFrame:
@@ -105,25 +107,29 @@ def verify_rows(rows: DataFrame, leaf: Column, found: Column, group: str = "sour
     Returns ``key``, ``leaf``, ``subroot`` (of its group), ``root``, ``proof_sha256`` (the hash of all
     hashes that a climb adds), ``folded_root``, where it ends, and ``verified``.
     """
-    numbered = _numbered(rows.select(F.col(key).alias("key"), F.col(group).alias("group"), leaf.alias("hash"), found.alias("start")), "group", ["key", "hash"])
-    leaves = snapshot(numbered.withColumn("level", F.lit(0)), "leaves")
+    digest = lambda column, name: F.unhex(column).alias(name)
+    numbered = _numbered(rows.select(F.col(key).alias("key"), F.col(group).alias("group"), digest(leaf, "hash"), digest(found, "start")), "group", ["key", "hash"])
+    leaves = snapshot(numbered.withColumn("level", F.lit(0)).drop("group"), "leaves")
     n_trees = leaves.agg(F.max("tree")).first()[0]
     n_trees = 0 if n_trees is None else n_trees + 1
-    leaves = leaves.withColumn("up", _up(n_trees))
-    runs, tops = _build(leaves.select("tree", "level", "pos", "size", "hash"), n_trees)
+    runs, tops = _build(leaves, n_trees)
     subroots = snapshot(_together(tops), "subroots")
-    above, root = _build(subroots.select(F.lit(TOP).cast("long").alias("tree"), F.lit(0).alias("level"), F.col("tree").alias("pos"), F.lit(n_trees).cast("long").alias("size"), "hash"), n_trees)
-    root = _together(root).select(F.col("hash").alias("root"))
-    climbed = snapshot(_climb(leaves, [*runs, *above]), "climbed")
-    others = F.transform(F.array_sort(F.collect_list(F.struct("step", "others"))), lambda s: s.others)
-    proofs = climbed.groupBy("row").agg(F.sha2(F.array_join(others, ""), 256).alias("proof_sha256"), F.max_by("folded", "step").alias("folded_root"))
-    return leaves.join(proofs, "row").join(subroots.withColumnRenamed("hash", "subroot"), "tree").join(F.broadcast(root)).select(
-        F.col("key").alias(key), F.col("hash").alias("leaf"), "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+    of_groups = subroots.select("tree", F.lit(TOP).alias("level"), F.lit(0).cast("long").alias("begin"), F.col("tree").alias("pos"), F.lit(n_trees).cast("long").alias("size"), "hash")
+    above, root = _build(of_groups.withColumn("tree", F.lit(-1).cast("long")), n_trees)
+    text = lambda column: F.lower(F.hex(column))
+    climbed = _climb(_with_run(leaves, n_trees), [*runs, *above])
+    others = F.transform(F.array_sort(F.collect_list(F.struct("step", "others"))), lambda s: text(s.others))
+    proofs = climbed.groupBy("row").agg(F.sha2(F.array_join(others, ""), 256).alias("proof_sha256"), text(F.max_by("folded", "step")).alias("folded_root"))
+    return (
+        leaves.select("row", "tree", F.col("key").alias(key), text("hash").alias("leaf")).join(proofs, "row")
+        .join(subroots.select("tree", text("hash").alias("subroot")), "tree")
+        .join(F.broadcast(_together(root).select(text("hash").alias("root"))))
+        .select(key, "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+    )
 
 
 def _climb(leaves: DataFrame, runs: Sequence[DataFrame]) -> DataFrame:
     """Every step of every leaf's way to the root."""
-    spark = leaves.sparkSession
     if not runs:
-        return leaves.select("row", F.lit(0).alias("step"), F.lit("").alias("others"), F.col("start").alias("folded"))
-    return spark.sql(_CLIMB, leaves=leaves.select("row", "up", "start"), runs=snapshot(_together(runs), "runs"))
+        return leaves.select("row", F.lit(0).alias("step"), F.lit(b"").alias("others"), F.col("start").alias("folded"))
+    return leaves.sparkSession.sql(_CLIMB, leaves=leaves.select("row", "run", "slot", "start"), runs=snapshot(_together(runs), "runs"))
