@@ -132,6 +132,14 @@ def test_bounded_batch_with_broker_bounds_commits_empty_partitions(spark):
     assert lines == ["(t,v7)"]
     pos = {r.partition_id: r.next_offset for r in store.positions(G1, ["t"]).collect()}
     assert pos == {0: 14, 1: 8, 2: 5, 9: 7}
+    # Caught up: nothing is printed, and the positions stay.
+    for known in (bounds, None):
+        again = consume_batch(log, store, G1, ["t"], os.path.join(work, "idle"), bounds=known)
+        assert again.record_count == 0 and {r.until_offset - r.from_offset for r in again.ranges.collect()} == {0}
+    assert not os.path.exists(os.path.join(work, "idle"))
+    # The log has grown since the brokers were asked.
+    grown = log.union(log_df(spark, [("t", 1, 8)]))
+    assert consume_batch(grown, store, G1, ["t"], os.path.join(work, "grown"), bounds=bounds).record_count == 1
 
 
 def test_second_catch_up_reads_nothing(spark, data_dir):

@@ -88,6 +88,19 @@ def test_a_restart_opens_only_files_with_unread_records(spark):
     assert opened == [["1", "2", "2", "2", "2"]]
 
 
+def test_ranges_open_only_the_files_they_reach(spark):
+    work = work_path(spark, "ranges")
+    for n in range(4):
+        rows = [("t", p, 10 * n + o) for p in range(300) for o in (0, 0, 1)]
+        log_df(spark, rows).coalesce(1).write.parquet(posixpath.join(work, "log", str(n)))
+    index = segments.SegmentIndex(spark, posixpath.join(work, "log", "*"), posixpath.join(work, "index"))
+    ask = lambda rows: segments.read_indexed_ranges(index, spark.createDataFrame(rows, "topic string, partition_id int, from_offset long, until_offset long"))
+    out = ask([("t", p, 11, 21) for p in range(299)] + [("t", 299, 5, 10), ("u", 0, 0, 99)])
+    assert {os.path.basename(os.path.dirname(f)) for f in out.inputFiles() if "/log/" in f} == {"1", "2"}
+    assert sorted((r.partition_id, r.log_offset) for r in out.collect()) == [(p, o) for p in range(299) for o in (11, 20)]
+    assert ask([("t", 0, 90, 99)]).count() == 0
+
+
 def test_an_index_reads_each_file_once(spark):
     work = work_path(spark, "index")
     _export(spark, work, "1", [("t", 0, 1), ("u", 3, 9)])

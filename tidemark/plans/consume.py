@@ -44,6 +44,18 @@ def resolve(log: DataFrame, store: CommitStore, scope: Scope, topics: Sequence[s
     return starts
 
 
+def has_unread(log: DataFrame, starts: DataFrame, log_bounds_known: bool = False) -> bool:
+    """Whether a record lies at or past its partition's start.
+
+    Bounds taken from the log itself (``log_bounds_known``) answer that alone.  Those from brokers
+    may be older than the log or count offsets without a record, so the log is then read up to
+    the first unread record.
+    """
+    if log_bounds_known:
+        return not starts.where("start_offset < latest_offset").isEmpty()
+    return not read_ranges(log.select(*COORD), starts, from_col="start_offset", until_col=None).isEmpty()
+
+
 def plan_ranges(log: DataFrame, starts: DataFrame) -> DataFrame:
     """``[from, until)`` and record count per started partition, idle ones included."""
     offsets = read_ranges(log.select(*COORD), starts, from_col="start_offset", until_col=None)
@@ -69,9 +81,10 @@ def consume_batch(log: DataFrame, store: CommitStore, scope: Scope, topics: Sequ
 
     Writes the ``(topic,message)`` lines (skipped when the batch is empty),
     then commits every range's ``until_offset``, idle partitions included.
+    A group that has caught up commits without counting anything in the log.
     """
     starts = resolve(log, store, scope, topics, bounds, known)
-    ranges = plan_ranges(log, starts)
+    ranges = plan_ranges(log, starts) if has_unread(log, starts, bounds is None) else snapshot(batch_ranges(starts, log.limit(0)))
     total, rows, n = ranges.agg(
         F.coalesce(F.sum("record_count"), F.lit(0)), F.coalesce(F.sum("rows"), F.lit(0)), F.count(F.lit(1))
     ).first()

@@ -42,7 +42,7 @@ from tidemark.plans.defaults import (
 from tidemark.schemas import COORD, KEY, STORE_KEY, Scope
 from tidemark.session import work_path
 from tidemark.sources.kafka import assign_specs, offsets_spec
-from tidemark.sources.segments import stored_bounds
+from tidemark.sources.segments import SegmentIndex, read_indexed_ranges, stored_bounds
 from tidemark.sources.tables import Tables
 
 
@@ -375,6 +375,14 @@ def read_from_offsets(log: DataFrame, ranges: DataFrame) -> DataFrame:
     ).select(*COORD, "record_key", "record_value")
 
 
+def read_archived_ranges(spark: SparkSession, source: str, ranges: DataFrame, index: str) -> DataFrame:
+    """Like :func:`read_from_offsets` on an archive of many segment files, of which only those
+    that reach into a range are opened.
+
+    ``index`` is the folder that keeps each file's offsets from one call to the next."""
+    return read_indexed_ranges(SegmentIndex(spark, source, index), ranges).select(*COORD, "record_key", "record_value")
+
+
 def replay_from_positions(log: DataFrame, positions: DataFrame) -> DataFrame:
     """Records from caller-chosen positions (``next_offset``) to the end, decoded."""
     read = rec.read_ranges(rec.with_places(log.select(*COORD, "record_value")), snapshot(positions),

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.bounds import log_bounds
 from tidemark.operators.growing import GrowingTable, file_system
+from tidemark.operators.joins import snapshot
+from tidemark.operators.records import dedupe_log, read_ranges, with_places
 from tidemark.schemas import KEY, LOG_SCHEMA
 
 ENTRY_SCHEMA = "file string, topic string, partition_id int, first_offset long, last_offset long"
@@ -112,3 +114,17 @@ def files_in_reach(entries: DataFrame, ranges: DataFrame, from_col: str, until_c
     if until_col:
         inside &= F.col("first_offset") < F.col("_until")
     return entries.join(spans, KEY, "left").groupBy("file").agg(F.coalesce(F.bool_or(inside), F.lit(False)).alias("needed"))
+
+
+def read_indexed_ranges(index: SegmentIndex, ranges: DataFrame, from_col: str = "from_offset", until_col: str | None = "until_offset") -> DataFrame:
+    """The stored records of ``ranges``, one per coordinate, like :func:`read_ranges` on the whole log.
+
+    Only files that reach into one of the ranges are opened, however many partitions there are.
+    Without such a file the result is empty.
+    """
+    asked = snapshot(ranges, "ranges")
+    needed = files_in_reach(index.refresh(), asked, from_col, until_col).where("needed")
+    names = sorted(r.file for r in needed.select("file").collect())
+    if not names:
+        return index.spark.createDataFrame([], LOG_SCHEMA)
+    return dedupe_log(read_ranges(with_places(read_files(index.spark, index.source, names)), asked, from_col, until_col))
