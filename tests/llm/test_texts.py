@@ -77,6 +77,8 @@ def test_words_that_tell_licenses_apart_must_stand_there(documents):
     texts = {
         f"{gpl}, version 3.": "gpl-3", f"{gpl} (GPL) version 3 or later": "gpl-3", f"{gpl} v3": "gpl-3", f"{gpl} as published by the Free Software Foundation, either version 3 of it": "gpl-3",
         f"{gpl}, version 2": "", gpl: "", f"{gpl}, version 2, see section 3": "", gpl.replace("GNU", "GNU Lesser") + ", version 3": "",
+        "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc", "Creative Commons Attribution-NonCommercial-ShareAlike": "cc-by-nc-sa",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": "cc-by-nc-nd", "Creative Commons Attribution-ShareAlike": "cc-by-sa",
         apache: "apache-2", apache.replace("apache.org/licenses/LICENSE-2.0", "mozilla.org/MPL/"): "",
     }
     out = licenses.scan(documents(list(enumerate(texts)))).collect()

@@ -23,18 +23,25 @@ from tidemark.llm.words import LOWER_ALNUM, Words, slices, split_words, window_h
 
 K = 3
 
+# The number of the group of phrases that must not stand in a passage.
+NEVER = -1
+
 
 class Template(NamedTuple):
     """``exact``: the whole text must stand there, word for word.
 
     ``needs``: groups of phrases that tell the license from others.  One phrase of each group
     must stand, word for word, where the template has the first of the group.
+
+    ``unless``: phrases that make it another license if they stand at the template's end.  Each
+    begins with the template's last word.
     """
 
     label: str
     text: str
     exact: bool = False
     needs: tuple[tuple[str, ...], ...] = ()
+    unless: tuple[str, ...] = ()
 
 
 # How texts name their license.
@@ -50,13 +57,15 @@ _VERSION_3 = ("license version 3", "version 3", "v3", "v 3", "license 3", "licen
 # Passages of the licenses themselves, and notices that point to them.
 PASSAGES = [
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software", needs=(("deal in",),)),
-    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
-    Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"),
+    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies", needs=(("any purpose with or without fee",), ("provided that the above copyright notice",))),
+    Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer", needs=(("redistributions of source code must retain",),)),
     Template("apache-2", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0", needs=(("apache org licenses license 2 0",),)),
     Template("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation", needs=(_GPL,)),
     Template("gpl-3", "licensed under the GNU General Public License, version 3", needs=(_GPL, _VERSION_3)),
     Template("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", needs=(("mozilla public license",), ("v 2", "version 2", "v2"))),
-    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial", unless=("noncommercial sharealike", "noncommercial share alike", "noncommercial noderivatives", "noncommercial noderivs", "noncommercial no derivatives")),
+    Template("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike", needs=(("noncommercial sharealike", "noncommercial share alike"),)),
+    Template("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivatives", needs=(("noncommercial noderivatives", "noncommercial noderivs", "noncommercial no derivatives"),)),
     Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
 ]
 
@@ -81,7 +90,8 @@ def _phrase(phrase: str) -> tuple[int, np.uint64]:
 def template_runs(spark: SparkSession, templates: list[Template]) -> DataFrame:
     """``hash``, ``template``, ``place`` of each run, with its template's properties.
 
-    Needed phrases are rows as well, with the number of their group in ``need``.
+    Needed phrases are rows as well, with the number of their group in ``need``, and so are
+    those that rule the template out.
     """
     words = _split(pa.array([t.text for t in templates]))
     n, (template, place, hashes) = words.counts(), _runs(words)
@@ -91,6 +101,7 @@ def template_runs(spark: SparkSession, templates: list[Template]) -> DataFrame:
             size, first = _phrase(group[0])
             _, at, there = _runs(_split(pa.array([own.text])), size)
             found += [(_phrase(phrase)[1], t, int(at[there == first][0]), need) for phrase in group]
+        found += [(_phrase(phrase)[1], t, int(n[t]) - 1, NEVER) for phrase in own.unless]
     rows = [(int(h.view(np.int64)), t, p, templates[t].label, templates[t].exact, int(n[t]) - K + 1, len(templates[t].needs), need) for h, t, p, need in found]
     return spark.createDataFrame(rows, "hash long, template int, place int, label string, exact boolean, runs int, needs int, need int")
 
@@ -128,12 +139,12 @@ def scan(docs: DataFrame, phrases: list[Template] = PHRASES, passages: list[Temp
     ``n_words``; ``n_base``: places where a phrase stands; ``first_word``, ``last_word``:
     their smallest and largest start; ``base_labels``: of these; ``labels``: also those of
     passages of which at least ``share`` of the runs vote for diagonals no more than
-    ``slip`` apart, with all that the template needs as near; ``score``: the largest such share, 1 for a phrase and 0 for nothing.
+    ``slip`` apart, with all that the template needs and nothing that rules it out as near; ``score``: the largest such share, 1 for a phrase and 0 for nothing.
     Null and empty texts have no words.  Other columns are ignored.
     """
     # The templates come with the code, so the broadcast has a fixed size.
     known = F.broadcast(template_runs(docs.sparkSession, [*phrases, *passages]))
-    found = text_runs(docs, {p for t in [*phrases, *passages] for group in t.needs for p in group}, id_column, text).join(known, "hash", "left").where("n_words is not null or template is not null")
+    found = text_runs(docs, {p for t in [*phrases, *passages] for group in [*t.needs, t.unless] for p in group}, id_column, text).join(known, "hash", "left").where("n_words is not null or template is not null")
     # From here on all that belongs to a text stays in its partition.
     votes = (
         found.repartition("row")
@@ -148,11 +159,11 @@ def scan(docs: DataFrame, phrases: list[Template] = PHRASES, passages: list[Temp
         votes.withColumn("new", apart.cast("int"))
         .withColumn("span", F.sum("new").over(order))
         .groupBy("row", "template", "label", "exact", "runs", "needs", "span")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("met")))).alias("met"), F.sum("votes").alias("votes"), F.min("diagonal").alias("start"), F.max("id").alias("id"), F.max("n_words").alias("n_words"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("met"))).alias("met"), F.sum("votes").alias("votes"), F.min("diagonal").alias("start"), F.max("id").alias("id"), F.max("n_words").alias("n_words"))
     )
     part = F.least(F.col("votes") / F.col("runs"), F.lit(1.0))
     base = F.col("exact") & (F.col("votes") == F.col("runs"))
-    good = base | (~F.col("exact") & (part >= share) & (F.col("met") == F.col("needs")))
+    good = base | (~F.col("exact") & (part >= share) & (F.size("met") == F.col("needs")) & ~F.array_contains("met", NEVER))
     names = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
     return spans.groupBy("row").agg(
         F.max("id").alias(id_column), F.max("n_words").alias("n_words"), F.count(F.when(base, 1)).alias("n_base"),
