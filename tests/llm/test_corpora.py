@@ -104,6 +104,14 @@ def test_items_are_found_in_any_layout(spark, documents):
     assert found == {(r[0], r[0] % 10) for r in rows}
 
 
+def test_runs_with_few_plain_words_are_found_at_every_place(spark, documents):
+    # A made-up benchmark question that is mostly numbers.
+    ask = "sort 12 7 3 9 4 16 5 and then 8 1 2 6"
+    items = spark.createDataFrame([(1, f"{prose(3, 8)} {ask} {prose(3, 9)}")], "item_id long, text string")
+    rows = [(i, f"{prose(i, 1)} {ask} {prose(9, 2)}") for i in range(12)] + [(20, "1 2 3 4 5 6 7 8 9 " * 9)]
+    assert {r.doc_id for r in decontaminate.find_leaks(documents(rows), items).collect()} == set(range(12))
+
+
 def test_columns_of_any_name_stay(spark):
     schema = "doc_id long, text string, source string, lang string, _key string, key string, row string, _copy string, _n string, kept string, rule string"
     docs = spark.createDataFrame([(i, prose(30, i), "s", "en", *"abcdefg") for i in range(4)], schema)

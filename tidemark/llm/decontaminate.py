@@ -53,12 +53,30 @@ def _values(text: Column) -> Column:
     return _words(F.regexp_replace(_plain(text), r"(?<=[\p{L}\p{N}])[.,;:!?]+(?=\s|$)", ""))
 
 
-def _windows(words: Column, stride: int, size: int = WINDOW) -> Column:
-    """(place, hash) of windows of ``size`` words at multiples of ``stride``."""
-    starts = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size, F.lit(stride))).otherwise(F.array().cast("array<int>"))
+def _windows(words: Column, size: int = WINDOW) -> Column:
+    """(place, hash) of all windows of ``size`` words."""
+    starts = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size)).otherwise(F.array().cast("array<int>"))
     return F.transform(starts, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice(words, i + 1, size)).alias("hash")))
 
 
+def _literals(words: Column) -> Column:
+    """How many of the words are no placeholders."""
+    return F.size(F.filter(words, lambda x: ~x.contains("<")))
+
+
+def _probes(words: Column) -> Column:
+    """(place, hash) of the windows by which runs of ``RUN`` words are found.
+
+    One window at a multiple of ``STRIDE`` lies in each run.  If it holds mostly placeholders, which
+    don't start a match, all other windows that such a run can have are looked up as well.
+    """
+    last = F.size(words) - WINDOW
+    around = lambda i: F.sequence(F.greatest(i - STRIDE + 1, F.lit(0)), F.least(i + STRIDE - 1, last))
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(STRIDE))).otherwise(F.array().cast("array<int>"))
+    starts = F.flatten(F.transform(starts, lambda i: F.when(_literals(F.slice(words, i + 1, WINDOW)) >= 2, F.array(i)).otherwise(around(i))))
+    return F.transform(starts, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice(words, i + 1, WINDOW)).alias("hash")))
+
+
 def _openings(text: Column) -> Column:
     """The template words of ``text``, once for each form that its first word can take after others.
 
@@ -89,17 +107,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text).alias("item_text")).where(F.btrim("item_text", F.lit(SPACES)) != "").distinct()
     items = items.withColumns({"item_raw": _values(F.col("item_text")), "item_words": _words(template(F.col("item_text"))), "openings": _openings(F.col("item_text"))}).drop("item_text")
     items = snapshot(items.withColumns({"item_key": F.xxhash64("item", "item_raw"), "size": F.size("item_words")}), "benchmark")
-    literals = lambda words: F.size(F.filter(words, lambda x: ~x.contains("<")))
     opened = items.select("item_key", "size", "item_words", F.explode("openings").alias("opening"))
-    long = opened.where(F.col("size") > RUN).withColumn("w", F.explode(_windows(F.col("opening"), 1))).where(literals(F.slice("item_words", F.col("w.place") + 1, WINDOW)) >= 2)
+    long = opened.where(F.col("size") > RUN).withColumn("w", F.explode(_windows(F.col("opening")))).where(_literals(F.slice("item_words", F.col("w.place") + 1, WINDOW)) >= 2)
     short = opened.where(F.col("size") <= RUN).select("item_key", "size", F.lit(0).alias("item_place"), F.xxhash64("opening").alias("hash"))
     probes = long.select("item_key", "size", F.col("w.place").alias("item_place"), F.col("w.hash").alias("hash")).union(short).distinct()
     probes = bounded_broadcast(snapshot(probes, "benchmark-windows"))
 
     # Short items must match as a whole, so windows of their sizes are looked up at every word.
-    strides = {WINDOW: STRIDE} | {r.size: 1 for r in items.where(F.col("size") <= RUN).select(F.col("size").alias("size")).distinct().collect()}
+    sizes = [r[0] for r in items.where(F.col("size") <= RUN).select("size").distinct().collect()]
     windows = rows.select("key", _once(_words(template(F.col("text")))).alias("words"))
-    windows = windows.select("key", F.explode(F.concat(*[_windows(F.col("words"), stride, size) for size, stride in strides.items()])).alias("w"))
+    windows = windows.select("key", F.explode(F.concat(_probes(F.col("words")), *[_windows(F.col("words"), size) for size in sizes])).alias("w"))
     windows = windows.select("key", F.col("w.place").alias("place"), F.col("w.hash").alias("hash"))
     matches = windows.join(probes, "hash").select("key", F.struct("item_key", "size", (F.col("place") - F.col("item_place")).alias("shift")).alias("match"))
     matches = matches.groupBy("key").agg(F.collect_set("match").alias("matches"))
@@ -115,7 +132,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         same = (there["word"] == word) | ((i == 0) & (F.lower(there["value"]) == F.lower(asked)))
         return F.struct(F.coalesce(same, F.lit(False)).alias("same"), word.contains("<").alias("slot"), asked.alias("asked"), there["value"].alias("found"))
 
-    aligned = passages.select("id", "item", "key", "size", literals("item_words").alias("literals"), _once(F.transform("item_words", pair)).alias("pairs"))
+    aligned = passages.select("id", "item", "key", "size", _literals("item_words").alias("literals"), _once(F.transform("item_words", pair)).alias("pairs"))
     start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("best"))
     step = lambda a, p: F.struct(F.when(p.same, a.now + 1).otherwise(0).alias("now"), F.greatest(a.best, F.when(p.same, a.now + 1).otherwise(0)).alias("best"))
     slots = F.filter("pairs", lambda p: p.same & p.slot)
