@@ -151,6 +151,29 @@ def test_base_rates_tilt_the_mix(spark):
     assert tilt["a"] == pytest.approx(1.0) and tilt["b"] == pytest.approx(0.5)
 
 
+def test_targets_are_met_whatever_the_base_rates(spark):
+    rng = np.random.default_rng(3)
+    sized, targets = [], []
+    for s in range(60):
+        sizes, bases = rng.integers(1, 10_000, 4), 10.0 ** rng.uniform(-4, 1, 4)
+        sized += [(str(s), int(n), float(b)) for n, b in zip(sizes, bases)]
+        targets.append((str(s), int(sizes.sum()), float(sizes.sum() * rng.choice([0.01, 0.4, 1, 2.9, 3]))))
+    tilts = mixing.balance(spark.createDataFrame(sized, "source string, size long, base double"), spark.createDataFrame(targets, "source string, source_size long, target double"))
+    tilt = {r.source: r.tilt for r in tilts.collect()}
+    for s, _, target in targets:
+        assert sum(n * min(3, b * np.exp(tilt[s])) for source, n, b in sized if source == s) == pytest.approx(target, rel=1e-6)
+
+
+def test_short_texts_are_taken_less_often(documents):
+    rows = [(i, prose(10 if i % 2 else 60, i), "en", "a" if i < 400 else "b") for i in range(600)]
+    out = mixing.mix(documents(rows), F.col("doc_id")).collect()
+    for source, before in (("a", 14_000), ("b", 7_000)):
+        own = [r for r in out if r.source == source]
+        assert own[0].source_size == before and abs(sum(r.size * r.copies for r in own) - own[0].target) <= 10
+        short, whole = (sum(r.copies for r in own if r.size == n) for n in (10, 60))
+        assert 0 < short < whole
+
+
 @given(st.text(alphabet="\\#</turn> \nab", max_size=40), st.text(alphabet="\\#</turn> \nab", max_size=60))
 def test_turns_are_read_back(role, text):
     turn, begin, end = chat.format_turn(role, text)

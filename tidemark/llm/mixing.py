@@ -9,6 +9,8 @@ each one an aggregation over the corpus.  Rates are then rounded into whole copi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,13 @@ def n_words(text: str = "text") -> Column:
     return F.when(left == "", 0).otherwise(F.size(F.split(left, SPACE))).cast("long")
 
 
+def length_rates(size: Column, short: int = 50) -> Column:
+    """Base rates that prefer whole texts to fragments: 1 from ``short`` words on, down to a quarter for the shortest.
+
+    They take few values, so that the Newton steps work on few groups per source."""
+    return F.when(size >= short, 1.0).when(size >= short / 2, 0.5).otherwise(0.25)
+
+
 def source_targets(totals: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0) -> DataFrame:
     """``totals`` (``source``, ``source_size``) with each source's ``target``.
 
@@ -56,23 +65,37 @@ def balance(sized: DataFrame, targets: DataFrame, most: float = 3.0, tolerance:
 
     ``sized`` has ``source``, ``size`` and ``base`` (a base rate above 0).  The rate of a
     document is ``least(most, base * exp(tilt))``.  A Newton step on the dual's condition,
-    that the taken size equals the target, needs two sums per source.
+    that the taken size equals the target, needs two sums per source.  A step that leaves the
+    interval in which the tilt must lie is replaced by that interval's middle.
+    Stops when every source is within ``tolerance`` (a share) of its target, and raises if
+    ``most_steps`` don't get there.
     """
     cells = snapshot(sized.groupBy("source", "base").agg(F.sum("size").alias("size")), "cells")
-    tilts = targets.withColumn("tilt", F.lit(0.0))
+    # At the low end the target would be met if no rate had a limit, at the high end all rates are at it.
+    ends = cells.groupBy(F.col("source").alias("s")).agg(F.sum(F.col("size") * F.col("base")).alias("all"), F.min("base").alias("least"), (most * F.sum("size")).alias("full"))
+    tilts = targets.join(ends, F.col("source").eqNullSafe(F.col("s"))).select(
+        "source", "source_size", "target", F.coalesce(F.log(F.col("target") / F.nullif("all", F.lit(0.0))), F.lit(0.0)).alias("low"), F.log(most / F.col("least")).alias("high"), "full")
+    tilts = tilts.withColumn("tilt", F.when((F.col("target") < F.col("full")) | (F.col("full") == 0), F.col("low")).otherwise(F.col("high"))).drop("full")
     for _ in range(most_steps):
         rate = F.col("base") * F.exp("tilt")
         taken = F.sum(F.col("size") * F.least(F.lit(most), rate))
         slope = F.sum(F.when(rate < most, F.col("size") * rate))
         t = bounded_broadcast(tilts)
-        sums = cells.join(t, cells.source.eqNullSafe(t.source)).groupBy(t.source, "source_size", "target", "tilt").agg(taken.alias("taken"), slope.alias("slope"))
+        sums = cells.join(t, cells.source.eqNullSafe(t.source)).groupBy(t.source, "source_size", "target", "tilt", "low", "high").agg(taken.alias("taken"), slope.alias("slope"))
         # On a logarithmic scale the condition is a straight line wherever no rate is at its limit.
-        step = F.when((F.col("target") > 0) & (F.col("taken") > 0), F.log(F.col("target") / F.col("taken")) * F.col("taken") / F.coalesce("slope", "taken"))
-        moved = snapshot(sums.withColumn("step", F.coalesce(step, F.lit(0.0))), "tilts")
-        tilts = moved.select("source", "source_size", "target", (F.col("tilt") + F.col("step")).alias("tilt"))
-        if (moved.agg(F.max(F.abs("step"))).first()[0] or 0) <= tolerance:
-            break
-    return tilts
+        step = F.when((F.col("target") > 0) & (F.col("taken") > 0), F.log(F.col("target") / F.col("taken")) * F.col("taken") / F.col("slope"))
+        narrowed = sums.withColumns({
+            "low": F.when(F.col("taken") <= F.col("target"), F.col("tilt")).otherwise(F.col("low")),
+            "high": F.when(F.col("taken") >= F.col("target"), F.col("tilt")).otherwise(F.col("high")),
+            "next": F.col("tilt") + step,
+        })
+        inside = F.coalesce(F.col("next").between(F.col("low"), F.col("high")), F.lit(False))
+        moved = snapshot(narrowed.withColumn("next", F.when(inside, F.col("next")).otherwise((F.col("low") + F.col("high")) / 2)), "tilts")
+        missed = F.when((F.col("target") > 0) & (F.col("taken") > 0), F.abs(F.col("taken") / F.col("target") - 1))
+        if (moved.agg(F.max(missed)).first()[0] or 0) <= tolerance:
+            return moved.select("source", "source_size", "target", "tilt")
+        tilts = moved.select("source", "source_size", "target", F.col("next").alias("tilt"), "low", "high")
+    raise ArithmeticError(f"the mix does not meet its targets after {most_steps} steps")
 
 
 def _round_block(rows: pd.DataFrame) -> pd.DataFrame:
@@ -87,17 +110,19 @@ def _round_block(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(copies=copies)[["key", "source", "size", "source_size", "target", "n", "copies"]]
 
 
-def mix(docs: DataFrame, key: Column, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, source: str = "source", text: str = "text", base: Column | None = None) -> DataFrame:
+def mix(docs: DataFrame, key: Column, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, source: str = "source", text: str = "text", base: Callable[[Column], Column] = length_rates) -> DataFrame:
     """How often the mix takes each document.
 
+    ``base`` gives a document's base rate, above 0, from its size in words: where a source is
+    cut, documents with a low rate go first, and where it is repeated, they are repeated less.
     One row per distinct ``key`` and source: ``key``, ``source``, ``size`` (words),
     ``source_size``, ``target``, ``n`` (rows of ``docs`` with this key) and ``copies`` (of
     each of those rows).  Rows with the same key should have the same text; they are taken
     equally often.  A null source is a source; a null text has size 0.  The taken size of
     a source misses its target by about its smallest document.
     """
-    sized = docs.select(key.alias("key"), F.col(source).alias("source"), n_words(text).alias("size"), (F.lit(1.0) if base is None else base).alias("base"))
-    sized = snapshot(sized.groupBy("key", "source").agg(F.max("size").alias("size"), F.max("base").alias("base"), F.count("*").alias("n")), "sizes")
+    sized = docs.select(key.alias("key"), F.col(source).alias("source"), n_words(text).alias("size"))
+    sized = snapshot(sized.groupBy("key", "source").agg(F.max("size").alias("size"), F.count("*").alias("n")).withColumn("base", base(F.col("size"))), "sizes")
     per_row = sized.withColumn("size", F.col("size") * F.col("n"))
     totals = per_row.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
     targets = source_targets(totals.drop("docs"), weights, most)
