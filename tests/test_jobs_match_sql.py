@@ -10,7 +10,9 @@ from tidemark.plans import sql as reference
 
 # Jobs whose result also depends on a streaming run; covered in test_streaming.
 STREAMING = {"consumed_positions_after_run", "resume_after_stop", "stream_from_offsets", "keep_topic_state", "hourly_topic_traffic", "land_exactly_once"}
-NAMES = [n for n in reference.names() if n not in STREAMING]
+# Covered in test_topic_jobs.
+TOPIC_JOBS = {"reprocess_since", "silent_devices"}
+NAMES = [n for n in reference.names() if n not in STREAMING | TOPIC_JOBS]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -7,7 +7,7 @@
 
 Without ``--result`` the job's rows are printed; with it they are written as
 Parquet.  Jobs that consume need ``--out``: the next run with the same folder goes on
-where this one ended.  ``spark.checkpoint.dir`` must name a shared folder on a cluster.
+where this one ended, and those that move a group's positions need the group or its config id.  ``spark.checkpoint.dir`` must name a shared folder on a cluster.
 """
 
 from __future__ import annotations
@@ -15,20 +15,21 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from datetime import datetime
 
 from tidemark.functions.topics import parse_topics
-from tidemark.plans import jobs, streaming_jobs
+from tidemark.plans import jobs, streaming_jobs, topic_jobs
 from tidemark.schemas import Scope
 from tidemark.session import build_session
 
 
 # Jobs that commit what they consumed; without a lasting folder a restart would repeat it.
-CONSUMING = {"consume_catch_up", "batch_count", "commit_offsets", "commit_start_positions"}
+CONSUMING = {"consume_catch_up", "batch_count", "commit_offsets", "commit_start_positions", "reprocess_since", "redrive_dead_letters"}
 
 
 def available_jobs() -> dict:
     out = {}
-    for module in (jobs, streaming_jobs):
+    for module in (jobs, streaming_jobs, topic_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"]:
@@ -46,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--group-id")
     p.add_argument("--topics", help="comma-separated subscription")
     p.add_argument("--config-id", type=int)
+    p.add_argument("--since", type=datetime.fromisoformat, help="moment to go back to, such as 2026-11-06T00:00:00+00:00 (reprocess_since)")
     p.add_argument("--source", help="segment files read as a stream (streaming jobs)")
     p.add_argument("--out", help="folder for what the job writes (commits, lines, ...)")
     p.add_argument("--max-files-per-trigger", type=int, help="most segment files in a micro-batch (streaming jobs; no limit by default)")
@@ -66,13 +68,18 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["scope"] = Scope(a.namespace, a.root_path, a.group_id)
     if a.topics is not None:
         kwargs["topics"] = parse_topics(a.topics)
-    for name in ("config_id", "source", "out", "max_files_per_trigger", "until_stopped"):
+    for name in ("config_id", "since", "source", "out", "max_files_per_trigger", "until_stopped"):
         if getattr(a, name) is not None:
             kwargs[name] = getattr(a, name)
     if a.source_option:
         kwargs["source_options"] = dict(item.split("=", 1) for item in a.source_option)
     if "out" not in kwargs and (a.job in CONSUMING or "out" in accepted and accepted["out"].default is inspect.Parameter.empty):
         p.error(f"{a.job} needs --out, the folder that holds the group's progress")
+    group = [n for n in ("config_id", "scope") if n in accepted]
+    if "out" in accepted and group and not any(n in kwargs for n in group):
+        p.error(f"{a.job} moves a group's positions: name it by {'--config-id' if group[0] == 'config_id' else '--namespace, --root-path and --group-id'}")
+    if "since" in accepted and a.since is None:
+        p.error(f"{a.job} needs --since")
     unknown = [k for k in kwargs if k not in accepted]
     if unknown:
         p.error(f"{a.job} takes no {', '.join(unknown)}")

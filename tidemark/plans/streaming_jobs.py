@@ -19,6 +19,7 @@ from tidemark.operators.commits import CommitStore
 from tidemark.operators.growing import GrowingTable, path_exists
 from tidemark.operators.positions import polled_bounds
 from tidemark.operators.records import newest_per_key
+from tidemark.operators.silence import ACTIVITY_SCHEMA, activity, join_activity, silences
 from tidemark.plans.defaults import CLICK_ETL, CLICK_ETL_TOPICS, STREAMING_CONFIG_ID
 from tidemark.plans.jobs import config_batch_seconds, config_settings
 from tidemark.schemas import COORD, KEY, Scope
@@ -330,3 +331,29 @@ def hourly_topic_traffic(spark: SparkSession, tables_dir: str, out: str, source:
     else:
         _checked(c.run(available_now=False), "finished")
     return traffic.totals()
+
+
+def silent_devices(spark: SparkSession, tables_dir: str, out: str, source: str | None = None, topic: str = "device-telemetry",
+                   silent_hours: int = 24, max_files_per_trigger: int | None = None, batch_seconds: int = 5, until_stopped: bool = False) -> DataFrame:
+    """Watches a topic for keys that send nothing for more than ``silent_hours`` and lists each silence, those that go on included.
+
+    When each key was active is kept under ``out``; a late record corrects silences already
+    reported, and neither the order of arrival nor the batches alter the list.
+    :func:`device_silences` gives it while the stream runs."""
+    pause = silent_hours * 3_600_000_000
+    active = _activity_table(spark, out, pause)
+    run_micro_batches(spark, source or Tables(spark, tables_dir).path("log_records"),
+                      lambda batch, n: active.add(activity(batch.where(F.col("topic") == topic), pause), n + 1),
+                      posixpath.join(out, "stream-checkpoint"), batch_seconds=batch_seconds, max_files_per_trigger=max_files_per_trigger,
+                      stop=_until(until_stopped))
+    return device_silences(spark, out, silent_hours)
+
+
+def _activity_table(spark: SparkSession, out: str, pause: int) -> GrowingTable:
+    return GrowingTable(spark, posixpath.join(out, "activity"), ACTIVITY_SCHEMA, lambda rows: join_activity(rows, pause))
+
+
+def device_silences(spark: SparkSession, out: str, silent_hours: int = 24) -> DataFrame:
+    """The silences as of the last batch that :func:`silent_devices` finished under ``out``, with the same ``silent_hours``."""
+    pause = silent_hours * 3_600_000_000
+    return silences(_activity_table(spark, out, pause).read(), pause)
