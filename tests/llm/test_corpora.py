@@ -205,6 +205,22 @@ def test_urls_by_rule_and_by_links(spark):
     }
 
 
+def test_ranks_match_a_plain_pagerank(spark):
+    """Also with a host that links nowhere and one that no seed reaches."""
+    links = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("c", "d"), ("e", "a")]
+    seeds = {"a": 0.25, "b": 0.75}
+    rank = dict(seeds)
+    for _ in range(200):
+        flow = dict.fromkeys("abcde", 0.0)
+        for src, dst in links:
+            flow[dst] += 0.85 * rank.get(src, 0.0) / sum(s == src for s, _ in links)
+        rank = {h: flow[h] + 0.15 * seeds.get(h, 0.0) for h in flow}
+    edges = spark.createDataFrame([("trust", *link) for link in links], "kind string, src string, dst string")
+    start = spark.createDataFrame([("trust", *seed) for seed in seeds.items()], "kind string, host string, weight double")
+    got = {r["host"]: r["rank"] for r in urls.propagate(edges, start).collect()}
+    assert set(got) == set("abcd") and all(abs(got[h] - rank[h]) < 1e-5 for h in got)
+
+
 def test_distrust_reaches_hosts_many_links_away(spark):
     rows = [(i, f"https://h{i}.io/", f'<a href="https://h{i - 1}.io/">') for i in range(1, 19)] + [(0, "https://h0.io/", "")]
     out = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), [("block", "h0.io", "/")]).collect()
