@@ -94,6 +94,13 @@ def test_odd_rows_have_leaves_of_their_own(documents):
     assert manifest.verify_rows(documents([]), whole, whole).count() == 0
 
 
+def test_leaves_do_not_move_again_for_every_level(spark):
+    whole = manifest.row_hash(["doc_id"])
+    checked = manifest.verify_rows(spark.range(300).select(F.col("id").alias("doc_id"), F.lit("web").alias("source")), whole, whole)
+    assert "UnionLoop" not in checked._jdf.queryExecution().optimizedPlan().toString()
+    assert checked.where("verified").count() == 300
+
+
 # --- Pages --------------------------------------------------------------------
 
 # Pages made up for the tests.

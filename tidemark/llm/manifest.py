@@ -5,9 +5,10 @@ fields, each written as ``-`` if null and else as its length in bytes, ``:`` and
 leaves of a source ascend by id; runs of three become one hash, until one is left, and the
 sources' hashes become the root in the same way.
 
-The levels are stored once, a row per run with its hashes and a link to the run above.  To check a
-leaf, a recursive query climbs these links: at each level it puts the hash that it has into its
-place in the run and goes on with the result.
+The levels are stored once, a row per run with its hashes and a link to the run above.  From the root
+down, each run gets its way up from the run above: the hashes that stand before and after the way in every
+run.  A leaf is joined once, with its own run, and climbs from there: at each level it puts the
+hash that it has between those two and goes on with the result.
 
 Null ids and repeated rows have leaves of their own; leaves with equal ids are ordered by hash.  An empty
 table gives no rows.  A table with a single row is its own root.
@@ -25,16 +26,8 @@ from tidemark.operators.joins import snapshot
 RUN = 3
 TOP = 64  # level at which the tree that joins the sources' trees begins
 
-# Hashes are kept as 32 bytes, but hashed as text.  Without LIMIT ALL a query may recurse over a million rows at most.
-_CLIMB = """
-WITH RECURSIVE climb AS (
-  SELECT row, 0 AS step, run, slot, X'' AS others, start AS folded FROM {leaves}
-  UNION ALL
-  SELECT c.row, c.step + 1, r.next_run, r.next_slot, aggregate(filter(r.hashes, (h, i) -> i <> c.slot), X'', (all, h) -> all || h),
-         unhex(sha2(lower(hex(aggregate(transform(r.hashes, (h, i) -> if(i = c.slot, c.folded, h)), X'', (all, h) -> all || h))), 256))
-  FROM climb c JOIN {runs} r ON c.run = r.run
-)
-SELECT row, step, others, folded FROM climb LIMIT ALL"""
+# Hashes are kept as 32 bytes, but hashed as text.
+_WAY = "array<struct<before: binary, after: binary>>"
 
 
 def row_hash(columns: Sequence[str | Column]) -> Column:
@@ -117,19 +110,39 @@ def verify_rows(rows: DataFrame, leaf: Column, found: Column, group: str = "sour
     of_groups = subroots.select("tree", F.lit(TOP).alias("level"), F.lit(0).cast("long").alias("begin"), F.col("tree").alias("pos"), F.lit(n_trees).cast("long").alias("size"), "hash")
     above, root = _build(of_groups.withColumn("tree", F.lit(-1).cast("long")), n_trees)
     text = lambda column: F.lower(F.hex(column))
-    climbed = _climb(_with_run(leaves, n_trees), [*runs, *above])
-    others = F.transform(F.array_sort(F.collect_list(F.struct("step", "others"))), lambda s: text(s.others))
-    proofs = climbed.groupBy("row").agg(F.sha2(F.array_join(others, ""), 256).alias("proof_sha256"), text(F.max_by("folded", "step")).alias("folded_root"))
+    others = F.transform("way", lambda s: text(F.concat(s.before, s.after)))
+    folded = F.aggregate("way", F.col("start"), lambda found, s: F.unhex(F.sha2(text(F.concat(s.before, found, s.after)), 256)))
+    checked = _with_ways(_with_run(leaves, n_trees), _ways(runs, above)).withColumns({"proof_sha256": F.sha2(F.array_join(others, ""), 256), "folded_root": text(folded)})
     return (
-        leaves.select("row", "tree", F.col("key").alias(key), text("hash").alias("leaf")).join(proofs, "row")
+        checked.select("tree", F.col("key").alias(key), text("hash").alias("leaf"), "proof_sha256", "folded_root")
         .join(subroots.select("tree", text("hash").alias("subroot")), "tree")
         .join(F.broadcast(_together(root).select(text("hash").alias("root"))))
         .select(key, "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
     )
 
 
-def _climb(leaves: DataFrame, runs: Sequence[DataFrame]) -> DataFrame:
-    """Every step of every leaf's way to the root."""
-    if not runs:
-        return leaves.select("row", F.lit(0).alias("step"), F.lit(b"").alias("others"), F.col("start").alias("folded"))
-    return leaves.sparkSession.sql(_CLIMB, leaves=leaves.select("row", "run", "slot", "start"), runs=snapshot(_together(runs), "runs"))
+def _with_ways(nodes: DataFrame, runs: DataFrame | None) -> DataFrame:
+    """``nodes`` with ``way``, what stands before and after each node's way in every run up to the root."""
+    nothing = F.array().cast(_WAY)
+    if runs is None:
+        return nodes.withColumn("way", nothing)
+    side = lambda keep: F.aggregate(F.filter("_hashes", keep), F.lit(b""), lambda all, h: F.concat(all, h))
+    step = F.struct(side(lambda _, i: i < F.col("slot")).alias("before"), side(lambda _, i: i > F.col("slot")).alias("after"))
+    joined = nodes.join(runs.select(F.col("run").alias("_run"), F.col("hashes").alias("_hashes"), F.col("way").alias("_way")), F.col("run") == F.col("_run"), "left")
+    return joined.withColumn("way", F.when(F.col("_run").isNull(), nothing).otherwise(F.concat(F.array(step), "_way"))).drop("_run", "_hashes", "_way")
+
+
+def _ways(runs: Sequence[DataFrame], above: Sequence[DataFrame]) -> DataFrame | None:
+    """The runs that leaves belong to, with their ways to the root.  ``above`` joins the trees of ``runs``."""
+    link = lambda level, up: _with_ways(level.select(F.col("run").alias("of"), "hashes", F.col("next_run").alias("run"), F.col("next_slot").alias("slot")), up).select(F.col("of").alias("run"), "hashes", "way")
+    joint = None
+    for level in reversed(above):
+        joint = link(level, joint)
+    if joint is not None:
+        joint = snapshot(joint, "joint-ways")
+    ways = joint
+    for level in reversed(runs):
+        ways = link(level, ways)
+        # A tree of few levels ends in the runs that join the trees.
+        ways = ways if joint is None else ways.unionByName(joint)
+    return ways
