@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.conftest import ODD
 from tidemark.llm import manifest
-from tidemark.llm.collocations import collocations
+from tidemark.llm.collocations import _spell, collocations, frequent_phrases
 from tidemark.llm.pages import extract_text, main_text
 
 # --- Phrases ----------------------------------------------------------------
@@ -49,6 +49,15 @@ def test_no_documents_have_no_phrases(documents):
     assert collocations(documents([])).count() == 0
 
 
+def test_rare_phrases_are_not_sent_as_text(documents, monkeypatch):
+    spelled = []
+    monkeypatch.setattr("tidemark.llm.collocations._spell", lambda *given: spelled.append(_spell(*given)) or spelled[0])
+    pairs = [(i, f"w{i // 40} w{i % 40}. new york") for i in range(1600)]
+    phrases, _ = frequent_phrases(documents(pairs), least=50)
+    assert phrases.where("size = 1").count() == 42
+    assert [(r.phrase, r.f) for r in spelled[0].collect()] == [("new york", 1600)]
+
+
 # --- Manifest ----------------------------------------------------------------
 
 

@@ -5,12 +5,13 @@ spaces and tabs into words.  One language's part of about 4 MB of text forms a s
 by a Burrows-Wheeler transform over word numbers (an FM-index).  An interval of the transform
 holds all places of a phrase.  Extending it to the left by one word gives a longer phrase and its
 count without looking at the text, and the interval around the result that belongs to the same words
-but the last shows whether extending that one to the right is worth it.  Counts are summed
-across shards.
+but the last shows whether extending that one to the right is worth it.
 
 A phrase is frequent only if both phrases that lack one of its end words are.  So phrases
-grow by one word per pass, and shards know from a bitmap of fixed size which shorter ones are frequent
-over all shards.  A bit shared by two phrases costs a needless count, never a wrong one.
+grow by one word per pass, and shards know from a bitmap of fixed size which shorter ones may be frequent
+over all shards.  Beyond single words, these passes add up counts by a phrase's hash, which is much shorter than its words.  A last
+pass counts the phrases themselves, but only those that may be frequent.  A hash or bit shared by two
+phrases costs a needless count, never a wrong one.
 
 Null texts count as empty, a null language as ``und``; repeated rows count each time.  Empty
 tables give no rows.  A language's phrases are only compared with each other.
@@ -18,19 +19,25 @@ tables give no rows.  A language's phrases are only compared with each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import NOT_SPACE, mix, slices, split_words
+from tidemark.llm.words import NOT_SPACE, hash_spans, mix, slices, split_words, text_bytes
 from tidemark.operators.joins import snapshot
 
 MOST_WORDS = 5
 FILTER_BITS = 1 << 26
+SHARES = 2048  # parts in which the hashes of phrases are counted
+SENT_TOGETHER = 1 << 20
+SPELLED_SHARES = 64
 
 _CUTS = np.zeros(256, bool)
 _CUTS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -72,24 +79,26 @@ def _index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             vocabulary = [text[s:e].decode() for s, e in zip(found.start[example].tolist(), found.end[example].tolist())]
             transform = _transform(words, MOST_WORDS).astype(np.int32)
             yield pa.RecordBatch.from_pydict({
-                "lang": pa.array([lang]), "n": pa.array([len(number)]), "vocabulary": pa.array([vocabulary]),
-                "hashes": pa.array([found.hash[example].tobytes()]), "transform": pa.array([transform.tobytes()])})
+                "lang": pa.array([lang]), "n": pa.array([len(number)]), "vocabulary": pa.array([vocabulary]), "transform": pa.array([transform.tobytes()])})
 
 
 def _combine(hashes: np.ndarray) -> np.ndarray:
-    """One hash for each row of word hashes."""
+    """One number below ``SHARES * 2**32`` for each row of word hashes."""
     out = np.zeros(len(hashes), np.uint64)
     for column in hashes.T:
         out = mix((out ^ column) * _TIMES + np.uint64(1))
-    return out
+    return out % np.uint64(SHARES << 32)
+
 
+def _grow(transform: np.ndarray, hashes: np.ndarray, frequent: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All phrases that may be frequent, first those of one word: word numbers, hash and count.
 
-def _grow(transform: np.ndarray, hashes: np.ndarray, length: int, frequent: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All phrases of ``length`` words whose shorter parts may be frequent: word numbers, hash and count."""
+    ``frequent`` has a bitmap for each length; of the next length, which comes last, all phrases count
+    whose shorter parts may be frequent."""
 
-    def may_be_frequent(words: np.ndarray) -> np.ndarray:
-        bit = _combine(hashes[words]) % np.uint64(FILTER_BITS)
-        return (frequent[words.shape[1] - 1][bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+    def may_be_frequent(key: np.ndarray, length: int) -> np.ndarray:
+        bit = key % np.uint64(FILTER_BITS)
+        return (frequent[length - 1][bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
     size = np.int64(len(transform) + 1)
     before = transform.astype(np.int64)
@@ -97,41 +106,94 @@ def _grow(transform: np.ndarray, hashes: np.ndarray, length: int, frequent: list
     places = before[order] * size + order
     words = np.arange(1, len(hashes))[:, None]
     low, high = np.searchsorted(places, words[:, 0] * size), np.searchsorted(places, (words[:, 0] + 1) * size)
-    for _ in range(length - 1):
-        keep = may_be_frequent(words)
+    key = _combine(hashes[words])
+    for length in range(1, len(frequent) + 1):
+        keep = may_be_frequent(key, length)
         words, low, high = words[keep], low[keep], high[keep]
+        yield words, key[keep], high - low
         spans = high - low
         owner = np.repeat(np.arange(len(low)), spans)
         left = before[np.arange(len(owner)) + np.repeat(low - (np.cumsum(spans) - spans), spans)]
         pair = np.unique((owner * size + left)[left > 0])
         owner, left = pair // size, pair % size
         words = np.column_stack([left, words[owner]])
-        keep = may_be_frequent(words[:, :-1])
+        keep = may_be_frequent(_combine(hashes[words[:, :-1]]), length)
         words, owner, left = words[keep], owner[keep], left[keep]
         low, high = (np.searchsorted(places, left * size + edge[owner]) for edge in (low, high))
-    return words, _combine(hashes[words]), high - low
+        key = _combine(hashes[words])
+    yield words, key, high - low
+
+
+def _phrases(batches: Iterator[pa.RecordBatch], frequent: Sequence[Broadcast]) -> Iterator[tuple]:
+    """Each shard's language and vocabulary with what :func:`_grow` finds there."""
+    for batch in batches:
+        for lang, vocabulary, transform in zip(batch["lang"].to_pylist(), batch["vocabulary"], batch["transform"]):
+            data, at = text_bytes(vocabulary.values)
+            # The same word of two languages has two hashes.
+            hashes = mix(hash_spans(data, at[:-1], at[1:]) ^ np.uint64(zlib.crc32(lang.encode())))
+            hashes = np.concatenate([np.zeros(1, np.uint64), hashes])
+            yield lang, vocabulary.values, _grow(np.frombuffer(transform.as_buffer(), np.int32), hashes, [f.value for f in frequent])
+
 
+def _lists(begin: np.ndarray, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array([*begin, len(values)], pa.int32()), values)
 
-def _count(shards: DataFrame, length: int, frequent: list[np.ndarray]) -> DataFrame:
-    """Every phrase of ``length`` words that may be frequent, with its count over all shards."""
-    known = shards.sparkSession.sparkContext.broadcast(frequent)
+
+def _count_words(shards: DataFrame) -> DataFrame:
+    """Every word with its hash and its count over all shards."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, vocabulary, hashes, transform in zip(batch["lang"].to_pylist(), batch["vocabulary"], batch["hashes"], batch["transform"]):
-                hashes = np.concatenate([np.zeros(1, np.uint64), np.frombuffer(hashes.as_buffer(), np.uint64)])
-                words, key, n = _grow(np.frombuffer(transform.as_buffer(), np.int32), hashes, length, known.value)
-                columns = [vocabulary.values.take(pa.array(c - 1)) for c in words.T]
-                phrase = pc.binary_join_element_wise(*columns, " ") if length > 1 else columns[0]
-                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(n), pa.string()), "phrase": phrase.cast(pa.string()),
-                                                  "key": pa.array(key.view(np.int64)), "n": pa.array(n)})
+        for lang, vocabulary, grown in _phrases(batches, []):
+            _, key, n = next(grown)
+            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(n), pa.string()), "phrase": vocabulary, "key": pa.array(key.view(np.int64)), "n": pa.array(n)})
+
+    counts = shards.select("lang", "vocabulary", "transform").mapInArrow(count, "lang string, phrase string, key long, n long")
+    return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("f"), F.first("key").alias("key"))
+
+
+def _add_up(keys: Sequence[np.ndarray], counts: Sequence[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each different key with the sum of its counts, or ``least`` if that is less."""
+    key, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return key, np.minimum(np.bincount(at, np.concatenate(counts), len(key)), least).astype(np.int32)
+
 
-    counts = shards.select("lang", "vocabulary", "hashes", "transform").mapInArrow(count, "lang string, phrase string, key long, n long")
-    return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.first("key").alias("key"))
+def _reach(shards: DataFrame, least: int, frequent: Sequence[Broadcast]) -> DataFrame:
+    """The hashes, as ``key``, of phrases one word longer than ``frequent`` knows that occur ``least`` times or more.
+
+    Most phrases are rare, so only 32 bits of a hash and a count are sent for each.  Phrases with the same
+    hash are counted together: one may be listed needlessly, none is missed."""
+
+    def share(keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+        key, n = _add_up(keys, counts, least)
+        # Equal counts stand together, as they compress well.
+        order = np.lexsort((n, key >> np.uint64(32)))
+        key, n = key[order], n[order]
+        shares, begin = np.unique((key >> np.uint64(32)).astype(np.int32), return_index=True)
+        return pa.RecordBatch.from_pydict({"share": pa.array(shares), "rest": _lists(begin, pa.array(key.astype(np.uint32).view(np.int32))), "n": _lists(begin, pa.array(n))})
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = [], []
+        for _, _, grown in _phrases(batches, frequent):
+            *_, (_, key, n) = grown
+            keys.append(key)
+            counts.append(n)
+            if sum(map(len, keys)) >= SENT_TOGETHER:
+                yield share(keys, counts)
+                keys, counts = [], []
+        if keys:
+            yield share(keys, counts)
+
+    def receive(group: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rest, n = (rows[c].combine_chunks().flatten().to_numpy() for c in ("rest", "n"))
+        key, n = _add_up([rest.view(np.uint32)], [n], least)
+        return pa.table({"key": key[n >= least].astype(np.int64) + (group[0].as_py() << 32)})
+
+    sent = shards.select("lang", "vocabulary", "transform").mapInArrow(send, "share int, rest array<int>, n array<int>")
+    return sent.groupBy("share").applyInArrow(receive, "key long")
 
 
 def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """One bit for each remainder of a phrase's hash, as unsigned number, by ``FILTER_BITS``."""
+    """One bit for each remainder of a phrase's hash by ``FILTER_BITS``."""
     bit = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
     rows = phrases.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     out = np.zeros(FILTER_BITS // 8, np.uint8)
@@ -141,22 +203,41 @@ def _bitmap(phrases: DataFrame) -> np.ndarray:
     return out
 
 
+def _spell(shards: DataFrame, frequent: Sequence[Broadcast]) -> DataFrame:
+    """Every phrase of two words or more that may be frequent, with its count over all shards."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, vocabulary, grown in _phrases(batches, frequent):
+            for words, key, n in islice(grown, 1, None):
+                # Phrases are sent as lines of one text; those with the same first words stand together, as they compress well.
+                share = (key % np.uint64(SPELLED_SHARES)).astype(np.int32)
+                order = np.lexsort((*words.T[::-1], share))
+                shares, begin = np.unique(share[order], return_index=True)
+                phrase = pc.binary_join_element_wise(*(vocabulary.take(pa.array(c - 1)) for c in words[order].T), " ")
+                yield pa.RecordBatch.from_pydict({
+                    "lang": pa.array([lang] * len(shares), pa.string()), "size": pa.array(np.full(len(shares), words.shape[1], np.int32)), "share": pa.array(shares),
+                    "phrases": pc.binary_join(_lists(begin, phrase), "\n"), "n": _lists(begin, pa.array(n[order]))})
+
+    sent = shards.select("lang", "vocabulary", "transform").mapInArrow(spell, "lang string, size int, share int, phrases string, n array<long>")
+    group = ["lang", "size", "share"]
+    lines = sent.repartition(*group).select(*group, F.inline(F.arrays_zip(F.split("phrases", "\n").alias("phrase"), F.col("n").alias("n"))).alias("phrase", "n"))
+    return lines.groupBy(*group, "phrase").agg(F.sum("n").alias("f"))
+
+
 def frequent_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFrame]:
     """The phrases of 1 to 5 words that occur ``least`` times or more in a language, as
     ``lang, phrase, size, f``, and the number of words of each language, ``lang, n``."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    shards = texts.mapInArrow(_index_shards, "lang string, n long, vocabulary array<string>, hashes binary, transform binary")
+    shards = texts.mapInArrow(_index_shards, "lang string, n long, vocabulary array<string>, transform binary")
     # Few shards share a file, as a reader holds several rows of a file at once.
     shards = snapshot(shards, "phrase-shards", maxRecordsPerFile=8, compression="zstd")
-    found, frequent = [], []
-    for length in range(1, MOST_WORDS + 1):
-        counted = snapshot(_count(shards, length, frequent).where(F.col("n") >= least), f"phrases-{length}")
-        found.append(counted.select("lang", "phrase", F.lit(length).alias("size"), F.col("n").alias("f")))
-        if length < MOST_WORDS:
-            frequent.append(_bitmap(counted))
-    phrases = found[0]
-    for more in found[1:]:
-        phrases = phrases.unionByName(more)
+    words = snapshot(_count_words(shards).where(F.col("f") >= least), "frequent-words")
+    share = docs.sparkSession.sparkContext.broadcast
+    frequent = [share(_bitmap(words))]
+    while len(frequent) < MOST_WORDS - 1:
+        frequent.append(share(_bitmap(_reach(shards, least, frequent))))
+    longer = snapshot(_spell(shards, frequent).where(F.col("f") >= least).select("lang", "phrase", "size", "f"), "frequent-phrases")
+    phrases = words.select("lang", "phrase", F.lit(1).alias("size"), "f").unionByName(longer)
     return phrases, snapshot(shards.groupBy("lang").agg(F.sum("n").alias("n")), "words-per-language")
 
 
