@@ -1,6 +1,7 @@
 """Phrase mining, dataset manifests and page text, against plain Python."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -58,6 +59,22 @@ def test_rare_phrases_are_not_sent_as_text(documents, monkeypatch):
     assert [(r.phrase, r.f) for r in spelled[0].collect()] == [("new york", 1600)]
 
 
+def test_phrases_of_common_words_are_counted_only_if_they_may_be_among_the_best(documents, monkeypatch):
+    spelled = []
+    monkeypatch.setattr("tidemark.llm.collocations._spell", lambda *given: spelled.append(_spell(*given)) or spelled[-1])
+    draw = random.Random(5)
+    # Made-up text: word w0 is the most common one, and some rare words always stand together.
+    text = lambda: " ".join(draw.choice(["new york city", "x y"]) if draw.random() < 0.004 else f"w{int(draw.paretovariate(0.7)) % 300}" for _ in range(60))
+    rows = [(i, text(), ("en", "fr")[i % 5 == 0]) for i in range(300)]
+    common = {w for w, f in Counter(" ".join(r[1] for r in rows if r[2] == "en").split()).items() if f > 16 * 4}
+    for top, passes in ((2, 1), (40, 2), (2000, 2)):
+        spelled.clear()
+        assert sorted(map(tuple, collocations(documents(rows), 4, top).collect())) == _phrases([r[1:] for r in rows], 4, top)
+        assert len(spelled) == passes
+        ends = [{r.phrase.split(" ")[0], r.phrase.split(" ")[-1]} for r in spelled[0].where("lang = 'en'").collect()]
+        assert ends and not any(e <= common for e in ends)
+
+
 # --- Manifest ----------------------------------------------------------------
 
 

@@ -13,6 +13,10 @@ over all shards.  Beyond single words, these passes add up counts by a phrase's
 pass counts the phrases themselves, but only those that may be frequent.  A hash or bit shared by two
 phrases costs a needless count, never a wrong one.
 
+The best collocations need few of these phrases.  With a first or last word that occurs ``f`` times among
+``n`` words, no phrase scores above ``1000 * n / f``.  So phrases between scarce words are
+scored first, and commoner words follow only where the scores found leave them a chance.
+
 Null texts count as empty, a null language as ``und``; repeated rows count each time.  Empty
 tables give no rows.  A language's phrases are only compared with each other.
 """
@@ -21,7 +25,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +42,7 @@ FILTER_BITS = 1 << 26
 SHARES = 2048  # parts in which the hashes of phrases are counted
 SENT_TOGETHER = 1 << 20
 SPELLED_SHARES = 64
+SCARCE = 16  # a scarce word occurs at most this many times as often as a phrase must
 
 _CUTS = np.zeros(256, bool)
 _CUTS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -90,16 +95,17 @@ def _combine(hashes: np.ndarray) -> np.ndarray:
     return out % np.uint64(SHARES << 32)
 
 
+def _has(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Whether the bitmap ``bits`` may have been made with each key."""
+    bit = key % np.uint64(FILTER_BITS)
+    return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
 def _grow(transform: np.ndarray, hashes: np.ndarray, frequent: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """All phrases that may be frequent, first those of one word: word numbers, hash and count.
 
     ``frequent`` has a bitmap for each length; of the next length, which comes last, all phrases count
     whose shorter parts may be frequent."""
-
-    def may_be_frequent(key: np.ndarray, length: int) -> np.ndarray:
-        bit = key % np.uint64(FILTER_BITS)
-        return (frequent[length - 1][bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
     size = np.int64(len(transform) + 1)
     before = transform.astype(np.int64)
     order = np.argsort(transform, kind="stable")
@@ -108,7 +114,7 @@ def _grow(transform: np.ndarray, hashes: np.ndarray, frequent: list[np.ndarray])
     low, high = np.searchsorted(places, words[:, 0] * size), np.searchsorted(places, (words[:, 0] + 1) * size)
     key = _combine(hashes[words])
     for length in range(1, len(frequent) + 1):
-        keep = may_be_frequent(key, length)
+        keep = _has(frequent[length - 1], key)
         words, low, high = words[keep], low[keep], high[keep]
         yield words, key[keep], high - low
         spans = high - low
@@ -117,7 +123,7 @@ def _grow(transform: np.ndarray, hashes: np.ndarray, frequent: list[np.ndarray])
         pair = np.unique((owner * size + left)[left > 0])
         owner, left = pair // size, pair % size
         words = np.column_stack([left, words[owner]])
-        keep = may_be_frequent(_combine(hashes[words[:, :-1]]), length)
+        keep = _has(frequent[length - 1], _combine(hashes[words[:, :-1]]))
         words, owner, left = words[keep], owner[keep], left[keep]
         low, high = (np.searchsorted(places, left * size + edge[owner]) for edge in (low, high))
         key = _combine(hashes[words])
@@ -203,12 +209,19 @@ def _bitmap(phrases: DataFrame) -> np.ndarray:
     return out
 
 
-def _spell(shards: DataFrame, frequent: Sequence[Broadcast]) -> DataFrame:
-    """Every phrase of two words or more that may be frequent, with its count over all shards."""
+def _spell(shards: DataFrame, frequent: Sequence[Broadcast], ends: Broadcast | None = None) -> DataFrame:
+    """Every phrase of two words or more that may be frequent, with its count over all shards.
+
+    With ``ends``, a bitmap of words, only phrases that begin or end with one of them."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, vocabulary, grown in _phrases(batches, frequent):
-            for words, key, n in islice(grown, 1, None):
+            single, key, _ = next(grown)
+            is_end = np.zeros(len(vocabulary) + 1, bool)
+            is_end[single[:, 0]] = ends is None or _has(ends.value, key)
+            for words, key, n in grown:
+                keep = is_end[words[:, 0]] | is_end[words[:, -1]]
+                words, key, n = words[keep], key[keep], n[keep]
                 # Phrases are sent as lines of one text; those with the same first words stand together, as they compress well.
                 share = (key % np.uint64(SPELLED_SHARES)).astype(np.int32)
                 order = np.lexsort((*words.T[::-1], share))
@@ -224,9 +237,22 @@ def _spell(shards: DataFrame, frequent: Sequence[Broadcast]) -> DataFrame:
     return lines.groupBy(*group, "phrase").agg(F.sum("n").alias("f"))
 
 
-def frequent_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFrame]:
-    """The phrases of 1 to 5 words that occur ``least`` times or more in a language, as
-    ``lang, phrase, size, f``, and the number of words of each language, ``lang, n``."""
+class _Corpus(NamedTuple):
+    """``shards``; the frequent ``words``; a bitmap of ``frequent`` phrases for each length but the last."""
+
+    shards: DataFrame
+    words: DataFrame
+    frequent: Sequence[Broadcast]
+    least: int
+
+    def phrases(self, ends: Broadcast | None = None) -> DataFrame:
+        """The frequent words, and the frequent phrases that :func:`_spell` finds."""
+        longer = _spell(self.shards, self.frequent, ends).where(F.col("f") >= self.least).select("lang", "phrase", "size", "f")
+        return self.words.select("lang", "phrase", F.lit(1).alias("size"), "f").unionByName(snapshot(longer, "frequent-phrases"))
+
+
+def _read(docs: DataFrame, least: int) -> tuple[_Corpus, DataFrame]:
+    """The corpus and the number of words of each language, ``lang, n``."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     shards = texts.mapInArrow(_index_shards, "lang string, n long, vocabulary array<string>, transform binary")
     # Few shards share a file, as a reader holds several rows of a file at once.
@@ -236,33 +262,38 @@ def frequent_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, Data
     frequent = [share(_bitmap(words))]
     while len(frequent) < MOST_WORDS - 1:
         frequent.append(share(_bitmap(_reach(shards, least, frequent))))
-    longer = snapshot(_spell(shards, frequent).where(F.col("f") >= least).select("lang", "phrase", "size", "f"), "frequent-phrases")
-    phrases = words.select("lang", "phrase", F.lit(1).alias("size"), "f").unionByName(longer)
-    return phrases, snapshot(shards.groupBy("lang").agg(F.sum("n").alias("n")), "words-per-language")
+    return _Corpus(shards, words, frequent, least), snapshot(shards.groupBy("lang").agg(F.sum("n").alias("n")), "words-per-language")
 
 
-def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:
-    """The ``top`` phrases of each language by score, of those that no equally frequent longer phrase contains.
+def frequent_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFrame]:
+    """The phrases of 1 to 5 words that occur ``least`` times or more in a language, as
+    ``lang, phrase, size, f``, and the number of words of each language, ``lang, n``."""
+    corpus, totals = _read(docs, least)
+    return corpus.phrases(), totals
 
-    A phrase ``a`` times in a language of ``n`` words is cut in two where
-    ``1000 * a * n / (l * r)`` is lowest, with ``l`` and ``r`` the counts of its parts; that, rounded down, is
-    its score.  Ties go to the first cut; equal scores are ordered by count, then phrase.
-    """
-    phrases, totals = frequent_phrases(docs, least)
+
+def _best(corpus: _Corpus, langs: DataFrame, top: int) -> DataFrame:
+    """The best phrases of ``langs`` whose first and last word occur at most ``most`` times; ``langs`` has ``lang, n, most``.
+
+    Every part of such a phrase, and every phrase with one word more, begins or ends with one of these words."""
+    ends = _bitmap(corpus.words.join(F.broadcast(langs), "lang").where("f <= most"))
+    phrases = corpus.phrases(corpus.words.sparkSession.sparkContext.broadcast(ends))
     words = F.split("phrase", " ")
     part = lambda start, length: F.array_join(F.slice(words, start, length), " ")
     # A longer phrase that contains this one as often as it occurs implies such a phrase with one word more.
     longer = phrases.where("size > 2").select("lang", "f", F.explode(F.array(part(F.lit(1), F.col("size") - 1), part(F.lit(2), F.col("size") - 1))).alias("phrase"))
     whole = phrases.where("size > 1").join(longer.distinct(), ["lang", "phrase", "f"], "left_anti")
     cuts = whole.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("size") - 1))).select(
-        "lang", "phrase", F.col("f").alias("a"), "cut", part(F.lit(1), F.col("cut")).alias("first"), part(F.col("cut") + 1, F.col("size") - F.col("cut")).alias("rest"))
+        "lang", "phrase", "size", F.col("f").alias("a"), "cut", part(F.lit(1), F.col("cut")).alias("first"), part(F.col("cut") + 1, F.col("size") - F.col("cut")).alias("rest"))
     count = lambda of, name: phrases.select("lang", F.col("phrase").alias(of), F.col("f").alias(name))
     exact = "cast({} as decimal(38, 0))".format
     scored = (
-        cuts.join(count("first", "l"), ["lang", "first"]).join(count("rest", "r"), ["lang", "rest"]).join(totals, "lang")
+        cuts.join(count("first", "l"), ["lang", "first"]).join(count("rest", "r"), ["lang", "rest"]).join(langs, "lang")
         .withColumn("score", F.expr(f"({exact('1000')} * {exact('a')} * {exact('n')}) div ({exact('l')} * {exact('r')})"))
-        .groupBy("lang", "phrase").agg(F.min_by(F.struct("a", "l", "r", "n", "score"), F.struct("score", "cut")).alias("best"))
-        .select("lang", "phrase", "best.*")
+        .groupBy("lang", "phrase").agg(
+            F.min_by(F.struct("a", "l", "r", "n", "score"), F.struct("score", "cut")).alias("best"),
+            F.expr("max(l <= most) filter (where cut = 1) and max(r <= most) filter (where cut = size - 1)").alias("scarce"))
+        .where("scarce").select("lang", "phrase", "best.*")
     )
     order = [F.desc("score"), F.desc("a"), "phrase"]
     # The best of each share first, so that no task sorts all phrases of a language.
@@ -270,3 +301,24 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     near = scored.withColumn("rank", F.row_number().over(Window.partitionBy("lang", share).orderBy(*order))).where(F.col("rank") <= top)
     ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= top)
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:
+    """The ``top`` phrases of each language by score, of those that no equally frequent longer phrase contains.
+
+    A phrase ``a`` times in a language of ``n`` words is cut in two where
+    ``1000 * a * n / (l * r)`` is lowest, with ``l`` and ``r`` the counts of its parts; that, rounded down, is
+    its score.  Ties go to the first cut; equal scores are ordered by count, then phrase.
+    """
+    corpus, totals = _read(docs, least)
+    scarce = SCARCE * least
+    best = snapshot(_best(corpus, totals.withColumn("most", F.lit(scarce)), top), "collocations")
+    # A word beyond ``most`` only has phrases that score less than the last one found; with too few found, all words count.
+    last = best.groupBy("lang").agg(F.min("score").alias("score")).join(best.where(F.col("rank") == top).select("lang", "rank"), "lang")
+    most = F.coalesce(F.expr("1000 * n div nullif(score, 0)"), F.lit((1 << 63) - 1))
+    common = corpus.words.where(F.col("f") > scarce).select("lang").distinct()
+    open_langs = snapshot(totals.join(common, "lang", "left_semi").join(last, "lang", "left").select("lang", "n", most.alias("most")).where(F.col("most") > scarce), "open-languages")
+    if open_langs.isEmpty():
+        return best
+    rest = corpus._replace(shards=corpus.shards.join(F.broadcast(open_langs), "lang", "left_semi"))
+    return best.join(open_langs, "lang", "left_anti").unionByName(_best(rest, open_langs, top))
