@@ -255,6 +255,15 @@ def test_words_encoded_once_give_the_ids_of_whole_texts(texts):
     assert [ids[a:b].tolist() for a, b in zip([0, *ends], ends)] == want
 
 
+def test_a_worker_reads_a_tokenizer_only_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        source = file.read()
+    tool, sizes = tokens.load_tokenizer(source)
+    again = tokens.load_tokenizer("".join(list(source)))  # each task gets a copy of the text
+    assert again[0] is tool and again[1] is sizes
+    assert sizes[tool.encode("two words", add_special_tokens=False).ids].sum() == len("two words")
+
+
 def test_a_reader_fetches_only_the_frames_it_needs():
     import zstandard
 

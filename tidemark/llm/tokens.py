@@ -17,6 +17,7 @@ import io
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 from typing import BinaryIO
 
@@ -57,6 +58,20 @@ def token_bytes(tokenizer) -> np.ndarray:
     return out
 
 
+@lru_cache(1)
+def load_tokenizer(source: str) -> tuple:
+    """The tokenizer of a JSON text and its ``token_bytes``, made once per Python worker."""
+    from tokenizers import Tokenizer
+
+    tool = Tokenizer.from_str(source)
+    return tool, token_bytes(tool)
+
+
+def spans(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """``values[start : start + length]`` of every span, one after another."""
+    return values[np.repeat(start - (np.cumsum(length) - length), length) + np.arange(length.sum())]
+
+
 def encode_texts(tokenizer, column: pa.Array, end_id: int, sizes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """All ids, and where each text's ids end; ``end_id`` closes each text.
 
@@ -66,8 +81,9 @@ def encode_texts(tokenizer, column: pa.Array, end_id: int, sizes: np.ndarray | N
     """
     sizes = token_bytes(tokenizer) if sizes is None else sizes
     data, at = text_bytes(column)
-    follows = np.concatenate([data[1:], [0x20]])
-    cut = (data == 0x20) & ~_MAY_BE_SPACE[follows]
+    cut = data == 0x20
+    cut[:-1] &= ~_MAY_BE_SPACE[data[1:]]
+    cut[-1:] = False
     cut[at[1:-1][at[1:-1] > 0] - 1] = False  # a text's last byte has nothing after it
     spaced = cut.copy()
     cut[1:] |= _LETTER[data[:-1]] & _STOP[data[1:]]
@@ -75,20 +91,24 @@ def encode_texts(tokenizer, column: pa.Array, end_id: int, sizes: np.ndarray | N
     cut[starts] = True
     start = np.flatnonzero(cut)
     end = np.append(start[1:], len(data))[: len(start)]
-    _, sample, word = np.unique(hash_spans(data, start, end), return_index=True, return_inverse=True)
-    raw = data.tobytes()
-    words = [raw[a:b] for a, b in zip(start[sample].tolist(), end[sample].tolist())]
+    word = pa.array(hash_spans(data, start, end)).dictionary_encode().indices.to_numpy()
+    sample = np.zeros(word.max(initial=-1) + 1, np.int64)
+    sample[word] = np.arange(len(word))  # any place of a word will do
+    size = (end - start)[sample]
+    word_ends = np.cumsum(size)
+    raw = spans(data, start[sample], size).tobytes()
     # What has no space before it can only be encoded at the start of a run.
-    runs = np.flatnonzero(~spaced[start[sample]] | (np.arange(len(words)) % RUN_WORDS == 0)).tolist()
-    found = tokenizer.encode_batch_fast([b"".join(words[a:b]).decode() for a, b in zip(runs, [*runs[1:], len(words)])], add_special_tokens=False)
+    runs = np.flatnonzero(~spaced[start[sample]] | (np.arange(len(size)) % RUN_WORDS == 0))
+    begin = (word_ends - size)[runs].tolist()
+    found = tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in zip(begin, [*begin[1:], len(raw)])], add_special_tokens=False)
     flat = np.fromiter(chain.from_iterable(x.ids for x in found), np.uint32)
-    token_ends, word_ends = np.cumsum(sizes[flat]), np.cumsum((end - start)[sample])
+    token_ends = np.cumsum(sizes[flat])
     last = np.searchsorted(token_ends, word_ends, "right")
     if not np.array_equal(token_ends[last - 1], word_ends):
         raise ValueError("the tokenizer is not a byte-level one that splits before words")
     first = np.concatenate([[0], last[:-1]]) if len(last) else last
     length = (last - first)[word]
-    out = flat[np.repeat(first[word] - (np.cumsum(length) - length), length) + np.arange(length.sum())]
+    out = spans(flat, first[word], length)
     ends = np.concatenate([[0], np.cumsum(length)])[np.searchsorted(start, at[1:])]
     return np.insert(out, ends, end_id), ends + np.arange(1, len(ends) + 1)
 
@@ -177,13 +197,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, id
         import os
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        from tokenizers import Tokenizer
-
-        tool, part, piece, held, size = Tokenizer.from_str(tokenizer), TaskContext.get().partitionId(), 0, [], 0
-        sizes = token_bytes(tool)
+        (tool, sizes), part, piece, held, size = load_tokenizer(tokenizer), TaskContext.get().partitionId(), 0, [], 0
         # The writer ends a row with the line break that the format ends with.
         row = lambda: pa.record_batch([pa.array([pack(held, part, piece)[:-1]], pa.binary())], ["file"])
-        for batch in slices(batches, most_bytes=8 << 20):
+        for batch in slices(batches, most_bytes=12 << 20):
             ids, ends = encode_texts(tool, batch.column("text"), end_id, sizes)
             for doc, some in zip(batch.column("id").fill_null(NO_ID).to_pylist(), np.split(ids, ends[:-1])):
                 held.append((doc, some))
